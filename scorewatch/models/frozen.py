@@ -15,6 +15,7 @@ model); node, weight and centre rows are written by Spark jobs.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import dataclass
 
@@ -193,11 +194,18 @@ def _export_forest(spark: SparkSession, tables: ParameterTables, entry: ModelEnt
     _write_metadata(spark, path, meta)
 
     leaf = F.col("new_left") < 0
+    # A split whose feature or threshold is missing cannot be compared: "x <= threshold"
+    # is unknown, so rows go right. Threshold -infinity on feature 0 does exactly that
+    # for the finite rows that are scored.
+    unknown = F.col("feature_index").isNull() | F.col("threshold").isNull()
     split = F.when(leaf, F.struct(F.lit(-1).alias("featureIndex"),
                                   F.array().cast("array<double>").alias("leftCategoriesOrThreshold"),
                                   F.lit(-1).alias("numCategories"))).otherwise(
-        F.struct(F.col("feature_index").cast("int").alias("featureIndex"),
-                 F.array(F.col("threshold").cast("double")).alias("leftCategoriesOrThreshold"),
+        F.struct(F.when(unknown, F.lit(0)).otherwise(F.col("feature_index"))
+                 .cast("int").alias("featureIndex"),
+                 F.array(F.when(unknown, F.lit(float("-inf")))
+                         .otherwise(F.col("threshold")).cast("double"))
+                 .alias("leftCategoriesOrThreshold"),
                  F.lit(-1).alias("numCategories")))
     node_data = F.struct(
         F.col("new_id").cast("int").alias("id"),
@@ -382,7 +390,8 @@ class ModelShelf:
         key = (self._key, model)
         found = self._exported.get(key)
         if found is None or not _path_exists(self.spark, found[0]):
-            path = f"{self.root}/{model}"
+            digest = hashlib.sha1("|".join(self._key).encode()).hexdigest()[:12]
+            path = f"{self.root}/{digest}/{model}"
             entry = export_model(self.spark, self.tables, model, path, overwrite=False)
             found = (path, entry)
             self._exported[key] = found

@@ -228,3 +228,147 @@ def saved_model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("feature_cols").cast("int").alias("n_features"),
         param_rows.alias("param_rows"), n_trees.alias("n_trees"), k.alias("k"),
         layers.alias("layers"), loadable.alias("loadable"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, lists 1-based) computed straight from the
+# parameter tables -- a recursive walk down each tree, a layer-by-layer forward
+# pass and an arg-min over centres -- used by the tests to check the Spark ML
+# models exported from the same tables.
+# ---------------------------------------------------------------------------
+
+_FINITE = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c}) AND NOT isinf({c})" for c in FEATURES)
+_PICK = "CASE c " + " ".join(f"WHEN '{c}' THEN v.{c}" for c in FEATURES) + " END"
+
+
+def _rows_sql(source: str = "readings") -> str:
+    return f"""
+vrows AS (SELECT row_number() OVER () AS rid, * FROM {source} WHERE {_FINITE})"""
+
+
+def _x_sql(model: str, a: str) -> str:
+    return f"""
+{a}_x AS (
+  SELECT v.rid, list_transform(m.feature_cols, lambda c: {_PICK}) AS x
+  FROM vrows v, (SELECT feature_cols FROM saved_models WHERE model = '{model}') m)"""
+
+
+def _forest_sql(model: str, a: str) -> str:
+    return _x_sql(model, a) + f""",
+{a}_nodes AS (
+  SELECT DISTINCT tree_id, node_id, left_child, right_child, feature_index, threshold,
+         impurity_stats FROM forest_nodes WHERE model = '{model}'),
+{a}_walk(rid, tree_id, node_id) AS (
+  SELECT x.rid, t.tree_id, 0 FROM {a}_x x, (SELECT DISTINCT tree_id FROM {a}_nodes) t
+  UNION ALL
+  SELECT w.rid, w.tree_id,
+         CASE WHEN x.x[n.feature_index + 1] <= n.threshold THEN n.left_child ELSE n.right_child END
+  FROM {a}_walk w JOIN {a}_nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  JOIN {a}_x x ON x.rid = w.rid
+  WHERE n.left_child <> -1),
+{a}_raw AS (
+  SELECT w.rid,
+         sum(n.impurity_stats[1] / (n.impurity_stats[1] + n.impurity_stats[2])) AS r0,
+         sum(n.impurity_stats[2] / (n.impurity_stats[1] + n.impurity_stats[2])) AS r1
+  FROM {a}_walk w JOIN {a}_nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.left_child = -1 GROUP BY w.rid),
+{a}_out AS (
+  SELECT rid, [r0, r1] AS raw, [r0 / (r0 + r1), r1 / (r0 + r1)] AS prob,
+         r1 / (r0 + r1) AS score,
+         CASE WHEN r1 / (r0 + r1) > r0 / (r0 + r1) THEN 1.0 ELSE 0.0 END AS pred
+  FROM {a}_raw)"""
+
+
+def _mlp_sql(model: str, a: str) -> str:
+    return _x_sql(model, a) + f""",
+{a}_w AS (SELECT layers, weights FROM mlp_weights WHERE model = '{model}'),
+{a}_fw(rid, li, off, act) AS (
+  SELECT x.rid, 1, 0, x.x FROM {a}_x x
+  UNION ALL
+  SELECT f.rid, f.li + 1,
+         f.off + len(f.act) * w.layers[f.li + 1] + w.layers[f.li + 1],
+         list_transform(
+           list_transform(range(w.layers[f.li + 1]), lambda j:
+             list_sum(list_transform(range(len(f.act)), lambda i:
+               f.act[i + 1] * w.weights[f.off + i * w.layers[f.li + 1] + j + 1]))
+             + w.weights[f.off + len(f.act) * w.layers[f.li + 1] + j + 1]),
+           lambda z: CASE WHEN f.li + 1 < len(w.layers) THEN 1.0 / (1.0 + exp(-z)) ELSE z END)
+  FROM {a}_fw f, {a}_w w WHERE f.li < len(w.layers)),
+{a}_out AS (
+  SELECT f.rid, f.act AS raw,
+         [1.0 / (1.0 + exp(f.act[2] - f.act[1])), 1.0 / (1.0 + exp(f.act[1] - f.act[2]))] AS prob,
+         1.0 / (1.0 + exp(f.act[1] - f.act[2])) AS score,
+         CASE WHEN f.act[2] > f.act[1] THEN 1.0 ELSE 0.0 END AS pred
+  FROM {a}_fw f, {a}_w w WHERE f.li = len(w.layers))"""
+
+
+def _kmeans_sql(model: str, a: str) -> str:
+    return _x_sql(model, a) + f""",
+{a}_c AS (SELECT DISTINCT cluster_idx, center FROM kmeans_centers WHERE model = '{model}'),
+{a}_d AS (
+  SELECT x.rid, c.cluster_idx,
+         list_sum(list_transform(range(len(x.x)), lambda i: (x.x[i + 1] - c.center[i + 1]) ^ 2)) AS d
+  FROM {a}_x x, {a}_c c),
+{a}_out AS (
+  SELECT rid, cluster_idx AS cluster FROM (
+    SELECT rid, cluster_idx, row_number() OVER (PARTITION BY rid ORDER BY d, cluster_idx) AS r
+    FROM {a}_d) WHERE r = 1)"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH RECURSIVE" + ",".join(parts)
+
+
+_OBS = "v.id, v.target, v.feature1, v.feature2, v.feature3, v.feature4, v.feature5"
+
+SCORE_READINGS_FOREST_SQL = _with(_rows_sql(), _forest_sql(FOREST, "f")) + f"""
+SELECT {_OBS}, o.raw AS raw_prediction, o.prob AS probability, o.pred AS prediction
+FROM vrows v JOIN f_out o ON o.rid = v.rid"""
+
+SCORE_READINGS_MLP_SQL = _with(_rows_sql(), _mlp_sql(MLP, "m")) + f"""
+SELECT {_OBS}, o.raw AS raw_prediction, o.prob AS probability, o.pred AS prediction
+FROM vrows v JOIN m_out o ON o.rid = v.rid"""
+
+ASSIGN_READING_CLUSTERS_SQL = _with(_rows_sql(), _kmeans_sql(SENTINEL, "k")) + f"""
+SELECT {_OBS}, CAST(o.cluster AS INTEGER) AS cluster FROM vrows v JOIN k_out o ON o.rid = v.rid"""
+
+CLUSTER_SIZES_SQL = _with(_rows_sql(), _kmeans_sql(SENTINEL, "k")) + f"""
+SELECT CAST(c.cluster_idx AS INTEGER) AS cluster, CAST(count(v.rid) AS BIGINT) AS rows,
+       CAST(count(v.target) AS BIGINT) AS labelled,
+       CAST(coalesce(sum(CASE WHEN v.target = 1 THEN 1 ELSE 0 END), 0) AS BIGINT) AS positives
+FROM (SELECT DISTINCT cluster_idx FROM k_c) c
+LEFT JOIN k_out o ON o.cluster = c.cluster_idx LEFT JOIN vrows v ON v.rid = o.rid
+GROUP BY c.cluster_idx"""
+
+
+def _silhouette_sql(assign_cte: str, rows_cte: str) -> str:
+    """Mean silhouette from per-cluster moments; ``assign_cte`` has (rid, cluster),
+    ``rows_cte`` has (rid, x)."""
+    return f"""
+sil_pts AS (SELECT a.rid, a.cluster, r.x, list_sum(list_transform(r.x, lambda e: e * e)) AS xx
+            FROM {assign_cte} a JOIN {rows_cte} r ON r.rid = a.rid),
+sil_m AS (SELECT cluster, count(*) AS n, sum(xx) AS sq,
+                 list_transform(range(max(len(x))), lambda i: 0.0) AS zero FROM sil_pts GROUP BY cluster),
+sil_t AS (SELECT p.cluster, i, sum(p.x[i + 1]) AS t
+          FROM sil_pts p, range(5) r(i) GROUP BY p.cluster, i),
+sil_tv AS (SELECT cluster, list(t ORDER BY i) AS t FROM sil_t GROUP BY cluster),
+sil_d AS (SELECT p.rid, p.cluster AS own, m.cluster, m.n,
+                 p.xx + m.sq / m.n - 2.0 * list_sum(list_transform(range(len(p.x)),
+                   lambda i: p.x[i + 1] * t.t[i + 1])) / m.n AS d
+          FROM sil_pts p, sil_m m JOIN sil_tv t ON t.cluster = m.cluster),
+sil_s AS (SELECT rid, max(CASE WHEN cluster = own THEN n END) AS n_own,
+                 max(CASE WHEN cluster = own THEN d * n / (n - 1) END) AS a,
+                 min(CASE WHEN cluster <> own THEN d END) AS b
+          FROM sil_d GROUP BY rid),
+sil AS (SELECT CASE WHEN (SELECT count(*) FROM sil_m) < 2 THEN NULL
+                    ELSE avg(CASE WHEN n_own <= 1 OR a = b THEN 0.0
+                                  ELSE (b - a) / greatest(a, b) END) END AS silhouette,
+               CAST(count(*) AS BIGINT) AS rows,
+               CAST((SELECT count(*) FROM sil_m) AS INTEGER) AS clusters
+        FROM sil_s)"""
+
+
+SILHOUETTE_FROZEN_CLUSTERS_SQL = _with(
+    _rows_sql(), _kmeans_sql(SENTINEL, "k"),
+    _silhouette_sql("k_out", "k_x")) + """
+SELECT silhouette, rows, clusters FROM sil"""
