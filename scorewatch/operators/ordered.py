@@ -53,21 +53,15 @@ def range_index(col, cuts: Sequence[float]) -> Column:
     return count_below(0, len(cuts))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def running_totals(df: DataFrame, by: Sequence[str], order_col: str,
                    values: Sequence[str], descending: bool = False,
                    cuts: Sequence[float] | None = None,
-                   ranges: int = DEFAULT_RANGES) -> DataFrame:
+                   ranges: int = DEFAULT_RANGES,
+                   then_by: Sequence[str] = ()) -> DataFrame:
     """Add inclusive running sums of ``values`` within each ``by`` group.
 
-    Rows are taken in ``order_col`` order (descending when asked); the order values
-    must be distinct within a group. Added columns: ``cum_<v>`` (running sum),
+    Rows are taken in ``order_col`` order (descending when asked), ties broken by
+    ``then_by`` (ascending); the order must be total within a group. Added columns: ``cum_<v>`` (running sum),
     ``total_<v>`` (group total), ``position`` (1-based rank in the order) and
     ``group_rows`` (rows in the group). ``cuts`` may be given (for example computed
     on the rows before an aggregation); otherwise they are taken from ``df``.
@@ -81,7 +75,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order_col: str,
     d = df.withColumn("_seg", seg)
 
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    part = Window.partitionBy(*by, "_seg").orderBy(order)
+    part = Window.partitionBy(*by, "_seg").orderBy(order, *[F.col(c).asc() for c in then_by])
     running = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = d.select(
         "*",
