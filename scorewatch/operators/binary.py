@@ -54,13 +54,26 @@ def threshold_counts(df: DataFrame, by: Sequence[str] = (), score: str = "score"
 
     Columns: by..., threshold, p, n, tp, fp, total_p, total_n, point (1-based rank
     in descending score order) and thresholds (distinct scores in the group).
+    ``ranges`` sets how many score ranges share the ordered scan; 1 keeps one
+    window per group, which is right when every group is small (for example one
+    group per file).
     """
     by = list(by)
     pairs = labelled_scores(df, score, label, by)
     cuts = cut_points(pairs, "score", ranges)
     per_score = pairs.groupBy(*by, "score").agg(
         F.sum("pos").alias("p"), F.sum(1 - F.col("pos")).alias("n"))
-    run = running_totals(per_score, by, "score", ["p", "n"], descending=True, cuts=cuts)
+    return counts_from_totals(per_score, by, cuts=cuts)
+
+
+def counts_from_totals(per_score: DataFrame, by: Sequence[str] = (),
+                       cuts: Sequence[float] | None = None,
+                       ranges: int = DEFAULT_RANGES) -> DataFrame:
+    """``threshold_counts`` from already aggregated (by..., score, p, n) rows, one
+    row per distinct score in each group (for example a running count table)."""
+    by = list(by)
+    run = running_totals(per_score, by, "score", ["p", "n"], descending=True,
+                         cuts=cuts, ranges=ranges)
     return run.select(
         *by,
         F.col("score").alias("threshold"),
@@ -262,10 +275,9 @@ def area_under_roc(df: DataFrame, by: Sequence[str] = (), score: str = "score",
 
 
 def auroc_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """(by..., positives, negatives, auroc) from per-score (p, n) counts of any
-    grouping, without running sums: auroc = sum over scores of n * (positives
-    scored strictly higher + p/2) / (P N), where 'positives scored higher' comes
-    from the running totals.  Groups with one class get null."""
+    """(by..., positives, negatives, auroc) from threshold counts, with a null
+    AUROC for groups that lack one of the classes (a monitoring convention: a
+    one-class batch has no meaningful area)."""
     s = binary_summary(counts, by)
     return s.select(*by, "positives", "negatives",
                     F.when((F.col("positives") == 0) | (F.col("negatives") == 0),
