@@ -23,6 +23,7 @@ from scorewatch.operators.ordered import (
     range_index,
     running_totals,
 )
+from scorewatch.session import ship_package
 
 WRITE_KEY = ("batch_id", "model")
 
@@ -153,6 +154,7 @@ def running_auroc(pairs: DataFrame, keys: DataFrame, order: str = "batch_id",
               .agg(F.sum("pos").alias("p"), F.sum(1 - F.col("pos")).alias("n"))
               .withColumn("q", range_index("score", cuts)))
 
+    ship_package(pairs.sparkSession)
     within = (points.groupBy("model", "q")
               .applyInPandas(_within_range_credit, _WITHIN_SCHEMA)
               .groupBy("model", "batch_id").agg(F.sum("w2").alias("w2")))

@@ -372,3 +372,38 @@ SILHOUETTE_FROZEN_CLUSTERS_SQL = _with(
     _rows_sql(), _kmeans_sql(SENTINEL, "k"),
     _silhouette_sql("k_out", "k_x")) + """
 SELECT silhouette, rows, clusters FROM sil"""
+
+
+def export_frozen_models(spark: SparkSession, tables_dir: str, out: str | None = None,
+                         overwrite: bool = False, tolerance: float = 1e-12) -> DataFrame:
+    """Write every model with parameter rows as a loadable Spark ML folder (bare
+    model plus assembler with the feature order), reload each folder, and check in
+    one pass over the readings that the reloaded models score exactly as the
+    parameter rows say (within ``tolerance``). Refuses existing folders unless
+    ``overwrite``. One row per model: model, kind, class, agrees."""
+    from pyspark.ml import PipelineModel
+
+    from scorewatch.models import check as K
+
+    out = out or work_dir(spark, "exported-models")
+    tables = Z.parameter_tables(spark, tables_dir)
+    names = shelf(spark, tables_dir).models_with_parameters()
+    loaded, entries = [], []
+    for name in names:
+        entry = Z.export_model(spark, tables, name, f"{out}/{name}", overwrite=overwrite)
+        pm = PipelineModel.load(f"{out}/{name}/assembled")
+        loaded.append(Z.LoadedModel(name, entry.kind, entry.feature_cols, entry.saved_class,
+                                    f"{out}/{name}", pm))
+        entries.append(entry)
+    params = {}
+    for m in loaded:
+        if m.kind == "forest":
+            params[m.name] = K.forest_params(tables.forest_nodes, m.name)
+        elif m.kind == "mlp":
+            params[m.name] = K.mlp_params(tables.mlp_weights, m.name)
+        else:
+            params[m.name] = K.kmeans_params(tables.kmeans_centers, m.name)
+    scored = R.apply_models(R.scorable_rows(readings(spark, tables_dir)), loaded)
+    verdict = K.agreement(scored, loaded, params, tolerance)
+    rows = [(e.model, e.kind, e.saved_class, verdict[e.model]) for e in entries]
+    return spark.createDataFrame(rows, "model string, kind string, class string, agrees boolean")
