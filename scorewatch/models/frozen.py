@@ -375,6 +375,7 @@ class ModelShelf:
     """
 
     _exported: dict = {}
+    _loaded: dict = {}
 
     def __init__(self, spark: SparkSession, tables: ParameterTables, root: str):
         self.spark = spark
@@ -396,8 +397,11 @@ class ModelShelf:
             found = (path, entry)
             self._exported[key] = found
         path, entry = found
-        return LoadedModel(model, entry.kind, entry.feature_cols, entry.saved_class, path,
-                           PipelineModel.load(f"{path}/assembled"))
+        loaded = self._loaded.get(path)
+        if loaded is None:
+            loaded = PipelineModel.load(f"{path}/assembled")
+            self._loaded[path] = loaded
+        return LoadedModel(model, entry.kind, entry.feature_cols, entry.saved_class, path, loaded)
 
     def models_with_parameters(self, kinds=("forest", "mlp", "kmeans")) -> list[str]:
         """Catalogue models of the given kinds that have parameter rows, by name."""

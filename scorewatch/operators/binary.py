@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from scorewatch.functions.columns import exact_ratio, normalized_score
 from scorewatch.operators.ordered import DEFAULT_RANGES, cut_points, running_totals
+from scorewatch.session import materialize
 
 COUNT_COLUMNS = ("threshold", "p", "n", "tp", "fp", "total_p", "total_n")
 
@@ -56,14 +57,20 @@ def threshold_counts(df: DataFrame, by: Sequence[str] = (), score: str = "score"
     in descending score order) and thresholds (distinct scores in the group).
     ``ranges`` sets how many score ranges share the ordered scan; 1 keeps one
     window per group, which is right when every group is small (for example one
-    group per file).
+    group per file). With several ranges the per-score table is checkpointed
+    once and the cut points are quantiles of the distinct scores, so every range
+    holds about the same number of thresholds.
     """
     by = list(by)
     pairs = labelled_scores(df, score, label, by)
-    cuts = cut_points(pairs, "score", ranges)
     per_score = pairs.groupBy(*by, "score").agg(
         F.sum("pos").alias("p"), F.sum(1 - F.col("pos")).alias("n"))
-    return counts_from_totals(per_score, by, cuts=cuts)
+    if ranges <= 1:
+        return counts_from_totals(per_score, by, cuts=[])
+    # The per-score table feeds two passes (cut points, then the running totals):
+    # write it once so the rows upstream (scans, scoring) are computed once.
+    per_score = materialize(per_score)
+    return counts_from_totals(per_score, by, cuts=cut_points(per_score, "score", ranges))
 
 
 def counts_from_totals(per_score: DataFrame, by: Sequence[str] = (),

@@ -23,7 +23,7 @@ from scorewatch.operators.ordered import (
     range_index,
     running_totals,
 )
-from scorewatch.session import ship_package
+from scorewatch.session import materialize, ship_package
 
 WRITE_KEY = ("batch_id", "model")
 
@@ -72,23 +72,37 @@ def utc_day(ts_col: str):
 # ---------------------------------------------------------------------------
 
 _WITHIN_SCHEMA = "model string, batch_id long, w2 double"
+_DENSE_LIMIT = 4096
+_POINTS_PER_RANGE = 20_000
+_MAX_RANGES = 1024
 
 
-def _within_range_credit(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Doubled pair credit completed at each batch, for pairs inside one score range.
+def _credit_dense(b, s, p, n) -> np.ndarray:
+    """Per point: doubled credit of the pairs it completes, by blocked comparison.
 
-    Points are (batch_id, score, p, n) of one model and one score range. Batches
-    are replayed in order with two Fenwick trees over score ranks: a new negative
-    is credited against earlier positives, then the batch's points are inserted,
-    then each new positive is credited against negatives up to and including its
-    own batch. Credit is 2 for a strictly higher positive and 1 for a tie.
+    A negative point pairs with positives of earlier batches; a positive point
+    pairs with negatives of its own and earlier batches. Credit is 2 for a
+    strictly higher positive and 1 for a tie.
     """
-    model = pdf["model"].iloc[0]
-    scores = pdf["score"].to_numpy()
-    uniq, rank = np.unique(scores, return_inverse=True)
+    credit = np.zeros(len(b))
+    for start in range(0, len(b), 512):
+        sl = slice(start, start + 512)
+        bi, si = b[sl, None], s[sl, None]
+        earlier = b[None, :] < bi
+        upto = b[None, :] <= bi
+        higher = 2.0 * (s[None, :] > si) + (s[None, :] == si)
+        lower = 2.0 * (s[None, :] < si) + (s[None, :] == si)
+        credit[sl] = (n[sl] * (p[None, :] * earlier * higher).sum(axis=1)
+                      + p[sl] * (n[None, :] * upto * lower).sum(axis=1))
+    return credit
+
+
+def _credit_fenwick(b, s, p, n) -> np.ndarray:
+    """The same credit with two Fenwick trees over score ranks, batch by batch."""
+    uniq, rank = np.unique(s, return_inverse=True)
     size = len(uniq)
-    pos_tree = np.zeros(size + 1, dtype=np.float64)
-    neg_tree = np.zeros(size + 1, dtype=np.float64)
+    pos_tree = np.zeros(size + 1)
+    neg_tree = np.zeros(size + 1)
 
     def add(tree, i, v):
         i += 1
@@ -96,41 +110,50 @@ def _within_range_credit(pdf: pd.DataFrame) -> pd.DataFrame:
             tree[i] += v
             i += i & -i
 
-    def prefix(tree, i):  # sum over ranks < i
-        s = 0.0
+    def below(tree, i):
+        acc = 0.0
         while i > 0:
-            s += tree[i]
+            acc += tree[i]
             i -= i & -i
-        return s
+        return acc
 
-    pdf = pdf.assign(_rank=rank).sort_values("batch_id", kind="stable")
-    out_batch, out_w = [], []
+    order = np.argsort(b, kind="stable")
+    credit = np.zeros(len(b))
+    bounds = np.flatnonzero(np.diff(b[order])) + 1
     pos_total = 0.0
-    for batch, grp in pdf.groupby("batch_id", sort=True):
-        r = grp["_rank"].to_numpy()
-        p = grp["p"].to_numpy(dtype=np.float64)
-        n = grp["n"].to_numpy(dtype=np.float64)
-        credit = 0.0
-        for ri, ni in zip(r, n):
-            if ni:
-                below = prefix(pos_tree, ri)
-                upto = prefix(pos_tree, ri + 1)
-                credit += ni * (2.0 * (pos_total - upto) + (upto - below))
-        for ri, pi, ni in zip(r, p, n):
-            if pi:
-                add(pos_tree, ri, pi)
-                pos_total += pi
-            if ni:
-                add(neg_tree, ri, ni)
-        for ri, pi in zip(r, p):
-            if pi:
-                below = prefix(neg_tree, ri)
-                upto = prefix(neg_tree, ri + 1)
-                credit += pi * (2.0 * below + (upto - below))
-        out_batch.append(batch)
-        out_w.append(credit)
-    return pd.DataFrame({"model": model, "batch_id": np.asarray(out_batch, dtype=np.int64),
-                         "w2": np.asarray(out_w, dtype=np.float64)})
+    for idx in np.split(order, bounds):
+        for i in idx:
+            if n[i]:
+                lo, hi = below(pos_tree, rank[i]), below(pos_tree, rank[i] + 1)
+                credit[i] += n[i] * (2.0 * (pos_total - hi) + (hi - lo))
+        for i in idx:
+            if p[i]:
+                add(pos_tree, rank[i], p[i])
+                pos_total += p[i]
+            if n[i]:
+                add(neg_tree, rank[i], n[i])
+        for i in idx:
+            if p[i]:
+                lo, hi = below(neg_tree, rank[i]), below(neg_tree, rank[i] + 1)
+                credit[i] += p[i] * (2.0 * lo + (hi - lo))
+    return credit
+
+
+def _within_range_credit(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Doubled pair credit completed at each batch, for pairs inside one score range.
+
+    Points are (batch_id, score, p, n) of one model and one score range: blocked
+    vectorised comparison for small ranges, Fenwick trees beyond that.
+    """
+    model = pdf["model"].iloc[0]
+    b = pdf["batch_id"].to_numpy(dtype=np.int64)
+    s = pdf["score"].to_numpy(dtype=np.float64)
+    p = pdf["p"].to_numpy(dtype=np.float64)
+    n = pdf["n"].to_numpy(dtype=np.float64)
+    credit = _credit_dense(b, s, p, n) if len(b) <= _DENSE_LIMIT else _credit_fenwick(b, s, p, n)
+    batches, inverse = np.unique(b, return_inverse=True)
+    return pd.DataFrame({"model": model, "batch_id": batches,
+                         "w2": np.bincount(inverse, weights=credit)})
 
 
 def running_auroc(pairs: DataFrame, keys: DataFrame, order: str = "batch_id",
@@ -149,10 +172,12 @@ def running_auroc(pairs: DataFrame, keys: DataFrame, order: str = "batch_id",
     """
     labelled = labelled_scores(pairs.withColumnRenamed(order, "batch_id"), "score", "label",
                                ["model", "batch_id"])
-    cuts = cut_points(labelled, "score", ranges)
-    points = (labelled.groupBy("model", "batch_id", "score")
-              .agg(F.sum("pos").alias("p"), F.sum(1 - F.col("pos")).alias("n"))
-              .withColumn("q", range_index("score", cuts)))
+    points = materialize(labelled.groupBy("model", "batch_id", "score")
+                         .agg(F.sum("pos").alias("p"), F.sum(1 - F.col("pos")).alias("n")))
+    # More points, more score ranges: each (model, range) group stays small.
+    ranges = min(_MAX_RANGES, max(ranges, points.count() // _POINTS_PER_RANGE))
+    cuts = cut_points(points, "score", ranges)
+    points = points.withColumn("q", range_index("score", cuts))
 
     ship_package(pairs.sparkSession)
     within = (points.groupBy("model", "q")
@@ -187,7 +212,8 @@ def running_auroc(pairs: DataFrame, keys: DataFrame, order: str = "batch_id",
                          F.coalesce("bp", F.lit(0)).alias("bp"),
                          F.coalesce("bn", F.lit(0)).alias("bn"),
                          (F.coalesce("w2", F.lit(0.0)) + F.coalesce("x2", F.lit(0.0))).alias("d2")))
-    total = running_totals(per_batch, ["model"], "batch_id", ["bp", "bn", "d2"])
+    # One row per (model, batch): small next to the log, and it feeds two passes.
+    total = running_totals(materialize(per_batch), ["model"], "batch_id", ["bp", "bn", "d2"])
     P = F.col("cum_bp")
     N = F.col("cum_bn")
     return total.select(

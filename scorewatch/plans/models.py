@@ -19,7 +19,7 @@ from scorewatch.operators import binary as B
 from scorewatch.operators import clustering as C
 from scorewatch.operators import scoring as R
 from scorewatch.operators.split import keyed_split
-from scorewatch.session import work_dir
+from scorewatch.session import spread, work_dir
 from scorewatch.sources.tables import read_table
 
 FOREST = "forest_v3"
@@ -45,7 +45,7 @@ def _scored(spark, tables_dir, names, rows=None):
     sh = shelf(spark, tables_dir)
     models = [sh.get(n) for n in names]
     base = R.scorable_rows(rows if rows is not None else readings(spark, tables_dir))
-    return R.apply_models(base, models), models
+    return R.apply_models(spread(base), models), models
 
 
 def _classifier_output(spark, tables_dir, name):

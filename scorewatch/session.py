@@ -87,3 +87,23 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(archive)
     _shipped.add(app)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where a result feeds two passes (sizing, then the main computation) and
+    recomputing it would repeat expensive work such as scoring with many trees.
+    It also cuts the lineage, so a lost executor recovers from the checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Repartition only when the input has fewer partitions than the session has
+    task slots (a small file read by one task); large inputs keep their layout."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
