@@ -86,17 +86,23 @@ def write_batch_partition(result: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def monitor(files: DataFrame, per_batch: Callable[[DataFrame, int], DataFrame], path: str,
-            checkpoint: str, trigger: dict | None = None, wait: bool = True):
-    """Run ``per_batch(files_of_batch, batch_id)`` for every micro-batch and keep
-    its result in ``path`` partitioned by batch_id. The batch's files are cached
-    while its several aggregations run and released afterwards."""
+def monitor(files: DataFrame, per_batch: Callable, path: str, checkpoint: str,
+            models: Sequence = (), trigger: dict | None = None, wait: bool = True):
+    """Run ``per_batch(files, scored, batch_id)`` for every micro-batch and keep its
+    result in ``path`` partitioned by batch_id.
+
+    The batch's files and its rows scored by ``models`` (one pass) are cached
+    while the monitor's aggregations run, and released afterwards.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        scored = scored_rows(batch, models).persist() if models else None
         try:
-            write_batch_partition(per_batch(batch, batch_id), path, batch_id)
+            write_batch_partition(per_batch(batch, scored, batch_id), path, batch_id)
         finally:
+            if scored is not None:
+                scored.unpersist()
             batch.unpersist()
 
     q = _start(files, lambda w: w.foreachBatch(handle), checkpoint, trigger)
@@ -106,8 +112,8 @@ def monitor(files: DataFrame, per_batch: Callable[[DataFrame, int], DataFrame],
 
 
 # ---------------------------------------------------------------------------
-# Per-batch monitors. Each takes the batch's files and returns rows keyed by
-# file (files without scorable rows included).
+# Per-batch monitors. Each takes the batch's files and its scored rows and
+# returns rows keyed by file (files without scorable rows included).
 # ---------------------------------------------------------------------------
 
 def _names(files: DataFrame) -> DataFrame:
@@ -119,11 +125,10 @@ def _long_pairs(scored: DataFrame, classifiers: Sequence) -> DataFrame:
     return long.withColumnRenamed("target", "label")
 
 
-def auroc_per_file(classifiers: Sequence) -> Callable[[DataFrame, int], DataFrame]:
+def auroc_per_file(classifiers: Sequence) -> Callable:
     """Per (file, model): positives, negatives, AUROC (null when a class is missing)."""
 
-    def run(files: DataFrame, batch_id: int) -> DataFrame:
-        scored = scored_rows(files, classifiers)
+    def run(files: DataFrame, scored: DataFrame, batch_id: int) -> DataFrame:
         counts = B.threshold_counts(_long_pairs(scored, classifiers), ["file_name", "model"],
                                     ranges=1)
         per = B.auroc_from_counts(counts, ["file_name", "model"])
@@ -155,7 +160,7 @@ def _read_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFram
 
 
 def running_auroc(classifiers: Sequence, state_path: str,
-                  bins: int | None = None) -> Callable[[DataFrame, int], DataFrame]:
+                  bins: int | None = None) -> Callable:
     """Per (file, model): AUROC over every pair consumed up to and including the file.
 
     The state is a cumulative per-(model, score) count table written once per
@@ -167,9 +172,8 @@ def running_auroc(classifiers: Sequence, state_path: str,
     are binned first, bounding the state at ``bins`` rows per model.
     """
 
-    def run(files: DataFrame, batch_id: int) -> DataFrame:
+    def run(files: DataFrame, scored: DataFrame, batch_id: int) -> DataFrame:
         spark = files.sparkSession
-        scored = scored_rows(files, classifiers)
         pairs = B.labelled_scores(_long_pairs(scored, classifiers), "score", "label",
                                   ["file_name", "model"])
         if bins:
@@ -207,13 +211,13 @@ def _vector():
     return F.array(*[F.col(c).cast("double") for c in FEATURES])
 
 
-def silhouette_per_file(sentinel) -> Callable[[DataFrame, int], DataFrame]:
+def silhouette_per_file(sentinel) -> Callable:
     """Per file: rows, non-empty clusters and the silhouette of its rows under the
     sentinel's fixed centres (null with fewer than two clusters). Values are
     never combined across files."""
 
-    def run(files: DataFrame, batch_id: int) -> DataFrame:
-        scored = scored_rows(files, [sentinel]).withColumn("_v", _vector())
+    def run(files: DataFrame, scored: DataFrame, batch_id: int) -> DataFrame:
+        scored = scored.withColumn("_v", _vector())
         sil = C.silhouette(scored, "_v", f"{sentinel.name}_cluster", len(FEATURES),
                            by=["file_name"])
         return (_names(files).select("file_name").join(sil, "file_name", "left")
@@ -225,14 +229,13 @@ def silhouette_per_file(sentinel) -> Callable[[DataFrame, int], DataFrame]:
     return run
 
 
-def cluster_share_per_file(sentinel, clusters: Sequence[int]) -> Callable[[DataFrame, int], DataFrame]:
+def cluster_share_per_file(sentinel, clusters: Sequence[int]) -> Callable:
     """Per (file, cluster of the sentinel): rows in the cluster and their share of
     the file's scored rows (null when the file has none). Every cluster appears
     for every file."""
     ids = sorted({int(c) for c in clusters})
 
-    def run(files: DataFrame, batch_id: int) -> DataFrame:
-        scored = scored_rows(files, [sentinel])
+    def run(files: DataFrame, scored: DataFrame, batch_id: int) -> DataFrame:
         counts = scored.groupBy("file_name", F.col(f"{sentinel.name}_cluster").alias("cluster")) \
             .agg(F.count(F.lit(1)).alias("rows"))
         keys = _names(files).select(
@@ -246,20 +249,19 @@ def cluster_share_per_file(sentinel, clusters: Sequence[int]) -> Callable[[DataF
     return run
 
 
-def batch_quality(forest, mlp, sentinel) -> Callable[[DataFrame, int], DataFrame]:
+def batch_quality(forest, mlp, sentinel) -> Callable:
     """One monitoring row per file: rows scored, positives, negatives, both
     classifiers' AUROC (null when a class is missing), the mean forest score and
     the sentinel's silhouette."""
     aurocs = auroc_per_file([forest, mlp])
 
-    def run(files: DataFrame, batch_id: int) -> DataFrame:
-        scored = scored_rows(files, [forest, mlp, sentinel])
+    def run(files: DataFrame, scored: DataFrame, batch_id: int) -> DataFrame:
         base = scored.groupBy("file_name").agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum(F.when(F.col("target") == 1, 1).otherwise(0)).alias("positives"),
             F.sum(F.when(F.col("target") == 0, 1).otherwise(0)).alias("negatives"),
             F.avg(f"{forest.name}_score").alias("mean_forest_score"))
-        a = aurocs(files, batch_id)
+        a = aurocs(files, scored, batch_id)
         fa = a.where(F.col("model") == forest.name).select("file_name",
                                                           F.col("auroc").alias("forest_auroc"))
         ma = a.where(F.col("model") == mlp.name).select("file_name",
