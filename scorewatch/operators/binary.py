@@ -282,14 +282,21 @@ def area_under_roc(df: DataFrame, by: Sequence[str] = (), score: str = "score",
 
 
 def auroc_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """(by..., positives, negatives, auroc) from threshold counts, with a null
-    AUROC for groups that lack one of the classes (a monitoring convention: a
-    one-class batch has no meaningful area)."""
-    s = binary_summary(counts, by)
-    return s.select(*by, "positives", "negatives",
-                    F.when((F.col("positives") == 0) | (F.col("negatives") == 0),
-                           F.lit(None).cast("double")).otherwise(F.col("auroc"))
-                    .alias("auroc"))
+    """(by..., positives, negatives, auroc) from threshold counts in one light
+    aggregation, with a null AUROC for groups that lack one of the classes (a
+    monitoring convention: a one-class batch has no meaningful area)."""
+    by = list(by)
+    agg = counts.groupBy(*by).agg(
+        F.max("total_p").alias("positives"),
+        F.max("total_n").alias("negatives"),
+        F.sum(_auroc_term()).alias("_u2"))
+    P = F.col("positives")
+    N = F.col("negatives")
+    return agg.select(
+        *by, "positives", "negatives",
+        F.when((P == 0) | (N == 0), F.lit(None).cast("double")).otherwise(
+            F.col("_u2").cast("double") / (2.0 * P.cast("double") * N.cast("double")))
+        .alias("auroc"))
 
 
 def binned_scores(df: DataFrame, score: str = "score", bins: int = 1000) -> DataFrame:

@@ -60,9 +60,12 @@ def data_line_count(content: Column) -> Column:
     return F.size(data_lines(content)).cast("int")
 
 
-def explode_lines(files: DataFrame, keep=("file_name", "dropped_at")) -> DataFrame:
-    """One row per data line: keep..., line_no (from 1), raw_line."""
-    return files.select(*keep, F.posexplode(data_lines(F.col("content"))).alias("_pos", "raw_line")) \
+def explode_lines(files: DataFrame, keep=("file_name", "dropped_at"),
+                  outer: bool = False) -> DataFrame:
+    """One row per data line: keep..., line_no (from 1), raw_line. With ``outer`` a
+    file without data lines still gives one row, with null line_no and raw_line."""
+    explode = F.posexplode_outer if outer else F.posexplode
+    return files.select(*keep, explode(data_lines(F.col("content"))).alias("_pos", "raw_line")) \
         .select(*keep, (F.col("_pos") + 1).cast("int").alias("line_no"), "raw_line")
 
 
@@ -182,10 +185,11 @@ def ingest_audit(files: DataFrame, ranges: int = 64) -> DataFrame:
         .cast("int").alias("set_aside"))
 
 
-def rows_of(files: DataFrame, keep=("file_name",)) -> DataFrame:
+def rows_of(files: DataFrame, keep=("file_name",), outer: bool = False) -> DataFrame:
     """Parsed observation rows of the given file versions: keep..., line_no, id,
-    target, feature1..5 (every data line, bad values as null)."""
-    parsed = parse_lines(explode_lines(files, list(dict.fromkeys([*keep, "file_name"]))))
+    target, feature1..5 (every data line, bad values as null; with ``outer`` a
+    file without data lines gives one row with null line_no)."""
+    parsed = parse_lines(explode_lines(files, list(dict.fromkeys([*keep, "file_name"])), outer))
     return parsed.select(*dict.fromkeys([*keep, "file_name"]), "line_no", *OBSERVATION_COLUMNS)
 
 

@@ -70,11 +70,23 @@ def running_totals(df: DataFrame, by: Sequence[str], order_col: str,
     values = list(values)
     if cuts is None:
         cuts = cut_points(df, order_col, ranges)
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    if not cuts:
+        # One range: a plain window per group (right when every group is small).
+        ordered = Window.partitionBy(*by).orderBy(order, *[F.col(c).asc() for c in then_by])
+        upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(*by)
+        return df.select(
+            *df.columns,
+            *[F.sum(v).over(upto).alias(f"cum_{v}") for v in values],
+            *[F.sum(v).over(whole).alias(f"total_{v}") for v in values],
+            F.row_number().over(ordered).alias("position"),
+            F.count(F.lit(1)).over(whole).alias("group_rows"),
+        )
     idx = range_index(order_col, cuts)
     seg = (F.lit(len(cuts)) - idx) if descending else idx
     d = df.withColumn("_seg", seg)
 
-    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     part = Window.partitionBy(*by, "_seg").orderBy(order, *[F.col(c).asc() for c in then_by])
     running = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = d.select(

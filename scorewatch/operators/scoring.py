@@ -23,6 +23,11 @@ def scorable_rows(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
     return df.where(all_finite(list(features)))
 
 
+def all_finite_features(features: Sequence[str] = FEATURES):
+    """True when every feature column is finite."""
+    return all_finite(list(features))
+
+
 def invalid_rows(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Rows that cannot be scored, with the first ``reason`` found."""
     reason = feature_problem(list(features))

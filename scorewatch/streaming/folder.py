@@ -30,6 +30,7 @@ from scorewatch.operators import binary as B
 from scorewatch.operators import clustering as C
 from scorewatch.operators import dropfiles as D
 from scorewatch.operators import scoring as R
+from scorewatch.operators.ordered import cut_points
 
 FILE_COLUMNS = ("file_name", "dropped_at")
 
@@ -61,6 +62,23 @@ def scored_rows(files: DataFrame, models: Sequence) -> DataFrame:
     return R.apply_models(R.scorable_rows(file_rows(files)), models)
 
 
+def marked_scored_rows(files: DataFrame, models: Sequence) -> DataFrame:
+    """Every data line plus one marker row (null line_no) per file without data
+    lines, scored by every model in one pass, with ``_ok`` true on scorable lines.
+
+    Lines that cannot be scored carry zero features through the models so the
+    models' plan never sees a null or NaN; their outputs are ignored. Applying
+    the models here, in the streaming plan, broadcasts each model once for the
+    whole query instead of once per micro-batch.
+    """
+    rows = D.rows_of(files, FILE_COLUMNS, outer=True)
+    ok = F.col("line_no").isNotNull() & R.all_finite_features()
+    rows = rows.withColumn("_ok", ok)
+    masked = rows.select(*[F.when(F.col("_ok"), F.col(c)).otherwise(F.lit(0.0)).alias(c)
+                           if c in FEATURES else F.col(c) for c in rows.columns])
+    return R.apply_models(masked, models)
+
+
 def _start(df: DataFrame, writer_setup: Callable, checkpoint: str, trigger: dict | None):
     w = df.writeStream.option("checkpointLocation", checkpoint)
     w = writer_setup(w)
@@ -91,21 +109,23 @@ def monitor(files: DataFrame, per_batch: Callable, path: str, checkpoint: str,
     """Run ``per_batch(files, scored, batch_id)`` for every micro-batch and keep its
     result in ``path`` partitioned by batch_id.
 
-    The batch's files and its rows scored by ``models`` (one pass) are cached
-    while the monitor's aggregations run, and released afterwards.
+    The models score the stream itself (see ``marked_scored_rows``); each
+    micro-batch arrives scored and is cached while the monitor's aggregations
+    run. ``files`` passed on lists the batch's files (header-only ones too),
+    ``scored`` holds its scorable rows.
     """
+    stream = marked_scored_rows(files, models)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        scored = scored_rows(batch, models).persist() if models else None
         try:
-            write_batch_partition(per_batch(batch, scored, batch_id), path, batch_id)
+            names = batch.select(*FILE_COLUMNS).distinct()
+            scored = batch.where(F.col("_ok")).drop("_ok")
+            write_batch_partition(per_batch(names, scored, batch_id), path, batch_id)
         finally:
-            if scored is not None:
-                scored.unpersist()
             batch.unpersist()
 
-    q = _start(files, lambda w: w.foreachBatch(handle), checkpoint, trigger)
+    q = _start(stream, lambda w: w.foreachBatch(handle), checkpoint, trigger)
     if wait:
         q.awaitTermination()
     return q
@@ -193,7 +213,13 @@ def running_auroc(classifiers: Sequence, state_path: str,
                                          .alias("_upto")))
         per_score = prefix.groupBy("_upto", "model", "score").agg(
             F.sum("p").alias("p"), F.sum("n").alias("n"))
-        per = B.auroc_from_counts(B.counts_from_totals(per_score, ["_upto", "model"]),
+        # The state holds one row per distinct score and model: while it is small one
+        # window per model is cheapest; beyond that the ordered scan is split.
+        size = spark.read.parquet(f"{state_path}/batch_id={batch_id}").count() \
+            if files_exist(spark, f"{state_path}/batch_id={batch_id}") else 0
+        ranges = min(1024, size // 500_000)
+        cuts = cut_points(per_score, "score", ranges) if ranges > 1 else []
+        per = B.auroc_from_counts(B.counts_from_totals(per_score, ["_upto", "model"], cuts=cuts),
                                   ["_upto", "model"])
         keys = ranked.select("file_name", F.col("_j").alias("_upto"),
                              F.explode(F.array(*[F.lit(m.name) for m in classifiers]))
