@@ -116,7 +116,8 @@ def mlp_outputs(layers: Sequence[int], w: np.ndarray, x: np.ndarray) -> np.ndarr
 def kmeans_params(centres: DataFrame, model: str):
     rows = sorted(_bounded(centres.where(F.col("model") == model)
                            .select("cluster_idx", "center").dropDuplicates(["cluster_idx"])
-                           .collect(), model), key=lambda r: r["cluster_idx"])
+                           .limit(MAX_PARAMETER_ROWS + 1).collect(), model),
+                  key=lambda r: r["cluster_idx"])
     return (np.asarray([r["cluster_idx"] for r in rows], dtype=np.int64),
             np.asarray([r["center"] for r in rows], dtype=np.float64))
 

@@ -221,3 +221,41 @@ def running_auroc(pairs: DataFrame, keys: DataFrame, order: str = "batch_id",
         P.alias("positives"), N.alias("negatives"),
         F.when((P == 0) | (N == 0), F.lit(None).cast("double")).otherwise(
             F.col("cum_d2") / (2.0 * P.cast("double") * N.cast("double"))).alias("auroc"))
+
+
+# ---------------------------------------------------------------------------
+# Score drift
+# ---------------------------------------------------------------------------
+
+def score_drift(log: DataFrame, bins: int = 10, floor: float = 1e-4) -> DataFrame:
+    """Per model and UTC day: scored rows and the population stability index of
+    the day's score distribution against the model's first day.
+
+    Scores (class-1 probabilities of the collapsed log, labels not needed) fall
+    in ``bins`` equal-width bins over [0, 1]; shares below ``floor`` are raised to
+    it so empty bins stay finite. PSI = sum over bins of
+    (share - base) * ln(share / base); 0 on the first day. Work: one aggregation
+    by (model, day, bin) -- at most bins rows per model and day -- then small
+    windows per model.
+    """
+    rows = collapse_replayed_batches(log).where(F.col("probability").isNotNull())
+    score = F.try_element_at("probability", F.lit(2)).cast("double")
+    b = F.least(F.greatest(F.floor(score * F.lit(float(bins))), F.lit(0)), F.lit(bins - 1))
+    binned = (rows.select("model", utc_day("scored_at").alias("day"), score.alias("s"),
+                          b.cast("int").alias("bin"))
+              .where(F.col("s").isNotNull() & ~F.isnan("s")))
+    counts = binned.groupBy("model", "day", "bin").agg(F.count(F.lit(1)).alias("n"))
+    grid = (counts.select("model", "day").distinct()
+            .select("model", "day", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+            .join(counts, ["model", "day", "bin"], "left").na.fill(0, ["n"]))
+    day_total = F.sum("n").over(Window.partitionBy("model", "day"))
+    share = F.greatest(F.col("n") / day_total, F.lit(floor))
+    first = F.min("day").over(Window.partitionBy("model"))
+    g = grid.select("model", "day", "bin", "n", share.alias("share"), first.alias("first_day"))
+    base = g.where(F.col("day") == F.col("first_day")).select(
+        "model", "bin", F.col("share").alias("base"))
+    return (g.join(base, ["model", "bin"])
+            .groupBy("model", "day")
+            .agg(F.sum("n").alias("rows"),
+                 F.sum((F.col("share") - F.col("base")) * F.log(F.col("share") / F.col("base")))
+                 .alias("psi")))

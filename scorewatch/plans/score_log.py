@@ -159,6 +159,13 @@ def approx_roc_curve_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
         "model", "point", F.col("threshold").cast("int").alias("bin"), "fpr", "tpr")
 
 
+
+def score_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model and UTC day: scored rows and the population stability index of
+    the day's scores (ten bins) against the model's first day, to spot drift in
+    incoming data without waiting for labels."""
+    return L.score_drift(_log(spark, tables_dir)).select("model", "day", "rows", "psi")
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, lists 1-based) over the same tables, used by the
 # tests to check the jobs above.
@@ -368,3 +375,25 @@ SELECT model, point, bin, CASE WHEN total_n = 0 THEN 0.0 ELSE fp / total_n END A
        CASE WHEN total_p = 0 THEN 0.0 ELSE tp / total_p END AS tpr FROM bcounts
 UNION ALL SELECT model, 0, NULL, 0.0, 0.0 FROM bcounts WHERE point = 1
 UNION ALL SELECT model, k + 1, NULL, 1.0, 1.0 FROM bcounts WHERE point = k"""
+
+
+SCORE_DRIFT_BY_DAY_SQL = "WITH" + _LOG_CTES.replace(
+    "WHERE target IS NOT NULL AND probability IS NOT NULL", "WHERE probability IS NOT NULL").replace(
+    "SELECT model, batch_id, scored_at,",
+    "SELECT model, batch_id, CAST(timezone('UTC', scored_at) AS DATE) AS day,") + """,
+binned AS (
+  SELECT model, day, CAST(least(greatest(floor(score * 10), 0), 9) AS INTEGER) AS bin, count(*) AS n
+  FROM pairs GROUP BY ALL),
+days AS (SELECT DISTINCT model, day FROM binned),
+grid AS (
+  SELECT d.model, d.day, r.bin, coalesce(b.n, 0) AS n
+  FROM days d, range(10) r(bin)
+  LEFT JOIN binned b ON b.model = d.model AND b.day = d.day AND b.bin = r.bin),
+shares AS (
+  SELECT *, greatest(n / sum(n) OVER (PARTITION BY model, day), 0.0001) AS share,
+         min(day) OVER (PARTITION BY model) AS first_day FROM grid),
+base AS (SELECT model, bin, share AS base FROM shares WHERE day = first_day)
+SELECT s.model, s.day, CAST(sum(s.n) AS BIGINT) AS rows,
+       sum((s.share - b.base) * ln(s.share / b.base)) AS psi
+FROM shares s JOIN base b ON b.model = s.model AND b.bin = s.bin
+GROUP BY s.model, s.day"""

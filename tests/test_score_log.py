@@ -23,6 +23,7 @@ JOBS = [
     ("daily_metric_report", S.daily_metric_report, S.DAILY_METRIC_REPORT_SQL),
     ("approx_auroc_binned", S.approx_auroc_binned, S.APPROX_AUROC_BINNED_SQL),
     ("approx_roc_curve_binned", S.approx_roc_curve_binned, S.APPROX_ROC_CURVE_BINNED_SQL),
+    ("score_drift_by_day", S.score_drift_by_day, S.SCORE_DRIFT_BY_DAY_SQL),
 ]
 
 
