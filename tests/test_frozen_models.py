@@ -19,3 +19,27 @@ JOBS = [
 def test_matches_reference_sql(spark, data_dir, scale, name, job, sql):
     tables = f"{data_dir}/{scale}"
     assert_same(job(spark, tables), tables, sql)
+
+
+def test_export_refuses_existing_folder_and_reloads_by_class(spark, data_dir, tmp_path):
+    from pyspark.ml.clustering import KMeansModel
+
+    from scorewatch.models import frozen as Z
+
+    tables = Z.parameter_tables(spark, f"{data_dir}/sf0.001")
+    path = str(tmp_path / "sentinel")
+    entry = Z.export_model(spark, tables, "sentinel_v3", path)
+    assert entry.kind == "kmeans"
+    with pytest.raises(FileExistsError):
+        Z.export_model(spark, tables, "sentinel_v3", path)
+    Z.export_model(spark, tables, "sentinel_v3", path, overwrite=True)
+    model = Z.load_model(f"{path}/bare")
+    assert isinstance(model, KMeansModel) and len(model.clusterCenters()) == 5
+
+
+def test_model_without_parameters_is_not_exported(spark, data_dir, tmp_path):
+    from scorewatch.models import frozen as Z
+
+    tables = Z.parameter_tables(spark, f"{data_dir}/sf0.001")
+    with pytest.raises(ValueError):
+        Z.export_model(spark, tables, "forest_v2", str(tmp_path / "v2"))
