@@ -397,10 +397,11 @@ class ModelShelf:
             found = (path, entry)
             self._exported[key] = found
         path, entry = found
-        loaded = self._loaded.get(path)
+        key = (self.spark.sparkContext.applicationId, path)
+        loaded = self._loaded.get(key)
         if loaded is None:
             loaded = PipelineModel.load(f"{path}/assembled")
-            self._loaded[path] = loaded
+            self._loaded[key] = loaded
         return LoadedModel(model, entry.kind, entry.feature_cols, entry.saved_class, path, loaded)
 
     def models_with_parameters(self, kinds=("forest", "mlp", "kmeans")) -> list[str]:
