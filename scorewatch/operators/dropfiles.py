@@ -41,8 +41,10 @@ def parse_int(text: Column) -> Column:
 
 
 def _lines(content: Column) -> Column:
-    raw = F.split(content, "\n", -1)
-    return F.transform(raw, lambda s: F.regexp_replace(s, "\r$", ""))
+    # A carriage return just before a line end (or at the very end) belongs to the
+    # line end; one replace over the whole text, then a split, all built-ins.
+    text = F.regexp_replace(content, "\r(\n|$)", "$1")
+    return F.split(text, "\n", -1)
 
 
 def first_line(content: Column) -> Column:
@@ -52,8 +54,7 @@ def first_line(content: Column) -> Column:
 def data_lines(content: Column) -> Column:
     """The non-empty lines after line 1, in order."""
     lines = _lines(content)
-    return F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))),
-                    lambda s: s != "")
+    return F.array_remove(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), "")
 
 
 def data_line_count(content: Column) -> Column:
