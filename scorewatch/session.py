@@ -35,13 +35,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh temporary folder, which
     is then registered as its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    sc = spark.sparkContext
+    registered = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or registered
     if root:
+        if not registered:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
