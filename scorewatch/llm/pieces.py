@@ -10,7 +10,9 @@ they are committed and forgotten. Text without end can stream through.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +25,7 @@ from pyspark.sql.types import StructType
 from scorewatch.llm.common import map_batches, read_table
 
 SPACE = "▁"
+_STRETCH = re.compile(" +[^ ]*")
 #: Words whose ids a worker remembers.
 KNOWN_WORDS = 400_000
 
@@ -45,6 +48,13 @@ class PieceModel:
         self._apart: dict[tuple[str, str], bool] = {}
         # Pieces that merging can't make never occur in an encoding.
         self.made = {p for p in self.ids if len(p) == 1 or self._merge(p) == [p]}
+        # The sizes, longest first, of the pieces that may end a text, by its last three
+        # characters (or two, where only a pair may).
+        ends: dict[str, set[int]] = {p: {2} for p in self.made if len(p) == 2}
+        for p in self.made:
+            if len(p) > 2:
+                ends.setdefault(p[-3:], {2} if p[-2:] in ends else set()).add(len(p))
+        self.sizes = {k: sorted(v, reverse=True) for k, v in ends.items()}
         self._words: dict[str, bytes] = {}
 
     def _merge(self, text: str) -> list[str]:
@@ -68,94 +78,82 @@ class PieceModel:
         if known is None:
             if len(self._apart) > KNOWN_WORDS:
                 self._apart.clear()
-            known = self._apart[pair] = self._merge(left + right) == [left, right]
+            known = self._apart[pair] = (left + right not in self.made
+                                         and self._merge(left + right) == [left, right])
         return known
 
-    def stream(self, characters: Iterator[str]) -> Iterator[list[int]]:
-        """Ids of an endless run of characters (spaces as SPACE), in committed stretches."""
-        window, start = "", 0  # characters whose ids aren't final, and where they begin
-        last: dict[int, str] = {}  # end of a prefix: its last piece
-        made, apart, longest = self.made, self.apart, self.longest
-        before = None  # the piece that ends where the window begins
-        end = 0
-        for character in characters:
-            window += character
-            end += 1
-            for size in range(min(longest, end - start), 0, -1):
-                piece = window[-size:]
-                if size > 1 and piece not in made:
-                    continue
-                left = before if end - size == start else last[end - size]
-                if left is None or apart(left, piece):
-                    last[end] = piece
-                    break
-            # All paths that can still be extended end within the longest piece from here.
-            if end - start >= 2 * longest:
-                root = self._common(last, start, end)
-                if root > start:
-                    yield self._ids(last, start, root)
-                    before = last[root]
-                    for at in range(start + 1, root + 1):
-                        del last[at]
-                    window, start = window[root - start:], root
-        if end > start:
-            yield self._ids(last, start, end)
-
-    def _common(self, last: dict[int, str], start: int, end: int) -> int:
-        """The latest boundary on every surviving backpointer path."""
-        ends = set(range(max(start, end - self.longest + 1), end + 1))
+    def _extend(self, window: str, last: list[str | None]) -> None:
+        """Give every prefix of ``window`` its last piece, from those that have one on. That of
+        the empty prefix is the piece before the window, or None."""
+        made, sizes, known = self.made, self.sizes, self._apart
+        for end in range(len(last), len(window) + 1):
+            found = window[end - 1]
+            ending = window[end - 3 if end > 3 else 0:end]
+            for size in sizes.get(ending) or sizes.get(ending[-2:], ()):
+                piece = window[end - size:end]
+                if piece in made and size <= end:
+                    left = last[end - size]
+                    apart = left is None or known.get((left, piece))
+                    if apart or apart is None and self.apart(left, piece):
+                        found = piece
+                        break
+            last.append(found)
+
+    def stream(self, parts: Iterable[str]) -> Iterator[list[int]]:
+        """Ids of a text without end that comes in parts (spaces as SPACE), in final stretches."""
+        window, last = "", [None]
+        for part in parts:
+            window += part
+            self._extend(window, last)
+            root = self._common(last) if len(window) > 2 * self.longest else 0
+            if root:
+                yield self._ids(last, root)
+                window, last = window[root:], last[root:]
+        if window:
+            yield self._ids(last, len(window))
+
+    def _common(self, last: list[str | None]) -> int:
+        """The latest boundary on all backpointer paths that can still be extended: those that
+        end within the longest piece from here."""
+        ends = set(range(max(0, len(last) - self.longest), len(last)))
         while len(ends) > 1:
             latest = max(ends)
             ends.remove(latest)
             ends.add(latest - len(last[latest]))
         return ends.pop()
 
-    def _ids(self, last: dict[int, str], start: int, end: int) -> list[int]:
+    def _ids(self, last: list[str | None], end: int) -> list[int]:
         out: list[int] = []
-        while end > start:
+        while end:
             piece = last[end]
             known = self.ids.get(piece)
-            out += ([known] if known is not None else
-                    [self.bytes.get(b, self.unknown) for b in reversed(piece.encode())])
+            if known is None:
+                out += [self.bytes.get(b, self.unknown) for b in reversed(piece.encode())]
+            else:
+                out.append(known)
             end -= len(piece)
         return out[::-1]
 
-    def _word(self, word: str) -> bytes:
-        known = self._words.get(word)
-        if known is None:
-            if len(self._words) >= KNOWN_WORDS:
-                self._words.clear()
-            known = self._words[word] = np.array([i for part in self.stream(iter(word)) for i in part],
-                                                 np.int32).tobytes()
-        return known
-
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text.
 
         No piece has a space after another character, so all paths meet before each space
-        that follows a word; each stretch up to there is one stream, looked up if known.
+        that follows a word: each stretch of spaces and a word is one stream. Its ids are
+        remembered, as most words come again.
         """
         if not text:
             return np.zeros(0, np.int32)
-        known, parts = self._words, []
-        for i, word in enumerate(text.replace(SPACE, " ").split(" ")):
-            if word:
-                parts.append(SPACE + word)
-            elif parts and parts[-1][-1] == SPACE or not parts:
-                parts.append((parts.pop() if parts else "") + SPACE)
-            else:
-                parts.append(SPACE)
-        # A run of spaces belongs to the word behind it.
-        joined, run = [], ""
-        for part in parts:
-            if part[-1] == SPACE:
-                run += part
-            else:
-                joined.append(run + part if run else part)
-                run = ""
-        if run:
-            joined.append(run)
-        return np.frombuffer(b"".join([known.get(w) or self._word(w) for w in joined]), np.int32)
+        text, known = text.replace(SPACE, " "), self._words
+        plain = "  " not in text and text[0] != " " != text[-1]
+        stretches = text.split(" ") if plain else [x[1:] for x in _STRETCH.findall(" " + text)]
+        new = [w for w in set(stretches) if w not in known]
+        if len(known) + len(new) > KNOWN_WORDS:
+            known.clear()
+            new = set(stretches)
+        for word in new:
+            characters = (SPACE + word).replace(" ", SPACE)
+            known[word] = np.array([i for part in self.stream([characters]) for i in part], np.int32).tobytes()
+        return np.frombuffer(b"".join(map(known.__getitem__, stretches)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids: pieces side by side, without the space put before the first."""
@@ -166,3 +164,55 @@ class PieceModel:
 @lru_cache(maxsize=2)
 def load_model(content: bytes) -> PieceModel:
     return PieceModel(content)
+
+
+_TYPES = pa.schema([("ids", pa.list_(pa.int32())), ("n_ids", pa.int64()), ("exact", pa.bool_())])
+
+
+def _encoder(content: bytes):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load_model(content)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):  # long texts make long lists
+                part = batch.slice(at, 256)
+                texts = part.column("_text").to_pylist()
+                ids = [None if t is None else model.encode(t) for t in texts]
+                exact = [None if t is None else model.decode(i) == t.replace(SPACE, " ")
+                         for t, i in zip(texts, ids)]
+                sizes = [0 if i is None else len(i) for i in ids]
+                lists = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
+                    pa.array(np.concatenate([np.zeros(0, np.int32), *(i for i in ids if i is not None)])),
+                    mask=pa.array([i is None for i in ids]))
+                kept = [part.column(i) for i in range(part.num_columns - 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [*kept, lists, pa.array(sizes, pa.int64()), pa.array(exact, pa.bool_())],
+                    names=[*part.schema.names[:-1], *_TYPES.names])
+    return encode
+
+
+def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` (all but the text, unless given) and ``ids, n_ids, exact``.
+
+    ``model`` is the content of a SentencePiece byte-pair model file. ``exact`` tells that
+    the ids, decoded, give the text back (its ``▁`` read as spaces, which pieces can't tell
+    apart). A null text has null ids, an empty one none. Kept columns that are called like
+    a new one are left out.
+    """
+    new = {"_text", *_TYPES.names}
+    kept = [c for c in (keep if keep is not None else docs.columns) if c != text and c not in new]
+    rows = docs.select(*kept, F.col(text).alias("_text"))
+    schema = StructType([*rows.schema.fields[:-1]]).add("ids", "array<int>").add("n_ids", "long").add(
+        "exact", "boolean")
+    return map_batches(rows, _encoder(model), schema)
+
+
+def read_model(path: str | None = None) -> bytes:
+    """A model file's content: ``path``, or the 32,000 pieces in the folder TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as piece ids."""
+    return encode_texts(read_table(spark, tables_dir, "documents"), read_model(), keep=["doc_id"])
