@@ -20,7 +20,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructField, StructType
 
 from scorewatch.llm.common import map_batches, read_table
 
@@ -202,8 +202,8 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep: list[s
     new = {"_text", *_TYPES.names}
     kept = [c for c in (keep if keep is not None else docs.columns) if c != text and c not in new]
     rows = docs.select(*kept, F.col(text).alias("_text"))
-    schema = StructType([*rows.schema.fields[:-1]]).add("ids", "array<int>").add("n_ids", "long").add(
-        "exact", "boolean")
+    schema = StructType([*rows.schema.fields[:-1], StructField("ids", ArrayType(IntegerType())),
+                         StructField("n_ids", LongType()), StructField("exact", BooleanType())])
     return map_batches(rows, _encoder(model), schema)
 
 
