@@ -30,6 +30,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorewatch.sources.files import exists, file_versions, remove_own
+
 FOREST_CLASS = "org.apache.spark.ml.classification.RandomForestClassificationModel"
 TREE_CLASS = "org.apache.spark.ml.classification.DecisionTreeClassificationModel"
 MLP_CLASS = "org.apache.spark.ml.classification.MultilayerPerceptronClassificationModel"
@@ -133,7 +135,8 @@ def preorder_nodes(nodes: DataFrame) -> DataFrame:
     frontier = links.where(F.col("node_id") == 0).select(
         "tree_id", "node_id", F.lit("").alias("path"))
     levels = [frontier]
-    for _ in range(64):  # Spark trees are at most 30 levels deep
+    most = links.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
+    while True:
         kids = (frontier.join(links, ["tree_id", "node_id"])
                 .where(F.col("left_child") >= 0))
         frontier = kids.select("tree_id", F.col("left_child").alias("node_id"),
@@ -142,6 +145,8 @@ def preorder_nodes(nodes: DataFrame) -> DataFrame:
                         F.concat("path", F.lit("1")).alias("path")))
         if frontier.isEmpty():
             break
+        if len(levels) > most:
+            raise ValueError("the links between tree nodes form a cycle")
         levels.append(frontier)
     paths = levels[0]
     for lv in levels[1:]:
@@ -238,14 +243,17 @@ def _export_forest(spark: SparkSession, tables: ParameterTables, entry: ModelEnt
 
 def _export_mlp(spark: SparkSession, tables: ParameterTables, entry: ModelEntry,
                 path: str) -> None:
-    rows = tables.mlp_weights.where(F.col("model") == entry.model).select("layers").take(2)
+    weights = (tables.mlp_weights.where(F.col("model") == entry.model)
+               .select("layers", "weights").distinct())
+    rows = weights.take(2)
     if not rows:
         raise ValueError(f"model {entry.model!r} has no parameter rows")
+    if len(rows) > 1:
+        raise ValueError(f"model {entry.model!r} has several different parameter rows")
     meta = _base_metadata(entry, MLP_CLASS, MLP_DEFAULTS)
     meta["paramMap"]["layers"] = [int(x) for x in rows[0]["layers"]]
     _write_metadata(spark, path, meta)
-    (tables.mlp_weights.where(F.col("model") == entry.model).limit(1)
-     .select(array_to_vector(F.col("weights").cast("array<double>")).alias("weights"))
+    (weights.select(array_to_vector(F.col("weights").cast("array<double>")).alias("weights"))
      .write.parquet(f"{path}/data"))
 
 
@@ -267,19 +275,6 @@ def _export_kmeans(spark: SparkSession, tables: ParameterTables, entry: ModelEnt
 _EXPORTERS = {"forest": _export_forest, "mlp": _export_mlp, "kmeans": _export_kmeans}
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def load_model(path: str):
     """Load a bare saved model of any of the three classes, dispatching on the
     class recorded in its metadata."""
@@ -334,10 +329,10 @@ def export_model(spark: SparkSession, tables: ParameterTables, model: str, path:
     if KIND_CLASS[entry.kind] != entry.saved_class:
         raise ValueError(
             f"model {model!r}: kind {entry.kind!r} does not match class {entry.saved_class!r}")
-    if _path_exists(spark, path):
+    if exists(spark, path):
         if not overwrite:
             raise FileExistsError(f"{path} exists; pass overwrite=True to replace it")
-        _remove_own(spark, path)
+        remove_own(spark, path)
     _EXPORTERS[entry.kind](spark, tables, entry, f"{path}/bare")
     bare = CLASS_READER[entry.saved_class].load(f"{path}/bare")
     assembled_model(bare, model, entry.feature_cols).write().save(f"{path}/assembled")
@@ -370,7 +365,7 @@ class LoadedModel:
 class ModelShelf:
     """Exports frozen models into one folder and reloads them for scoring.
 
-    Within one Python process a model exported from unchanged tables is reused,
+    Within one Python process a model exported from unchanged files is reused,
     so several jobs over the same tables export each model once.
     """
 
@@ -385,12 +380,13 @@ class ModelShelf:
         for df in (tables.saved_models, tables.forest_nodes, tables.mlp_weights,
                    tables.kmeans_centers):
             files.extend(sorted(df.inputFiles()))
-        self._key = tuple(files)
+        # A table rewritten in place has new lengths or times, and so gives new exports.
+        self._key = tuple(f"{f} {version}" for f, version in file_versions(spark, files))
 
     def get(self, model: str) -> LoadedModel:
         key = (self._key, model)
         found = self._exported.get(key)
-        if found is None or not _path_exists(self.spark, found[0]):
+        if found is None or not exists(self.spark, found[0]):
             digest = hashlib.sha1("|".join(self._key).encode()).hexdigest()[:12]
             path = f"{self.root}/{digest}/{model}"
             entry = export_model(self.spark, self.tables, model, path, overwrite=False)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.functions.columns import exact_ratio, normalized_score
-from scorewatch.operators.ordered import DEFAULT_RANGES, cut_points, running_totals
+from scorewatch.operators.ordered import cut_points, running_totals
 from scorewatch.session import materialize
 
 COUNT_COLUMNS = ("threshold", "p", "n", "tp", "fp", "total_p", "total_n")
@@ -50,12 +50,13 @@ def labelled_scores(df: DataFrame, score: str = "score", label: str = "label",
 
 
 def threshold_counts(df: DataFrame, by: Sequence[str] = (), score: str = "score",
-                     label: str = "label", ranges: int = DEFAULT_RANGES) -> DataFrame:
+                     label: str = "label", ranges: int | None = None) -> DataFrame:
     """Cumulative confusion counts at every distinct score, per ``by`` group.
 
     Columns: by..., threshold, p, n, tp, fp, total_p, total_n, point (1-based rank
     in descending score order) and thresholds (distinct scores in the group).
-    ``ranges`` sets how many score ranges share the ordered scan; 1 keeps one
+    ``ranges`` sets how many score ranges share the ordered scan (the session's
+    shuffle partitions unless given); 1 keeps one
     window per group, which is right when every group is small (for example one
     group per file). With several ranges the per-score table is checkpointed
     once and the cut points are quantiles of the distinct scores, so every range
@@ -65,7 +66,7 @@ def threshold_counts(df: DataFrame, by: Sequence[str] = (), score: str = "score"
     pairs = labelled_scores(df, score, label, by)
     per_score = pairs.groupBy(*by, "score").agg(
         F.sum("pos").alias("p"), F.sum(1 - F.col("pos")).alias("n"))
-    if ranges <= 1:
+    if ranges == 1:
         return counts_from_totals(per_score, by, cuts=[])
     # The per-score table feeds two passes (cut points, then the running totals):
     # write it once so the rows upstream (scans, scoring) are computed once.
@@ -75,7 +76,7 @@ def threshold_counts(df: DataFrame, by: Sequence[str] = (), score: str = "score"
 
 def counts_from_totals(per_score: DataFrame, by: Sequence[str] = (),
                        cuts: Sequence[float] | None = None,
-                       ranges: int = DEFAULT_RANGES) -> DataFrame:
+                       ranges: int | None = None) -> DataFrame:
     """``threshold_counts`` from already aggregated (by..., score, p, n) rows, one
     row per distinct score in each group (for example a running count table)."""
     by = list(by)
@@ -271,7 +272,7 @@ def metric_rows(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def area_under_roc(df: DataFrame, by: Sequence[str] = (), score: str = "score",
-                   label: str = "label", ranges: int = DEFAULT_RANGES) -> DataFrame:
+                   label: str = "label", ranges: int | None = None) -> DataFrame:
     """(by..., auroc, positives, negatives) straight from score/label rows.
 
     Only the area is needed, so no running order is required beyond the per-score

@@ -43,7 +43,7 @@ def parse_int(text: Column) -> Column:
 def _lines(content: Column) -> Column:
     # A carriage return just before a line end (or at the very end) belongs to the
     # line end; one replace over the whole text, then a split, all built-ins.
-    text = F.regexp_replace(content, "\r(\n|$)", "$1")
+    text = F.regexp_replace(content, "\r(\n|\\z)", "$1")
     return F.split(text, "\n", -1)
 
 

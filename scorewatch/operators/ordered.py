@@ -15,16 +15,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
 
+def session_ranges(df: DataFrame) -> int:
+    """As many ranges as the session shuffles into, so the ordered work spreads like any other."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def cut_points(df: DataFrame, col: str, ranges: int = DEFAULT_RANGES,
+
+def cut_points(df: DataFrame, col: str, ranges: int | None = None,
                accuracy: int = 10000) -> list[float]:
-    """Sorted distinct approximate quantiles of ``col`` splitting it into ``ranges``.
+    """Sorted distinct approximate quantiles of ``col`` splitting it into ``ranges``
+    (the session's shuffle partitions unless given).
 
     One aggregate pass (partial sketches per task, merged once); returns at most
     ``ranges - 1`` numbers, an empty list for empty input or ``ranges <= 1``.
     """
+    ranges = session_ranges(df) if ranges is None else ranges
     if ranges <= 1:
         return []
     fracs = [i / ranges for i in range(1, ranges)]
@@ -56,7 +61,7 @@ def range_index(col, cuts: Sequence[float]) -> Column:
 def running_totals(df: DataFrame, by: Sequence[str], order_col: str,
                    values: Sequence[str], descending: bool = False,
                    cuts: Sequence[float] | None = None,
-                   ranges: int = DEFAULT_RANGES,
+                   ranges: int | None = None,
                    then_by: Sequence[str] = ()) -> DataFrame:
     """Add inclusive running sums of ``values`` within each ``by`` group.
 

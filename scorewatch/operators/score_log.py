@@ -10,20 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewatch.functions.columns import normalized_score
 from scorewatch.operators.binary import labelled_scores
-from scorewatch.operators.ordered import (
-    DEFAULT_RANGES,
-    cut_points,
-    range_index,
-    running_totals,
-)
-from scorewatch.session import materialize, ship_package
+from scorewatch.operators.ordered import running_totals
+from scorewatch.session import materialize
 
 WRITE_KEY = ("batch_id", "model")
 
@@ -71,147 +64,62 @@ def utc_day(ts_col: str):
 # Running AUROC over an ordered sequence of batches
 # ---------------------------------------------------------------------------
 
-_WITHIN_SCHEMA = "model string, batch_id long, w2 double"
-_DENSE_LIMIT = 4096
-_POINTS_PER_RANGE = 20_000
-_MAX_RANGES = 1024
+def _completed_pairs(points: DataFrame, ranges: int | None) -> DataFrame:
+    """(model, batch_id, d2): twice the credit of the pairs that each batch completes.
 
-
-def _credit_dense(b, s, p, n) -> np.ndarray:
-    """Per point: doubled credit of the pairs it completes, by blocked comparison.
-
-    A negative point pairs with positives of earlier batches; a positive point
-    pairs with negatives of its own and earlier batches. Credit is 2 for a
-    strictly higher positive and 1 for a tie.
-    """
-    credit = np.zeros(len(b))
-    for start in range(0, len(b), 512):
-        sl = slice(start, start + 512)
-        bi, si = b[sl, None], s[sl, None]
-        earlier = b[None, :] < bi
-        upto = b[None, :] <= bi
-        higher = 2.0 * (s[None, :] > si) + (s[None, :] == si)
-        lower = 2.0 * (s[None, :] < si) + (s[None, :] == si)
-        credit[sl] = (n[sl] * (p[None, :] * earlier * higher).sum(axis=1)
-                      + p[sl] * (n[None, :] * upto * lower).sum(axis=1))
-    return credit
-
-
-def _credit_fenwick(b, s, p, n) -> np.ndarray:
-    """The same credit with two Fenwick trees over score ranks, batch by batch."""
-    uniq, rank = np.unique(s, return_inverse=True)
-    size = len(uniq)
-    pos_tree = np.zeros(size + 1)
-    neg_tree = np.zeros(size + 1)
-
-    def add(tree, i, v):
-        i += 1
-        while i <= size:
-            tree[i] += v
-            i += i & -i
-
-    def below(tree, i):
-        acc = 0.0
-        while i > 0:
-            acc += tree[i]
-            i -= i & -i
-        return acc
-
-    order = np.argsort(b, kind="stable")
-    credit = np.zeros(len(b))
-    bounds = np.flatnonzero(np.diff(b[order])) + 1
-    pos_total = 0.0
-    for idx in np.split(order, bounds):
-        for i in idx:
-            if n[i]:
-                lo, hi = below(pos_tree, rank[i]), below(pos_tree, rank[i] + 1)
-                credit[i] += n[i] * (2.0 * (pos_total - hi) + (hi - lo))
-        for i in idx:
-            if p[i]:
-                add(pos_tree, rank[i], p[i])
-                pos_total += p[i]
-            if n[i]:
-                add(neg_tree, rank[i], n[i])
-        for i in idx:
-            if p[i]:
-                lo, hi = below(neg_tree, rank[i]), below(neg_tree, rank[i] + 1)
-                credit[i] += p[i] * (2.0 * lo + (hi - lo))
-    return credit
-
-
-def _within_range_credit(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Doubled pair credit completed at each batch, for pairs inside one score range.
-
-    Points are (batch_id, score, p, n) of one model and one score range: blocked
-    vectorised comparison for small ranges, Fenwick trees beyond that.
+    A pair of a positive and a negative is complete with the later batch of the two; it
+    earns 1 if the positive has the higher score and 1/2 if they tie. Scores are replaced by
+    their ranks. Two different ranks first part at one bit, where the higher has a 1: so per
+    bit and common leading bits, positives with a 1 meet negatives with a 0. Running counts
+    over the batches do that for all pairs at once, and a window holds a row per batch.
     """
-    model = pdf["model"].iloc[0]
-    b = pdf["batch_id"].to_numpy(dtype=np.int64)
-    s = pdf["score"].to_numpy(dtype=np.float64)
-    p = pdf["p"].to_numpy(dtype=np.float64)
-    n = pdf["n"].to_numpy(dtype=np.float64)
-    credit = _credit_dense(b, s, p, n) if len(b) <= _DENSE_LIMIT else _credit_fenwick(b, s, p, n)
-    batches, inverse = np.unique(b, return_inverse=True)
-    return pd.DataFrame({"model": model, "batch_id": batches,
-                         "w2": np.bincount(inverse, weights=credit)})
+    ranks = running_totals(points.select("model", "score").distinct(), ["model"], "score", [],
+                           ranges=ranges)
+    ranked = points.join(ranks.select("model", "score", F.col("position").alias("r"),
+                                      F.length(F.bin("group_rows")).alias("bits")), ["model", "score"])
+    # Bit -1 stands for ties: equal ranks, and half the credit.
+    split = ranked.select("model", "batch_id", "r", "p", "n", F.explode(
+        F.sequence(F.lit(-1), F.col("bits") - 1)).alias("bit"))
+    upper = F.call_function("shiftright", "r", F.greatest("bit", F.lit(0))) % 2
+    tie = F.col("bit") < 0
+    met = (split.select("model", "batch_id", "bit",
+                        F.call_function("shiftright", "r", F.col("bit") + 1).alias("lead"),
+                        F.when(tie | (upper == 1), F.col("p")).otherwise(0).alias("hi"),
+                        F.when(tie | (upper == 0), F.col("n")).otherwise(0).alias("lo"))
+           .where("hi > 0 OR lo > 0")
+           .groupBy("model", "bit", "lead", "batch_id").agg(F.sum("hi").alias("hi"), F.sum("lo").alias("lo")))
+    upto = Window.partitionBy("model", "bit", "lead").orderBy("batch_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    hi, lo = F.col("hi").cast("double"), F.col("lo").cast("double")
+    credit = lo * (F.sum(hi).over(upto) - hi) + hi * F.sum(lo).over(upto)
+    return (met.select("model", "batch_id", (F.when(tie, 1.0).otherwise(2.0) * credit).alias("d2"))
+            .groupBy("model", "batch_id").agg(F.sum("d2").alias("d2")))
 
 
 def running_auroc(pairs: DataFrame, keys: DataFrame, order: str = "batch_id",
-                  ranges: int = DEFAULT_RANGES) -> DataFrame:
+                  ranges: int | None = None) -> DataFrame:
     """Exact AUROC of each model over all its pairs with ``order`` <= each key's.
 
     ``pairs``: (model, <order>, score, label); ``keys``: the (model, <order>) rows
     to report (all batches, also those without pairs). Output: model, <order>,
     positives, negatives (cumulative) and auroc (null while a class is missing).
 
-    The area numerator grows by the pairs completed at each batch. Scores are cut
-    into ranges at approximate quantiles. Pairs whose two scores fall in different
-    ranges are counted from per-(batch, range) counts with distributed running
-    totals; pairs inside one range are counted per (model, range) group with a
-    Fenwick tree, so no task holds more than one score range of one model.
+    The area numerator grows by the pairs completed at each batch.
     """
     labelled = labelled_scores(pairs.withColumnRenamed(order, "batch_id"), "score", "label",
                                ["model", "batch_id"])
     points = materialize(labelled.groupBy("model", "batch_id", "score")
                          .agg(F.sum("pos").alias("p"), F.sum(1 - F.col("pos")).alias("n")))
-    # More points, more score ranges: each (model, range) group stays small.
-    ranges = min(_MAX_RANGES, max(ranges, points.count() // _POINTS_PER_RANGE))
-    cuts = cut_points(points, "score", ranges)
-    points = points.withColumn("q", range_index("score", cuts))
-
-    ship_package(pairs.sparkSession)
-    within = (points.groupBy("model", "q")
-              .applyInPandas(_within_range_credit, _WITHIN_SCHEMA)
-              .groupBy("model", "batch_id").agg(F.sum("w2").alias("w2")))
-
-    grid = points.groupBy("model", "batch_id", "q").agg(
-        F.sum("p").alias("p"), F.sum("n").alias("n"))
-    batches = grid.select("model", "batch_id").distinct()
-    dense = (batches.select("model", "batch_id",
-                            F.explode(F.sequence(F.lit(0), F.lit(len(cuts)))).alias("q"))
-             .join(grid, ["model", "batch_id", "q"], "left")
-             .na.fill(0, ["p", "n"]))
-    lower = Window.partitionBy("model", "batch_id").orderBy("q").rowsBetween(
-        Window.unboundedPreceding, -1)
-    dense = dense.withColumn("nl", F.coalesce(F.sum("n").over(lower), F.lit(0)))
-    run = running_totals(dense, ["model", "q"], "batch_id", ["nl", "p"])
-    cross = (run.select(
-        "model", "batch_id",
-        (2.0 * (F.col("p").cast("double") * F.col("cum_nl").cast("double")
-                + (F.col("cum_p") - F.col("p")).cast("double") * F.col("nl").cast("double"))
-         ).alias("x2"))
-        .groupBy("model", "batch_id").agg(F.sum("x2").alias("x2")))
-
-    per_batch_counts = grid.groupBy("model", "batch_id").agg(
+    completed = _completed_pairs(points, ranges)
+    per_batch_counts = points.groupBy("model", "batch_id").agg(
         F.sum("p").alias("bp"), F.sum("n").alias("bn"))
     per_batch = (keys.withColumnRenamed(order, "batch_id").select("model", "batch_id").distinct()
                  .join(per_batch_counts, ["model", "batch_id"], "left")
-                 .join(within, ["model", "batch_id"], "left")
-                 .join(cross, ["model", "batch_id"], "left")
+                 .join(completed, ["model", "batch_id"], "left")
                  .select("model", "batch_id",
                          F.coalesce("bp", F.lit(0)).alias("bp"),
                          F.coalesce("bn", F.lit(0)).alias("bn"),
-                         (F.coalesce("w2", F.lit(0.0)) + F.coalesce("x2", F.lit(0.0))).alias("d2")))
+                         F.coalesce("d2", F.lit(0.0)).alias("d2")))
     # One row per (model, batch): small next to the log, and it feeds two passes.
     total = running_totals(materialize(per_batch), ["model"], "batch_id", ["bp", "bn", "d2"])
     P = F.col("cum_bp")

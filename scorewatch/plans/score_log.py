@@ -136,7 +136,8 @@ def daily_metric_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _binned_counts(spark: SparkSession, tables_dir: str, bins: int = 1000) -> DataFrame:
     pairs = B.binned_scores(L.metric_pairs(_log(spark, tables_dir)), "score", bins)
-    return B.threshold_counts(pairs, ["model"])
+    # At most ``bins`` rows per model: one window each is all the order needs.
+    return B.threshold_counts(pairs, ["model"], ranges=1)
 
 
 def approx_auroc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,3 +50,14 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def file_versions(spark: SparkSession, uris: list[str]) -> list[tuple[str, str]]:
+    """Each file with its length and modification time, which change when it is rewritten."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for uri in uris:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        out.append((uri, f"{status.getLen()} {status.getModificationTime()}"))
+    return out

@@ -213,12 +213,7 @@ def running_auroc(classifiers: Sequence, state_path: str,
                                          .alias("_upto")))
         per_score = prefix.groupBy("_upto", "model", "score").agg(
             F.sum("p").alias("p"), F.sum("n").alias("n"))
-        # The state holds one row per distinct score and model: while it is small one
-        # window per model is cheapest; beyond that the ordered scan is split.
-        size = spark.read.parquet(f"{state_path}/batch_id={batch_id}").count() \
-            if files_exist(spark, f"{state_path}/batch_id={batch_id}") else 0
-        ranges = min(1024, size // 500_000)
-        cuts = cut_points(per_score, "score", ranges) if ranges > 1 else []
+        cuts = cut_points(per_score, "score")
         per = B.auroc_from_counts(B.counts_from_totals(per_score, ["_upto", "model"], cuts=cuts),
                                   ["_upto", "model"])
         keys = ranked.select("file_name", F.col("_j").alias("_upto"),

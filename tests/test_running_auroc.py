@@ -2,7 +2,6 @@
 
 import random
 
-import numpy as np
 import pytest
 
 from scorewatch.operators import score_log as L
@@ -43,13 +42,3 @@ def test_running_auroc_matches_brute_force(spark, ranges):
         assert (got[k][2] is None) == (a is None)
         if a is not None:
             assert got[k][2] == pytest.approx(a, abs=1e-12)
-
-
-def test_dense_and_fenwick_credit_agree():
-    rng = np.random.default_rng(5)
-    m = 300
-    b = rng.integers(0, 20, m)
-    s = rng.integers(0, 15, m).astype(float)
-    p = rng.integers(0, 3, m).astype(float)
-    n = rng.integers(0, 3, m).astype(float)
-    assert np.allclose(L._credit_dense(b, s, p, n), L._credit_fenwick(b, s, p, n))
