@@ -23,7 +23,8 @@ from scorewatch.llm.license_texts import LICENSE_TEXTS
 
 #: A sentence with one of these (in lower case) may belong to a license.
 CUES = ("licens", "licenc", "permission", "redistribut", "warrant", "public domain",
-        "creative commons", "without restriction", "copyright notice", " mpl ")
+        "creative commons", "without restriction", "copyright notice", " mpl ",
+        "or distribute")
 _CUE = re.compile("|".join(CUES))
 _UNIT = re.compile(r"(?<=[.;:!?])\s+|\n+")
 _WORD = re.compile(r"[^\W_]+(?:[-.'][^\W_]+)*")
