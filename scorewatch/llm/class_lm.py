@@ -28,7 +28,7 @@ from scorewatch.session import work_dir
 #: Words that are clustered one by one, endings that stand for all others, and classes.
 CLUSTERED, ENDINGS, CLASSES = 1500, 16, 48
 #: Words whose counts every worker knows; all others are looked up by a join.
-KNOWN = 200_000
+KNOWN = 100_000
 #: Passes over the clustered words; moves become rare after a few.
 PASSES = 6
 #: The weight of the class bigram against the class frequency.
@@ -216,7 +216,8 @@ def fit_and_score(docs: DataFrame, held_out: Column, key: str = "doc_id", text:
     (map_batches(training, _count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
      .write.parquet(folder))
     counts = spark.read.parquet(folder)
-    known = {bytes(w): n for w, n in counts.orderBy(F.desc("n"), "word").limit(KNOWN).collect()}
+    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).toArrow()
+    known = dict(zip(top.column("word").to_pylist(), top.column("n").to_pylist()))
     frequent = list(known)[:CLUSTERED]
     types = Types(frequent if END in frequent else [END, *frequent])
     ending = F.conv(F.hex(F.substring("word", -1, 1)), 16, 10).cast("int") % ENDINGS
