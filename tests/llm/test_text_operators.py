@@ -251,7 +251,8 @@ def test_licenses_are_told_apart_by_their_wording():
         assert [x[0] for x in licenses.findings(f"{prose(1, 40)}.\n{text}\n{prose(2, 40)}.")] == [name], text
     assert not list(licenses.findings("She lost her driving license in May. Permission to land was refused."))
     changed = next(iter(licenses.findings("Licensed under the terms of the Apache License, Version 2.0.")))
-    assert changed[0] == "Apache-2.0" and changed[6] == ["terms", "of", "the"]
+    # "the terms of" and "terms of the" are equally short accounts of what was added.
+    assert changed[0] == "Apache-2.0" and sorted(changed[6]) == ["of", "terms", "the"]
 
 
 # Dialogues
