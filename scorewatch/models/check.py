@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from scorewatch.session import ship_package
 
-MAX_PARAMETER_ROWS = 200_000
-
 
 @dataclass
 class ForestParams:
@@ -34,17 +32,10 @@ class ForestParams:
     share1: list
 
 
-def _bounded(rows: list, what: str) -> list:
-    if len(rows) > MAX_PARAMETER_ROWS:
-        raise ValueError(f"{what}: more than {MAX_PARAMETER_ROWS} parameter rows")
-    return rows
-
-
 def forest_params(nodes: DataFrame, model: str) -> ForestParams:
-    rows = _bounded(nodes.where(F.col("model") == model).select(
+    rows = nodes.where(F.col("model") == model).select(
         "tree_id", "node_id", "left_child", "right_child", "feature_index", "threshold",
-        "impurity_stats").dropDuplicates(["tree_id", "node_id"])
-        .limit(MAX_PARAMETER_ROWS + 1).collect(), model)
+        "impurity_stats").dropDuplicates(["tree_id", "node_id"]).collect()
     trees: dict = {}
     for r in rows:
         trees.setdefault(r["tree_id"], []).append(r)
@@ -114,10 +105,8 @@ def mlp_outputs(layers: Sequence[int], w: np.ndarray, x: np.ndarray) -> np.ndarr
 
 
 def kmeans_params(centres: DataFrame, model: str):
-    rows = sorted(_bounded(centres.where(F.col("model") == model)
-                           .select("cluster_idx", "center").dropDuplicates(["cluster_idx"])
-                           .limit(MAX_PARAMETER_ROWS + 1).collect(), model),
-                  key=lambda r: r["cluster_idx"])
+    rows = sorted(centres.where(F.col("model") == model).select("cluster_idx", "center")
+                  .dropDuplicates(["cluster_idx"]).collect(), key=lambda r: r["cluster_idx"])
     return (np.asarray([r["cluster_idx"] for r in rows], dtype=np.int64),
             np.asarray([r["center"] for r in rows], dtype=np.float64))
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from scorewatch import FEATURES, OBSERVATION_COLUMNS
 from scorewatch.operators import dropfiles as D
+from scorewatch.operators.drift import feature_drift
 from scorewatch.operators import scoring as R
+from scorewatch.operators.score_log import utc_day
 from scorewatch.plans import models as M
 from scorewatch.session import work_dir
 from scorewatch.sources.tables import read_table
@@ -57,6 +59,14 @@ def stream_ingest_audit(spark: SparkSession, tables_dir: str, out: str | None =
     return spark.read.parquet(out)
 
 
+def feature_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and feature, how far the values in newly arrived files lie from those of
+    ``readings``, and how many are unusable: drift and broken inputs show before labels do."""
+    arrived = D.rows_of(consumed_files(_files(spark, tables_dir)), ("file_name", "dropped_at"))
+    return feature_drift(read_table(spark, tables_dir, "readings"),
+                         arrived.withColumn("day", utc_day("dropped_at")), FEATURES, "day")
+
+
 def score_drop_files_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the folder's current files with the saved forest, network and sentinel
     in one pass; AUROC per classifier and the sentinel's silhouette, with the
@@ -64,7 +74,7 @@ def score_drop_files_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = R.scorable_rows(read_drop_files_batch(spark, tables_dir))
     sh = M.shelf(spark, tables_dir)
     models = [sh.get(n) for n in (M.FOREST, M.MLP, M.SENTINEL)]
-    scored = R.apply_models(rows, models)
+    scored = M.score_once(R.apply_models(rows, models), models)
     from scorewatch.operators import binary as B
     from scorewatch.operators import clustering as C
 
@@ -187,3 +197,29 @@ SELECT a.file_name, a.dropped_at, a.consumed,
        CAST(CASE WHEN a.consumed THEN coalesce(s.n, 0) ELSE 0 END AS INTEGER) AS scored,
        CAST(CASE WHEN a.consumed THEN a.data_lines - coalesce(s.n, 0) ELSE 0 END AS INTEGER) AS set_aside
 FROM all_lines a LEFT JOIN scored s ON s.file_name = a.file_name AND a.consumed"""
+
+_ARRIVED_FEATURES = " UNION ALL ".join(
+    f"SELECT CAST(timezone('UTC', v.dropped_at) AS DATE) AS day, '{c}' AS feature, o.{c} AS value "
+    "FROM obs o JOIN versions v ON v.file_name = o.file_name AND v.consumed" for c in FEATURES)
+_BASE_FEATURES = " UNION ALL ".join(f"SELECT '{c}' AS feature, {c} AS value FROM readings" for c in FEATURES)
+
+FEATURE_DRIFT_BY_DAY_SQL = "WITH" + _lines_sql("consumed") + f""",
+arrived AS ({_ARRIVED_FEATURES}),
+baseline AS ({_BASE_FEATURES}),
+sizes AS (SELECT day, feature, count(*) FILTER (isfinite(value)) AS finite,
+                 count(*) - count(*) FILTER (isfinite(value)) AS invalid FROM arrived GROUP BY ALL),
+here AS (SELECT day, feature, value, count(*) AS n FROM arrived WHERE isfinite(value) GROUP BY ALL),
+base AS (SELECT feature, value, count(*) AS n FROM baseline WHERE isfinite(value) GROUP BY ALL),
+points AS (SELECT feature, value FROM here UNION SELECT feature, value FROM base),
+grid AS (
+  SELECT s.day, p.feature, p.value, coalesce(h.n, 0) AS a, coalesce(b.n, 0) AS b
+  FROM sizes s JOIN points p ON p.feature = s.feature
+  LEFT JOIN here h ON h.day = s.day AND h.feature = p.feature AND h.value = p.value
+  LEFT JOIN base b ON b.feature = p.feature AND b.value = p.value),
+shares AS (
+  SELECT day, feature, sum(a) OVER w / nullif(sum(a) OVER (PARTITION BY day, feature), 0) AS f,
+         sum(b) OVER w / nullif(sum(b) OVER (PARTITION BY day, feature), 0) AS g
+  FROM grid WINDOW w AS (PARTITION BY day, feature ORDER BY value ROWS UNBOUNDED PRECEDING)),
+gaps AS (SELECT day, feature, max(abs(f - g)) AS ks FROM shares GROUP BY ALL)
+SELECT s.day, s.feature, s.finite, s.invalid, g.ks
+FROM sizes s LEFT JOIN gaps g ON g.day = s.day AND g.feature = s.feature"""

@@ -10,7 +10,7 @@ finite.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewatch import FEATURES, OBSERVATION_COLUMNS
@@ -19,7 +19,7 @@ from scorewatch.operators import binary as B
 from scorewatch.operators import clustering as C
 from scorewatch.operators import scoring as R
 from scorewatch.operators.split import keyed_split
-from scorewatch.session import spread, work_dir
+from scorewatch.session import materialize, spread, work_dir
 from scorewatch.sources.tables import read_table
 
 FOREST = "forest_v3"
@@ -145,7 +145,32 @@ def holdout_metric_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _metric_report(scored, models)
 
 
+def score_once(scored: DataFrame, models) -> DataFrame:
+    """The label, the features and each model's score or cluster, written once: metrics and
+    silhouettes read them several times, and scoring again would scan the input again."""
+    return materialize(scored.select("target", *FEATURES, *[
+        c for m in models for c in ([f"{m.name}_cluster"] if m.kind == "kmeans"
+                                    else [f"{m.name}_score", f"{m.name}_prediction"])]))
+
+
+def holdout_metric_report_by_model_version(spark: SparkSession, tables_dir: str,
+                                           saved_before: str | None = None) -> DataFrame:
+    """The held-out metrics of each saved classifier with its version among those of its kind
+    (by the time it was saved) and the change from the version before: did the newer one help?
+
+    ``saved_before`` (a timestamp) leaves out models saved then or later.
+    """
+    saved = read_table(spark, tables_dir, "saved_models").select("model", "kind", "saved_at")
+    if saved_before is not None:
+        saved = saved.where(F.col("saved_at") < F.lit(saved_before).cast("timestamp"))
+    versions = Window.partitionBy("kind", "metric").orderBy("saved_at", "model")
+    return holdout_metric_report(spark, tables_dir).join(saved, "model").select(
+        "model", "kind", "saved_at", F.row_number().over(versions).alias("version"), "metric", "value",
+        "threshold", (F.col("value") - F.lag("value").over(versions)).alias("change"))
+
+
 def _auroc_and_silhouette(scored: DataFrame, models) -> DataFrame:
+    scored = score_once(scored, models)
     parts = []
     classifiers = [m for m in models if m.kind != "kmeans"]
     if classifiers:

@@ -86,11 +86,14 @@ def _start(df: DataFrame, writer_setup: Callable, checkpoint: str, trigger: dict
     return w.start()
 
 
-def append_to_folder(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                     wait: bool = True):
-    """Append a stream to a parquet folder (exactly once); waits when ``wait``."""
-    q = _start(df, lambda w: w.format("parquet").option("path", path).outputMode("append"),
-               checkpoint, trigger)
+def append_to_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                   wait: bool = True, sink_format: str = "parquet"):
+    """Append a stream to a folder of ``sink_format`` files (exactly once), or print it
+    with ``console``; waits when ``wait``."""
+    def setup(writer):
+        writer = writer.format(sink_format).outputMode("append")
+        return writer if sink_format == "console" else writer.option("path", path)
+    q = _start(df, setup, checkpoint, trigger)
     if wait:
         q.awaitTermination()
     return q

@@ -10,9 +10,9 @@ from scorewatch.plans import embeddings as E
 from tests.oracle import assert_same
 
 
-def _sil(spark, rows):
+def _sil(spark, rows, **how):
     df = spark.createDataFrame(rows, "x double, c int").withColumn("v", F.array("x"))
-    return silhouette(df, "v", "c", 1).first()
+    return silhouette(df, "v", "c", 1, **how).first()
 
 
 def test_singleton_cluster_counts_zero(spark):
@@ -38,11 +38,12 @@ def test_matches_spark_evaluator(spark):
     assert ours == pytest.approx(theirs, abs=1e-9)
 
 
-def test_brute_force_pairs(spark):
+@pytest.mark.parametrize("clusters,block_cells", [(3, 500_000), (12, 4)])
+def test_brute_force_pairs(spark, clusters, block_cells):
     import random
     rnd = random.Random(3)
-    rows = [(rnd.uniform(-5, 5), rnd.randint(0, 2)) for _ in range(30)]
-    ours = _sil(spark, rows)["silhouette"]
+    rows = [(rnd.uniform(-5, 5), rnd.randrange(clusters)) for _ in range(30)]
+    ours = _sil(spark, rows, block_cells=block_cells)["silhouette"]
     s = []
     for i, (x, c) in enumerate(rows):
         by = {}

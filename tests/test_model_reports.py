@@ -59,3 +59,31 @@ def test_drift_is_zero_on_the_first_day_and_grows_with_the_shift(spark):
         "batch_id", "model", "probability", F.to_timestamp("day").alias("scored_at"))
     psi = [r["psi"] for r in L.score_drift(log).orderBy("day").collect()]
     assert psi[:2] == [0, 0] and psi[2] > 1
+
+
+@pytest.mark.parametrize("report", [M.rescore_saved_assembled_models, M.rescore_saved_bare_models])
+def test_rescoring_reads_the_scored_rows_not_the_input_again(spark, small_tables, report):
+    metrics = report(spark, small_tables)
+    assert not [f for f in metrics.inputFiles() if "readings" in f]
+    whole = {r["model"]: r["value"] for r in M.classifier_metric_report(spark, small_tables)
+             .where("metric = 'auroc'").collect()}
+    found = {(r["model"], r["metric"]): r["value"] for r in metrics.collect()}
+    assert all(value == whole[model] for (model, metric), value in found.items() if metric == "auroc")
+    assert found[M.SENTINEL, "silhouette"] == pytest.approx(
+        M.silhouette_frozen_clusters(spark, small_tables).first()["silhouette"], abs=1e-9)
+
+
+def test_versions_change_from_the_one_before(spark, small_tables):
+    rows = M.holdout_metric_report_by_model_version(spark, small_tables).collect()
+    plain = {(r["model"], r["metric"]): (r["value"], r["threshold"])
+             for r in M.holdout_metric_report(spark, small_tables).collect()}
+    assert {(r["model"], r["metric"]): (r["value"], r["threshold"]) for r in rows} == plain
+    by_version = {(r["kind"], r["version"], r["metric"]): r for r in rows}
+    assert {v for _, v, _ in by_version} == {1, 2}
+    for (kind, version, metric), r in by_version.items():
+        if version == 1:
+            assert r["change"] is None
+        else:
+            before = by_version[kind, version - 1, metric]
+            assert before["saved_at"] <= r["saved_at"] and r["change"] == r["value"] - before["value"]
+    assert M.holdout_metric_report_by_model_version(spark, small_tables, "2000-01-01").count() == 0
