@@ -64,3 +64,13 @@ def test_brute_force_pairs(spark, clusters, block_cells):
 def test_embeddings_match_reference_sql(spark, data_dir, scale):
     tables = f"{data_dir}/{scale}"
     assert_same(E.silhouette_embeddings(spark, tables), tables, E.SILHOUETTE_EMBEDDINGS_SQL)
+
+
+def test_groups_are_judged_apart(spark):
+    rows = [("a", 0.0, 0), ("a", 1.0, 0), ("a", 4.0, 1), ("a", 5.0, 1), ("a", 10.0, 2), ("b", 0.0, 0), ("b", 1.0, 0)]
+    df = spark.createDataFrame(rows, "g string, x double, c int").withColumn("v", F.array("x"))
+    for cells in (500_000, 1):
+        got = {r["g"]: r for r in silhouette(df, "v", "c", 1, by=["g"], block_cells=cells).collect()}
+        assert got["a"]["silhouette"] == pytest.approx(0.748488, abs=1e-6)
+        assert (got["a"]["rows"], got["a"]["clusters"]) == (5, 3)
+        assert got["b"]["silhouette"] is None and got["b"]["clusters"] == 1
