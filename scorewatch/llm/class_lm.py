@@ -1,14 +1,16 @@
 """A class-based bigram language model that scores documents.
 
-Exchange clustering moves the frequent words between classes until the likelihood of
-the class bigrams stops rising; rarer words belong to a class by their ending. A text's
-probability is the product of class transitions and of word emissions:
+Exchange clustering moves words between classes until the likelihood of the class
+bigrams stops rising. The most frequent words are moved one by one and give the classes
+their start; then all words move at once, each to the class that its neighbours' classes
+fit best. Only words too rare to have a context of their own, and unseen ones, belong to
+a class by their ending. A text's probability is the product of class transitions and of word emissions:
 ``P(word | before) = P(class | class before) * P(word | class)``. Transitions are
 smoothed with class frequencies, and emissions keep a discounted share for words that
 training never saw.
 
-Word counts cover the whole training corpus and stay distributed. Only tables of fixed
-size (the frequent words, the class bigrams) are held in memory.
+Word counts, word bigrams and the classes of words cover the whole training corpus and stay
+distributed. Only tables of fixed size (the frequent words, the class bigrams) are held in memory.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 from itertools import chain, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +28,16 @@ from pyspark.sql import functions as F
 from scorewatch.llm.common import map_batches, read_table
 from scorewatch.session import work_dir
 
-#: Words that are clustered one by one, endings that stand for all others, and classes.
+#: Words that are clustered one by one, endings that stand for rare words, and classes.
 CLUSTERED, ENDINGS, CLASSES = 1500, 16, 48
-#: Words whose counts every worker knows; all others are looked up by a join.
+#: Words from this count on get a class by their neighbours.
+MIN_COUNT = 3
+#: Words whose counts and classes every worker knows; all others are looked up by a join.
 KNOWN = 100_000
-#: Passes over the clustered words; moves become rare after a few.
-PASSES = 6
+#: Passes over the frequent words, and at most over all words; moves become rare after a few.
+PASSES, JOINT_PASSES = 6, 3
+#: Another pass over all words must have raised the likelihood by this share of the last rise.
+WORTHWHILE = 0.1
 #: The weight of the class bigram against the class frequency.
 BIGRAM_WEIGHT = 0.9
 #: The end of a text as a word: no word holds a space.
@@ -42,18 +49,22 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-class Types:
-    """Numbers words: the clustered ones first, then one number for each kind of ending."""
+class Numbers:
+    """Numbers words. The last four bits are the word's ending; before them stands the rank of
+    a frequent word or the hash of any other."""
 
     def __init__(self, words: list[bytes]):
-        self.number = {w: i for i, w in enumerate(words)}
-        self.size = len(words) + ENDINGS
+        self.number = {w: i * ENDINGS + w[-1] % ENDINGS for i, w in enumerate(words)}
 
     def of(self, words: list[bytes]) -> np.ndarray:
         found = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
         rest = np.flatnonzero(found < 0)
-        found[rest] = len(self.number) + np.fromiter((words[i][-1] % ENDINGS for i in rest.tolist()),
-                                                     np.int64, len(rest))
+        if len(rest):
+            others = np.empty(len(rest), object)
+            others[:] = [words[i] for i in rest.tolist()]
+            ending = np.fromiter((w[-1] % ENDINGS for w in others), np.int64, len(rest))
+            hashed = (pd.util.hash_array(others) >> np.uint64(2)).astype(np.int64)
+            found[rest] = hashed // ENDINGS * ENDINGS + ending + (1 << 62)
         return found
 
 
@@ -127,58 +138,151 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield out()
 
 
-def _neighbours(types: Types):
+def _neighbours(shared):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = shared.value
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                words = [END, *chain.from_iterable(tokens(t.as_py()) for t in batch.column(0).slice(start, 512))]
-                found = types.of(words)
-                pair, n = np.unique(found[:-1] * types.size + found[1:], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n, pa.int64())], ["pair", "n"])
+            for start in range(0, batch.num_rows, 2048):
+                words = [END, *chain.from_iterable(tokens(t.as_py()) for t in batch.column(0).slice(start, 2048))]
+                distinct, place = np.unique(numbers.of(words), return_inverse=True)
+                pair, n = np.unique(place[:-1] * len(distinct) + place[1:], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(distinct[pair // len(distinct)]), pa.array(distinct[pair % len(distinct)]),
+                     pa.array(n, pa.int64())], ["a", "b", "n"])
     return count
 
 
+def _numbered(shared):
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shared.value.of(batch.column(0).to_pylist())), *batch.columns], ["id", "word", "n"])
+    return number
+
+
+def _values(values: np.ndarray, place: Column) -> Column:
+    return F.get(F.array(*[F.lit(x) for x in values.tolist()]), place.cast("int"))
+
+
+def _ending(number: Column) -> Column:
+    return number.bitwiseAND(F.lit(ENDINGS - 1))
+
+
+def _likelihood(pairs: np.ndarray) -> float:
+    return sum(sign * float((n * np.log(np.maximum(n, 1))).sum())
+               for sign, n in ((1, pairs), (-1, pairs.sum(0)), (-1, pairs.sum(1))))
+
+
+def _chooser(pairs: np.ndarray):
+    """Gives each word the class in which its neighbours are likeliest."""
+    log = np.log(pairs + 1)
+    fit = np.vstack([(log - np.log(pairs.sum(1) + CLASSES)[:, None]).T, log - np.log(pairs.sum(0) + CLASSES)])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            around = batch.column(1)
+            seen = np.zeros((batch.num_rows, 2 * CLASSES))
+            items = around.flatten()
+            seen[np.repeat(np.arange(batch.num_rows), np.diff(around.offsets.to_numpy())),
+                 items.field("side").to_numpy()] = items.field("n").to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((seen @ fit).argmax(1).astype(np.int32))],
+                                             ["id", "class"])
+    return choose
+
+
+def cluster(bigrams: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """``(id, class)`` of each word in ``vocabulary`` (``id``), the classes of the endings that
+    stand for all others, and the class bigrams, from the counts of word bigrams (``a, b, n``)."""
+    spark = bigrams.sparkSession
+
+    def kind(number: str) -> Column:
+        return F.when(F.col(number) < CLUSTERED * ENDINGS, F.floor(F.col(number) / ENDINGS)).otherwise(
+            CLUSTERED + _ending(F.col(number)))
+    size = CLUSTERED + ENDINGS
+    frequent = bigrams.groupBy((kind("a") * size + kind("b")).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(size ** 2)
+    table[frequent.column("pair").to_numpy()] = frequent.column("n").to_numpy()
+    start = exchange(table.reshape(size, size))
+    classes = vocabulary.select("id", _values(start, kind("id")).cast("int").alias("class"))
+    endings, best, rise = start[CLUSTERED:], None, 0.0
+    for number in range(JOINT_PASSES + 1):
+        def side(name: str, classes: DataFrame = classes, endings: np.ndarray = endings) -> tuple[DataFrame, Column]:
+            ending = _ending(F.col(name))
+            return (classes.select(F.col("id").alias(name), F.col("class").alias(f"class_{name}")),
+                    F.struct(F.when(F.col(f"class_{name}").isNull(), -1 - ending).otherwise(F.col(name)).alias("id"),
+                             F.coalesce(f"class_{name}", _values(endings, ending)).cast("int").alias("class")))
+        (left, a), (right, b) = side("a"), side("b")
+        both = bigrams.join(left, "a", "left").join(right, "b", "left").select(a.alias("a"), b.alias("b"), "n")
+        around = both.select("n", F.explode(F.array(
+            F.struct(F.col("a.id").alias("id"), F.col("a.class").alias("class"), F.col("b.class").alias("side")),
+            F.struct(F.col("b.id").alias("id"), F.col("b.class").alias("class"),
+                     (F.col("a.class") + CLASSES).alias("side")))).alias("x")).select("x.*", "n")
+        folder = work_dir(spark, "word-contexts")
+        around.groupBy("id", "class", "side").agg(F.sum("n").alias("n")).write.parquet(folder)
+        around = spark.read.parquet(folder)
+        pairs = np.zeros((CLASSES, CLASSES))
+        for r in around.where(F.col("side") < CLASSES).groupBy("class", "side").agg(F.sum("n").alias("n")).collect():
+            pairs[r["class"], r["side"]] = r["n"]
+        value = _likelihood(pairs)
+        if best and value <= best[0]:
+            break
+        last, rise = rise, value - best[0] if best else 0.0
+        best = value, classes, endings, pairs
+        if number == JOINT_PASSES or rise < WORTHWHILE * last:
+            break
+        folder = work_dir(spark, "word-classes")
+        contexts = around.groupBy("id").agg(F.collect_list(F.struct("side", "n")).alias("around"))
+        map_batches(contexts, _chooser(pairs), "id long, class int").write.parquet(folder)
+        chosen = spark.read.parquet(folder)
+        endings = endings.copy()
+        for r in chosen.where("id < 0").collect():
+            endings[-1 - r["id"]] = r["class"]
+        classes = chosen.where("id >= 0")
+    return best[1:]
+
+
 class Model:
-    """What scoring needs besides the counts of rare words; all tables are of fixed size."""
+    """What scoring needs besides the counts and classes of rare words; all tables are of fixed size."""
 
-    def __init__(self, types: Types, of: np.ndarray, bigrams: np.ndarray, known: dict[bytes, int],
+    def __init__(self, known: dict[bytes, int], of: np.ndarray, endings: np.ndarray, pairs: np.ndarray,
                  rare_words: np.ndarray, discount: float, total: int, distinct: int):
-        self.types, self.of, self.total, self.distinct = types, of, total, distinct
-        classes = int(of.max()) + 1
-        member = np.eye(classes)[of]
-        pairs = member.T @ bigrams @ member
         into, out = pairs.sum(0), pairs.sum(1)
-        single = (into + 1) / (into.sum() + classes)
+        single = (into + 1) / (into.sum() + CLASSES)
         weight = np.where(out > 0, BIGRAM_WEIGHT, 0.0)[:, None]
         self.transition = np.log10(weight * pairs / np.maximum(out, 1)[:, None] + (1 - weight) * single)
-        endings = of[len(types.number):]
         # Each ending keeps room for one unseen word.
-        self.size = into + np.bincount(endings, minlength=classes)
-        self.ending_size = self.size[endings]
-        self.unseen = (discount * rare_words + 1) / self.ending_size
-        self.discount = discount
-        words = list(known)
-        self.place = {w: i for i, w in enumerate(words)}
+        self.size = into + np.bincount(endings, minlength=CLASSES)
+        self.unseen = (discount * rare_words + 1) / self.size[endings]
+        self.place = {w: i for i, w in enumerate(known)}
+        self.of = of
         counts = np.fromiter(known.values(), np.int64, len(known))
-        kind = types.of(words)
-        less = np.where(kind < len(types.number), 0, discount)
-        self.emission = np.log10((counts - less) / self.size[of[kind]])
+        self.emission = np.log10((counts - np.where(counts < MIN_COUNT, discount, 0)) / self.size[of])
         self.base = np.log10((counts + 1) / (total + distinct + 1))
 
-    def score(self, words: list[bytes]) -> tuple[int, float, float, Counter]:
-        """(known words, base score, score without the emissions of rare words, rare words)."""
-        kind = self.of[self.types.of([END, *words])]
-        score = self.transition[kind[:-1], kind[1:]].sum()
+    def score(self, words: list[bytes]) -> tuple[int, float, float, Counter, np.ndarray]:
+        """(known words, base score, score without rare words, rare words, transitions from or to
+        rare words). In the latter, a rare word's place among them stands after all classes."""
+        words = [END, *words]
         place = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
-        found = place[place >= 0]
-        rare = Counter(words[i] for i in np.flatnonzero(place < 0).tolist())
-        return len(found), float(self.base[found].sum()), float(score + self.emission[found].sum()), rare
-
-
-SCORED = "row long, key long, held_out boolean, word binary, times int, n_tokens long, known long, base double, score double"
+        rest = np.flatnonzero(place < 0).tolist()
+        # The end before the text is no word of it, but its class is needed.
+        rare = Counter(words[i] for i in rest if i)
+        rank = {w: CLASSES + i for i, w in enumerate(rare)}
+        kind = np.empty(len(words), np.int64)
+        kind[place >= 0] = self.of[place[place >= 0]]
+        kind[rest] = [rank[words[i]] for i in rest]
+        before, after = kind[:-1], kind[1:]
+        sure = (before < CLASSES) & (after < CLASSES)
+        found = place[1:][place[1:] >= 0]
+        score = self.transition[before[sure], after[sure]].sum() + self.emission[found].sum()
+        return len(found), float(self.base[found].sum()), float(score), rare, (before << 32 | after)[~sure]
+
+
+SCORED = ("row long, key long, held_out boolean, word binary, place int, times int, n_tokens long, known long, "
+          "base double, score double, open array<long>")
 _SCORED = pa.schema([("row", pa.int64()), ("key", pa.int64()), ("held_out", pa.bool_()), ("word", pa.binary()),
-                     ("times", pa.int32()), ("n_tokens", pa.int64()), ("known", pa.int64()),
-                     ("base", pa.float64()), ("score", pa.float64())])
+                     ("place", pa.int32()), ("times", pa.int32()), ("n_tokens", pa.int64()), ("known", pa.int64()),
+                     ("base", pa.float64()), ("score", pa.float64()), ("open", pa.list_(pa.int64()))])
 
 
 def _scorer(shared):
@@ -189,10 +293,11 @@ def _scorer(shared):
                 rows = []
                 for row, key, held, text in zip(*(c.slice(start, 256) for c in batch.columns)):
                     row, words = row.as_py(), tokens(text.as_py())
-                    known, base, value, rare = model.score(words)
+                    known, base, value, rare, between = model.score(words)
                     # A text's own row has a word that joins with none.
-                    rows.append((row, key.as_py(), held.as_py(), b" %d" % row, 0, len(words), known, base, value))
-                    rows += [(row, None, None, w, n, 0, 0, 0.0, 0.0) for w, n in rare.items()]
+                    rows.append((row, key.as_py(), held.as_py(), b" %d" % row, None, 0, len(words), known, base,
+                                 value, between))
+                    rows += [(row, None, None, w, i, n, 0, 0, 0.0, 0.0, None) for i, (w, n) in enumerate(rare.items())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SCORED)],
                                                  schema=_SCORED)
     return score
@@ -218,39 +323,51 @@ def fit_and_score(docs: DataFrame, held_out: Column, key: str = "doc_id", text:
     counts = spark.read.parquet(folder)
     top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).toArrow()
     known = dict(zip(top.column("word").to_pylist(), top.column("n").to_pylist()))
-    frequent = list(known)[:CLUSTERED]
-    types = Types(frequent if END in frequent else [END, *frequent])
     ending = F.conv(F.hex(F.substring("word", -1, 1)), 16, 10).cast("int") % ENDINGS
     summary = counts.groupBy(ending.alias("ending")).agg(
-        F.count("*").alias("words"), F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once"),
-        F.count_if(F.col("n") == 2).alias("twice")).collect()
+        F.count("*").alias("words"), F.sum("n").alias("n"), F.count_if(F.col("n") < MIN_COUNT).alias("rare"),
+        F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
     total, distinct = sum(r.n for r in summary), sum(r.words for r in summary)
     once, twice = sum(r.once for r in summary), sum(r.twice for r in summary)
     rare_words = np.zeros(ENDINGS)
     for r in summary:
-        rare_words[r.ending] = r.words
-    for w in types.number.keys() & known.keys():
-        rare_words[w[-1] % ENDINGS] -= 1
-    pairs = (map_batches(training, _neighbours(types), "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
-    bigrams = np.zeros(types.size ** 2)
-    bigrams[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
-    bigrams = bigrams.reshape(types.size, types.size)
+        rare_words[r.ending] = r.rare
     discount = once / (once + 2 * twice) if once and twice else 0.5
-    model = Model(types, exchange(bigrams), bigrams, known, rare_words, discount, total, distinct)
+
+    numbers = Numbers([w for w, n in known.items() if n >= MIN_COUNT])
+    shared = spark.sparkContext.broadcast(numbers)
+    folder = work_dir(spark, "word-bigrams")
+    (map_batches(training, _neighbours(shared), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+     .write.parquet(folder))
+    numbered = map_batches(counts.where(F.col("n") >= MIN_COUNT), _numbered(shared), "id long, word binary, n long")
+    classes, endings, pairs = cluster(spark.read.parquet(folder), numbered.select("id"))
+    of = endings[np.fromiter((w[-1] % ENDINGS for w in known), np.int64, len(known))]
+    ranked = classes.where(F.col("id") < KNOWN * ENDINGS).toArrow()
+    of[ranked.column("id").to_numpy() // ENDINGS] = ranked.column("class").to_numpy()
+    model = Model(known, of, endings, pairs, rare_words, discount, total, distinct)
     scored = map_batches(rows, _scorer(spark.sparkContext.broadcast(model)), SCORED)
 
-    def table(values: np.ndarray) -> Column:
-        return F.element_at(F.array(*[F.lit(float(x)) for x in values]), ending + 1)
+    classed = numbered.join(classes, "id").select("word", "n", "class").unionByName(
+        counts.where(F.col("n") < MIN_COUNT).withColumn("class", F.lit(None).cast("int")))
     n = F.coalesce("n", F.lit(0))
-    joined = scored.join(counts, "word", "left")
-    emission = F.when(n > 0, F.log10((n - discount) / table(model.ending_size))).otherwise(
-        F.log10(table(model.unseen)))
+    own = F.coalesce("class", _values(endings, ending)).cast("int")
+    joined = scored.join(classed, "word", "left")
+    emission = F.when(n > 0, F.log10((n - F.when(n < MIN_COUNT, discount).otherwise(0.0)) / _values(model.size, own))
+                      ).otherwise(F.log10(_values(model.unseen, ending)))
     sums = joined.groupBy("row").agg(
         F.max("key").alias("key"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("known") + F.when(n > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + F.col("times") * F.log10((n + 1) / F.lit(float(total + distinct + 1)))).alias("base_score"),
-        F.sum(F.col("score") + F.when(F.col("times") > 0, F.col("times") * emission).otherwise(0.0)).alias("score"))
+        F.sum(F.col("score") + F.when(F.col("times") > 0, F.col("times") * emission).otherwise(0.0)).alias("score"),
+        F.max("open").alias("open"),
+        F.array_sort(F.collect_list(F.when(F.col("times") > 0, F.struct("place", own.alias("class"))))).alias("rare"))
+
+    def class_of(code: Column) -> Column:
+        return F.when(code < CLASSES, code.cast("int")).otherwise(
+            F.get("rare", (code - CLASSES).cast("int"))["class"])
+    between = F.aggregate("open", F.lit(0.0), lambda s, x: s + _values(
+        model.transition.ravel(), class_of(F.shiftright(x, 32)) * CLASSES + class_of(x.bitwiseAND(F.lit(2 ** 32 - 1)))))
+    sums = sums.withColumn("score", F.col("score") + between)
     return sums.select(F.col("key").alias(key), "held_out", "n_tokens", "n_known",
                        F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 

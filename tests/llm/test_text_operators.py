@@ -296,6 +296,16 @@ def test_exchange_finds_the_classes_and_scores_unseen_texts_better(spark):
     assert [len(set(of[i:i + 40])) for i in (0, 40, 80)] == [1, 1, 1] and len(set(of)) == 3
 
 
+def test_words_beyond_the_most_frequent_are_clustered_by_their_neighbours(spark):
+    r = random.Random(5)
+    kinds = [[f"{k}{i}" for i in range(2000)] for k in "nvd"]
+    rows = [(i, " ".join(r.choice(kinds[k % 3]) for k in range(300))) for i in range(600)]
+    got = class_lm.fit_and_score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 10 == 0)
+    gains = [(x["score"] - x["base_score"]) / x["n_tokens"] for x in got.collect() if x["held_out"]]
+    # Knowing which of three kinds comes next is worth log10(3) = 0.48 a word.
+    assert min(gains) > 0.4
+
+
 def test_model_folder_is_a_parameter(tmp_path):
     source = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     assert pieces.read_model(source) == pieces.read_model()
