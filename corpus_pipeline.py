@@ -38,9 +38,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Passages that earlier documents hold are cut; a document that held nothing else goes."""
     cut = delete_repeated_lines(docs)
-    left = cut.where((F.col("n_deleted_lines") == 0) | (F.trim("text") != ""))
+    left = cut.where((F.col("n_deleted_words") == 0) | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(F.col("n_deleted_lines") == 0, F.col("n_chars"))
+        left = left.withColumn("n_chars", F.when(F.col("n_deleted_words") == 0, F.col("n_chars"))
                                .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)
 

@@ -1,12 +1,12 @@
-"""Removing passages that earlier documents already hold, by winnowing line hashes.
-
-A passage here is a run of whole lines with at least ``min_words`` words. From
-each line on, the shortest such run is a window; the smallest line hash in it is its
-fingerprint. Two documents that share a passage share a window, and so its
-fingerprint: fingerprints found in one place only rule out almost all lines. Around
-the others, matches are extended both ways, by windows that start and windows that
-end at each line, until they cover the whole shared run. The first occurrence stays,
-later ones are deleted.
+"""Removing passages that earlier documents already hold, wherever they begin and end.
+
+A passage is a run of at least ``min_words`` words, across line ends or inside a line. To
+find the places where two texts may share one, short runs of words are compared. They are
+taken at positions that form a difference cover: however two texts are shifted against each
+other, any shared passage holds such a run at a position that is covered in both. Runs found
+in one place only rule out almost all text. Around the others, every window of ``min_words``
+words is compared, so that matches reach word by word over the whole shared passage. The
+first occurrence stays, later ones are deleted.
 """
 
 from __future__ import annotations
@@ -14,102 +14,109 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.llm.common import OTHER_SPACE, keep, read_table, words
+from scorewatch.llm.common import read_table, words
+from scorewatch.session import work_dir
 
 #: Words from which a repeated run counts as a passage.
 MIN_WORDS = 50
-
-_WINDOW = "struct<words:int,size:int,hash:bigint,least:bigint>"
-
-
-def _units(text: Column) -> Column:
-    """A text's lines, each with the blank lines that follow it; joined by line ends they are
-    the text again."""
-    return F.split(F.coalesce(text, F.lit("")), r"\n(?=[ \t\x0b\f\r]*[^ \t\n\x0b\f\r])")
-
-
-def _windows(lines: Column, min_words: int) -> Column:
-    """From each line on, the shortest window with ``min_words`` words. A line has a word at
-    least, so no window needs more than ``min_words`` lines."""
-    start = F.lit(None).cast(_WINDOW)
-
-    def extend(a, line):
-        return F.when(a["words"] >= min_words, a).otherwise(F.struct(
-            (F.coalesce(a["words"], F.lit(0)) + line["words"]).alias("words"),
-            (F.coalesce(a["size"], F.lit(0)) + 1).alias("size"),
-            F.xxhash64(a["hash"], line["hash"]).alias("hash"),
-            F.least(a["least"], line["hash"]).alias("least")))
-    return F.transform(lines, lambda _, i: F.aggregate(F.slice(lines, i + 1, min_words), start, extend))
-
-
-def _fingerprinted(lined: DataFrame, min_words: int) -> DataFrame:
-    """``doc, start, size, hash, least``: windows from each line on, and (with another hash)
-    windows up to each line. The latter carry the fingerprint of the window from their first
-    line on, which lies inside them."""
-    both = lined.withColumns({
-        "ahead": _windows(F.col("lines"), min_words),
-        "back": _windows(F.reverse("lines"), min_words)})
-    n = F.size("lines")
-
-    def place(w, i):
-        return F.when(w["words"] >= min_words, F.struct(
-            i.alias("start"), w["size"].alias("size"), w["hash"].alias("hash"), w["least"].alias("least")))
-
-    def place_back(w, i):
-        first = n - i - w["size"]
-        return F.when(w["words"] >= min_words, F.struct(
-            first.alias("start"), w["size"].alias("size"), F.xxhash64(w["hash"], F.lit("back")).alias("hash"),
-            F.get("ahead", first)["least"].alias("least")))
-    found = F.concat(F.transform("ahead", place), F.transform("back", place_back))
-    return both.select("doc", F.explode(F.filter(found, lambda x: x.isNotNull())).alias("w")).select("doc", "w.*")
-
-
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc, lines``: the positions of lines to delete in each document of ``docs`` (``doc,
-    text``), where the order of ``doc`` says which occurrence is the first."""
-    line = F.transform(_units(F.col("text")), lambda x: F.struct(
-        F.xxhash64(F.rtrim(x, F.lit(" " + OTHER_SPACE))).alias("hash"), F.size(words(x)).alias("words")))
-    # Only the first line can be blank; it then has no words and its hash matches nothing.
-    lined = keep(docs.select("doc", line.alias("lines")).where(
-        F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"]) >= min_words))
-    windows = _fingerprinted(lined, min_words)
+#: Periods, and positions in each whose differences give every shift.
+COVERS = {1: (0,), 7: (1, 2, 4), 13: (0, 1, 3, 9), 31: (1, 5, 11, 24, 25, 27)}
+
+_SPACE = r"[ \t\n\x0b\f\r]"
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` from files, whose size tells Spark how to join it."""
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def _around(places: Column, before: int, after: int, last: Column) -> Column:
+    """All positions up to ``last`` that are at most so far from one of the sorted ``places``."""
+    def new(place: Column, i: Column) -> Column:
+        low = F.greatest(place - before, F.lit(0), F.when(i > 0, F.get(places, i - 1) + after + 1))
+        high = F.least(place + after, last)
+        return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+    return F.flatten(F.transform(places, new))
+
+
+def _identity(doc: str = "doc") -> Column:
+    return F.xxhash64(f"{doc}.key", f"{doc}.hash")
+
+
+def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``at, starts``: for each document of ``docs`` (``doc, text``) with repeated passages, the
+    sorted positions from which ``min_words`` words stand earlier too. The order of ``doc``
+    says which occurrence is the first; ``at`` is its hash."""
+    period = max(p for p in COVERS if p == 1 or 2 * p <= min_words + 12)
+    length = min_words - period + 1
+    split = docs.select("doc", words(F.col("text")).alias("words")).where(F.size("words") >= min_words)
+    parts = split.select(_identity().alias("at"), "words", F.explode(F.sequence(
+        F.lit(0), F.size("words") - 1, F.lit(period))).alias("start"))
+    runs = parts.select("at", F.explode(F.array(*[F.struct(
+        (F.col("start") + d).alias("place"),
+        F.when(F.col("start") + d + length <= F.size("words"),
+               F.xxhash64(F.slice("words", F.col("start") + d + 1, length))).alias("run"))
+        for d in COVERS[period]])).alias("x")).select("at", "x.*").where("run IS NOT NULL")
+    shared = _written(runs.groupBy("run").count().where("count > 1").select("run"), "shared-runs")
+    places = _written(runs.join(shared, "run", "left_semi").groupBy("at").agg(
+        F.array_sort(F.collect_set("place")).alias("places")), "shared-places")
+    starts = _around(F.col("places"), period - 1, 0, F.size("words") - min_words)
+    windows = _written(
+        split.withColumn("at", _identity()).join(places, "at").select("doc", "words", F.explode(starts).alias("start"))
+        .select("doc", "start", F.xxhash64(F.slice("words", F.col("start") + 1, min_words)).alias("hash")), "windows")
     place = F.struct("doc", "start")
-    shared = (windows.groupBy("least").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first != last").select("least"))
-    candidates = keep(windows.join(shared, "least", "left_semi").drop("least"))
-    first = (candidates.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    first = (windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where("first != last").select("hash", "first"))
-    later = candidates.join(first, "hash").where(F.struct("doc", "start") > F.col("first"))
-    covered = F.sequence(F.col("start"), F.col("start") + F.col("size") - 1)
-    return (later.select("doc", F.explode(covered).alias("line")).groupBy("doc")
-            .agg(F.collect_set("line").alias("lines")))
+    later = windows.join(first, "hash").where(place > F.col("first"))
+    return later.groupBy(_identity().alias("at")).agg(F.array_sort(F.collect_set("start")).alias("starts"))
+
+
+def _without(text: Column, gone: Column) -> Column:
+    """``text`` without the words at the positions ``gone``. Where a cut crosses a line end, one
+    stays between what is left."""
+    def join(parts: Column, kept: Column) -> Column:
+        def part(i: Column, k: Column) -> Column:
+            own, following = F.get(parts, i), F.get(kept, k + 1)
+            before = F.get(parts, following - 1)
+            bare = F.regexp_replace(own, f"{_SPACE}+$", "")
+            return (F.when((following == i + 1) | (i == F.size(parts) - 1), own)
+                    .when(following.isNull(), bare)
+                    .when(F.contains(before, F.lit("\n")) & ~F.contains(own, F.lit("\n")),
+                          F.concat(bare, F.regexp_extract(before, f"{_SPACE}+$", 0)))
+                    .otherwise(own))
+        return F.array_join(F.transform(kept, part), "")
+
+    def cut(parts: Column) -> Column:
+        lead = F.when(F.get(parts, F.lit(0)).rlike(f"^{_SPACE}"), 1).otherwise(0)
+        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.transform(gone, lambda i: i + lead))
+        return F.element_at(F.transform(F.array(kept), lambda kept: join(parts, kept)), 1)
+    # Each word with the white space after it; white space before the first word is a part too.
+    parts = F.split(text, f"(?<={_SPACE})(?={_SPACE.replace('[', '[^')})")
+    return F.element_at(F.transform(F.array(parts), cut), 1)
 
 
 def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with the later copies of repeated passages cut from ``text``, and new last
-    columns ``n_lines`` and ``n_deleted_lines``.
+    """``docs`` with the later copies of repeated passages cut from ``text``, and a new last
+    column ``n_deleted_words``.
 
-    The smallest key holds the first occurrence, and within a text the earlier lines. Under
+    The smallest key holds the first occurrence, and within a text the earlier words. Under
     equal keys texts are ordered by hash; rows equal in key and text are one document and
-    keep the same lines. Null keys come first. Trailing white space doesn't matter in
-    comparing lines; blank lines go with the line before them. A text that only repeats
-    earlier ones becomes empty; null and empty texts stay as they are.
+    keep the same words. Null keys come first. White space doesn't matter in comparing; it
+    goes with the word before it. A text that only repeats earlier ones becomes empty; null
+    and empty texts stay as they are.
     """
     doc = F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("hash"))
     rows = docs.select(F.struct("*").alias("row"), doc.alias("doc"), F.col(text).alias("text"))
-    found = repeated_lines(rows.select("doc", "text"), min_words)
-    key_hash = F.xxhash64("doc.key", "doc.hash")
-    joined = rows.withColumn("at", key_hash).join(
-        found.select(key_hash.alias("at"), F.col("lines").alias("gone")), "at", "left")
-    units = _units(F.col("text"))
-    left = F.transform(F.array(units), lambda u: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(u) - 1), "gone"), lambda i: F.get(u, i)), "\n"))
+    found = _written(repeated_words(rows.select("doc", "text"), min_words), "repeats")
+    gone = _around(F.col("starts"), 0, min_words - 1, F.lit(2 ** 31 - 1))
+    joined = rows.withColumn("at", _identity()).join(found.select("at", gone.alias("gone")), "at", "left")
     return joined.select(
-        *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.element_at(left, 1)).alias(c)
+        *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("gone"))).alias(c)
           if c == text else F.col("row")[c].alias(c) for c in docs.columns],
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(units)).alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).alias("n_deleted_lines"))
+        F.coalesce(F.size("gone"), F.lit(0)).alias("n_deleted_words"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,23 +101,37 @@ def test_quality_gives_one_verdict_per_row(docs):
 # Line dedup
 
 def test_line_dedup_matches_brute_force(docs):
-    unit = re.compile(r"\n(?=[ \t\x0b\f\r]*[^ \t\n\x0b\f\r])")
-    rows = [(r["doc_id"], unit.split(r["text"]) if r["text"] else []) for r in docs.collect() if r["doc_id"] is not None]
-    rows = sorted({d: u for d, u in rows}.items())
-    null = next(r["text"] for r in docs.collect() if r["doc_id"] is None)
+    texts = {-1 if r["doc_id"] is None else r["doc_id"]: r["text"] or "" for r in docs.collect()}
     first, places = {}, []
-    for d, units in [(-1, unit.split(null)), *rows]:
-        keys, sizes = [u.rstrip() for u in units], [len(WORD.findall(u)) for u in units]
-        for i in range(len(units)):
-            for e in range(i, len(units)):
-                if sum(sizes[i:e + 1]) >= 50:
-                    places.append((d, i, e, tuple(keys[i:e + 1])))
-                    first.setdefault(places[-1][3], (d, i))
-    gone = {(d, k) for d, i, e, run in places if first[run] < (d, i) for k in range(i, e + 1)}
-    got = by_id(line_dedup.delete_repeated_lines(docs))
-    for d, units in rows:
-        expected = "\n".join(u for i, u in enumerate(units) if (d, i) not in gone)
-        assert (got[d]["text"] or "") == expected, d
+    for d, text in sorted(texts.items()):
+        words = WORD.findall(text)
+        for i in range(len(words) - 49):
+            places.append((d, i, tuple(words[i:i + 50])))
+            first.setdefault(places[-1][2], (d, i))
+    gone = {(d, k) for d, i, run in places if first[run] < (d, i) for k in range(i, i + 50)}
+    got = {-1 if r["doc_id"] is None else r["doc_id"]: r for r in line_dedup.delete_repeated_lines(docs).collect()}
+    for d, text in texts.items():
+        words = WORD.findall(text)
+        left = [w for i, w in enumerate(words) if (d, i) not in gone]
+        assert WORD.findall(got[d]["text"] or "") == left, d
+        assert got[d]["n_deleted_words"] == len(words) - len(left)
+        if len(left) == len(words):
+            assert (got[d]["text"] or "") == text
+
+
+def test_passages_inside_lines_are_cut_and_line_ends_stay(spark):
+    shared = " ".join(f"s{i}" for i in range(60))
+    broken = shared.replace("s30 ", "s30\n")
+    rows = [(0, f"one {shared} two"), (1, f"  three {broken} four\nfive"), (2, f"six\n{shared}"), (3, f"seven \u2028 {shared}\neight"),
+            (4, " ".join(shared.split()[:49]))]
+    got = by_id(line_dedup.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i]["text"] for i in range(5)] == [rows[0][1], "  three four\nfive", "six", "seven \u2028\neight", rows[4][1]]
+
+
+@pytest.mark.parametrize("period", line_dedup.COVERS)
+def test_covers_give_every_shift(period):
+    cover = line_dedup.COVERS[period]
+    assert {(a - b) % period for a in cover for b in cover} == set(range(period))
 
 
 # Near duplicates
