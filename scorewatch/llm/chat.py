@@ -8,16 +8,41 @@ that the assistant wrote (the only ones that count for the loss).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorewatch.llm.common import read_table
+from scorewatch.llm.common import keep, read_table
 
 START, END = "<|im_start|>", "<|im_end|>"
-#: Dialogues longer than this are rendered in parts, each an example of its own.
+#: Dialogues with more turns are rendered in parts, each an example of its own.
 TURNS_PER_PART = 4096
 
 
+def _in_parts(said: DataFrame, narrator: str, turns_per_part: int) -> DataFrame:
+    """``conv, alone, part, turns, speakers`` of long dialogues. Turns are counted in slices of
+    their order, so that no task holds a whole dialogue."""
+    order = ["last", "at", "who", "said"]
+    sliced = keep(said.distinct().repartitionByRange("conv", "alone", *order)
+                  .withColumn("slice", F.spark_partition_id()))
+    dialogue = [F.col("conv"), F.col("alone")]
+    before = Window.partitionBy(*dialogue).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sliced.groupBy(*dialogue, "slice").agg(F.count("*").alias("n")).select(
+        F.col("conv").alias("c"), F.col("alone").alias("a"), F.col("slice").alias("s"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    ranked = sliced.withColumn("rank", F.row_number().over(Window.partitionBy(*dialogue, "slice").orderBy(*order)) - 1)
+    placed = ranked.join(sizes, F.col("conv").eqNullSafe(F.col("c")) & F.col("alone").eqNullSafe(F.col("a"))
+                         & (F.col("slice") == F.col("s"))).select(
+        *dialogue, *order, F.floor((F.col("rank") + F.col("before")) / turns_per_part).alias("part"))
+    turn = F.struct(*order)
+    parts = placed.groupBy(*dialogue, "part").agg(F.collect_list(turn).alias("own"))
+    shared = placed.groupBy(F.col("conv").alias("c"), F.col("alone").alias("a")).agg(
+        F.collect_list(F.when(F.col("who") == narrator, F.struct("part", turn.alias("turn")))).alias("told"),
+        F.collect_set("who").alias("speakers"))
+    told = F.transform(F.filter("told", lambda t: t["part"] < F.col("part")), lambda t: t["turn"])
+    return parts.join(shared, F.col("conv").eqNullSafe(F.col("c")) & F.col("alone").eqNullSafe(F.col("a"))).select(
+        *dialogue, "part", F.array_sort(F.concat(told, "own")).alias("turns"), "speakers")
+
+
 def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order: str = "turn",
                         speaker: str = "role", text: str = "text", narrator: str = "system",
                         turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -30,7 +55,9 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
 
     A turn that arrives twice (equal in all four columns) is rendered once; several
     texts under one turn number follow each other by speaker and text. Turns without a
-    number come last. A null text is empty. A turn without a speaker is said by an
+    number come last. Long dialogues are cut after every ``turns_per_part`` turns; each part
+    begins with the narrator's earlier turns and is rendered for all speakers of the dialogue,
+    also for those silent in it. A null text is empty. A turn without a speaker is said by an
     unnamed user and gets no perspective; a dialogue with no named speaker gives no
     row. Turns without a conversation belong to one conversation per text. Markers
     inside a text are defused by a space. Other columns are ignored.
@@ -40,19 +67,23 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
 
     said = turns.select(
         F.col(conversation).alias("conv"),
-        F.col(order).cast("long").alias("at"),
-        F.translate(defused(speaker), "\n", " ").alias("who"),
+        F.col(order).isNull().alias("last"),
+        F.coalesce(F.col(order).cast("long"), F.lit(0)).alias("at"),
+        F.coalesce(F.translate(defused(speaker), "\n", " "), F.lit("")).alias("who"),
         F.coalesce(defused(text), F.lit("")).alias("said"))
-    said = said.withColumns({
-        "part": F.coalesce(F.floor(F.col("at") / turns_per_part), F.lit(0)),
-        "alone": F.when(F.col("conv").isNull(), F.xxhash64("said")),
-        "last": F.col("at").isNull()})
-    dialogues = said.groupBy("conv", "alone", "part").agg(
-        F.array_sort(F.collect_set(F.struct("last", F.coalesce("at", F.lit(0)).alias("at"),
-                                            F.coalesce("who", F.lit("")).alias("who"),
-                                            "said"))).alias("turns"))
-    speakers = F.array_except(F.transform("turns", lambda t: t["who"]),
-                              F.array(F.lit(""), F.lit(narrator)))
+    said = said.withColumn("alone", F.when(F.col("conv").isNull(), F.xxhash64("said")))
+    long = keep(said.groupBy(F.col("conv").alias("c"), F.col("alone").alias("a")).count()
+                .where(F.col("count") > turns_per_part))
+    same = F.col("conv").eqNullSafe(F.col("c")) & F.col("alone").eqNullSafe(F.col("a"))
+    any_long = not long.isEmpty()
+    short = said.join(long, same, "left_anti") if any_long else said
+    dialogues = short.groupBy("conv", "alone").agg(
+        F.array_sort(F.collect_set(F.struct("last", "at", "who", "said"))).alias("turns")).select(
+        "conv", "alone", F.lit(0).cast("long").alias("part"), "turns",
+        F.transform("turns", lambda t: t["who"]).alias("speakers"))
+    if any_long:
+        dialogues = dialogues.unionByName(_in_parts(said.join(long, same, "left_semi"), narrator, turns_per_part))
+    speakers = F.array_except("speakers", F.array(F.lit(""), F.lit(narrator)))
     seen = dialogues.select("conv", "part", "turns", F.explode(F.array_sort(speakers)).alias("me"))
 
     def head(turn):

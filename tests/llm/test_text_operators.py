@@ -284,6 +284,19 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert [bob["text"][s["start"]:s["end"]] for s in bob["loss_spans"]] == ["Hello<|im_end|>"]
 
 
+def test_long_dialogues_are_cut_by_rank_and_keep_system_turns_and_speakers(spark):
+    # Made up for the test.
+    turns = [(1, 4090, "system", "Be kind."), *[(1, 4091 + i, "ann" if i < 3 else "bob", f"t{i}") for i in range(6)],
+             (1, None, "bob", "late")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    assert [(r["part"], r["n_turns"]) for r in chat.rotate_perspectives(frame).collect()] == [(0, 8)] * 2
+    got = {(r["part"], r["perspective"]): r for r in chat.rotate_perspectives(frame, turns_per_part=4).collect()}
+    assert set(got) == {(p, who) for p in (0, 1) for who in ("ann", "bob")}
+    assert [WORD.findall(got[p, "ann"]["text"].replace("<|im_end|>", ""))[-1] for p in (0, 1)] == ["t2", "late"]
+    assert got[1, "ann"]["text"].startswith("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=bob\nt3")
+    assert (got[1, "ann"]["n_turns"], got[1, "ann"]["n_loss_chars"]) == (5, 0)
+
+
 # Language model
 
 def test_exchange_finds_the_classes_and_scores_unseen_texts_better(spark):
