@@ -55,17 +55,21 @@ def _wordings() -> tuple[list[_Wording], zstandard.ZstdCompressor]:
             zstandard.ZstdCompressor(level=3, write_content_size=False))
 
 
-@lru_cache(maxsize=20_000)
-def identify(block: str) -> tuple | None:
-    """(license, saved share, coverage, missing words, extra words) of a block, or None."""
+def _finalists(block: str) -> Iterator[tuple[float, _Wording]]:
+    """The wordings that save most in compressing a block, with the share they save."""
     wordings, plain = _wordings()
-    data, found = block.encode(), set(tokens(block))
+    data = block.encode()
     alone = len(plain.compress(data))
     ranked = sorted(((1 - len(w.compressor.compress(data)) / alone, -i) for i, w in enumerate(wordings)),
                     reverse=True)
-    best = None
-    for saved, i in ranked[:FINALISTS]:
-        w = wordings[-i]
+    return ((saved, wordings[-i]) for saved, i in ranked[:FINALISTS])
+
+
+@lru_cache(maxsize=20_000)
+def identify(block: str) -> tuple | None:
+    """(license, saved share, coverage, missing words, extra words) of a block, or None."""
+    found, best = set(tokens(block)), None
+    for saved, w in _finalists(block):
         if not w.marks <= found:
             continue
         words = tokens(block)
@@ -83,6 +87,49 @@ def identify(block: str) -> tuple | None:
     return best and best[1]
 
 
+def _span(block: str) -> tuple[int, int] | None:
+    """Where in a block the wording stands that explains most of its own stretch."""
+    places = list(_WORD.finditer(block))
+    words = [m.group().lower() for m in places]
+    best = None
+    for saved, w in _finalists(block):
+        if not w.marks <= set(words):
+            continue
+        same = difflib.SequenceMatcher(None, w.words, words, autojunk=False).get_matching_blocks()[:-1]
+
+        def stray(left, right, size: int) -> bool:
+            """Whether a match at the end is a chance one, far from the others."""
+            return (right.b - left.b) - (right.a - left.a) > size + 5
+        while len(same) > 1 and stray(same[0], same[1], same[0].size):
+            same = same[1:]
+        while len(same) > 1 and stray(same[-2], same[-1], same[-1].size):
+            same = same[:-1]
+        n = sum(m.size for m in same)
+        if n < COVERAGE * len(w.words):
+            continue
+        first, last = same[0].b, same[-1].b + same[-1].size
+        rank = n - (len(w.words) - n) - (last - first - n), saved
+        if best is None or rank > best[0]:
+            best = rank, (places[first].start(), places[last - 1].end())
+    return best and best[1]
+
+
+@lru_cache(maxsize=20_000)
+def separate(block: str) -> list[tuple[int, str, tuple]]:
+    """(offset, stretch, what :func:`identify` says of it) of each license in a block. What is
+    confirmed is taken out, and what is left on either side is searched again."""
+    found, left = [], [(0, len(block))]
+    while left:
+        start, stop = left.pop()
+        if not _WORD.search(block, start, stop) or not (span := _span(block[start:stop])):
+            continue
+        a, b = start + span[0], start + span[1]
+        if known := identify(block[a:b]):
+            found.append((a, block[a:b], known))
+        left += [(start, a), (b, stop)]
+    return sorted(found)
+
+
 def blocks(text: str) -> Iterator[tuple[int, str]]:
     """(offset, block): runs of sentences with a cue; one sentence without may stand between."""
     start = end = None
@@ -102,7 +149,8 @@ def blocks(text: str) -> Iterator[tuple[int, str]]:
 
 
 def findings(text: str) -> Iterator[tuple]:
-    """Licenses in a text. A block with several notices is read sentence by sentence."""
+    """Licenses in a text. A block with several notices is read sentence by sentence, or by the
+    stretches that wordings cover if that tells more licenses apart."""
     for start, block in blocks(text):
         if (found := identify(block)) and not found[4]:
             yield found[0], block, start, *found[1:]
@@ -113,7 +161,10 @@ def findings(text: str) -> Iterator[tuple]:
             if stop > at and (part := identify(block[at:stop])):
                 parts.append((part[0], block[at:stop], start + at, *part[1:]))
             at = cut.end() if cut else stop
-        if parts:
+        several = separate(block)
+        if len(several) > max(len(parts), 1):
+            yield from ((x[0], part, start + at, *x[1:]) for at, part, x in several)
+        elif parts:
             yield from parts
         elif found:
             yield found[0], block, start, *found[1:]

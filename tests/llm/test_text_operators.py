@@ -269,6 +269,18 @@ def test_licenses_are_told_apart_by_their_wording():
     assert changed[0] == "Apache-2.0" and sorted(changed[6]) == ["of", "terms", "the"]
 
 
+def test_every_license_of_a_block_is_found():
+    from scorewatch.llm.license_texts import LICENSE_TEXTS
+
+    texts = {}
+    for name, _, text in LICENSE_TEXTS:
+        texts.setdefault(name, text)
+    for names in (["Apache-2.0", "MIT"], ["MIT", "BSD-3-Clause"], ["BSD-2-Clause", "MIT"], ["MIT", "MIT"],
+                  ["ISC", "MPL-2.0", "BSD-3-Clause", "GPL-3.0", "MIT", "Apache-2.0"]):
+        block = "\n".join(texts[n] for n in names)
+        assert [x[0] for x in licenses.findings(f"{prose(1, 40)}.\n{block}")] == names
+
+
 # Dialogues
 
 def test_each_speaker_is_the_assistant_once(spark):
