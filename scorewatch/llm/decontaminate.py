@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.llm.common import map_batches, read_table
+from scorewatch.llm.common import keep, map_batches, read_table
 
 #: Items whose index is held in memory at once; more are searched in blocks of this size.
 ITEMS_PER_BLOCK = 20_000
@@ -69,10 +69,26 @@ def runs(words: list[bytes]) -> set:
     return {tuple(words[i:i + RUN]) for i in range(max(1, len(words) - RUN + 1))} if words else set()
 
 
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each item a row with its size in terms, and one for each distinct term."""
+    for batch in batches:
+        rows = []
+        for block, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            question, answer = split_item(text)
+            terms = list(pairwise(question + answer))
+            if terms:
+                rows += [(block, len(terms), None), *((block, None, b" ".join(t)) for t in set(terms))]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+            zip(*rows) if rows else [[]] * 3, (pa.int64(), pa.int64(), pa.binary()))], ["block", "size", "term"])
+
+
 class ItemIndex:
-    """Postings of (item, impact) per term in item order, with the largest impact per block."""
+    """Postings of (item, impact) per term in item order, with the largest impact per block.
+
+    ``totals`` are the number of items, their mean and largest size and the number of items
+    with each term, if ``items`` are only some of all."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], totals: tuple[int, float, int, dict[tuple, int]] | None = None):
         parted = [(i, *split_item(text)) for i, text in items]
         parted = [x for x in parted if len(x[1]) + len(x[2]) > 1]
         self.ids = [x[0] for x in parted]
@@ -80,9 +96,10 @@ class ItemIndex:
         self.answer = [runs(x[2]) for x in parted]
         bags = [Counter(pairwise(x[1] + x[2])) for x in parted]
         sizes = [sum(b.values()) for b in bags]
-        self.longest = 1 + max(sizes, default=0)
-        mean, found = sum(sizes) / max(1, len(sizes)), Counter(w for b in bags for w in b)
-        idf = {w: math.log(1 + (len(bags) - n + 0.5) / (n + 0.5)) for w, n in found.items()}
+        count, mean, longest, found = totals or (
+            len(bags), sum(sizes) / max(1, len(sizes)), max(sizes, default=0), Counter(w for b in bags for w in b))
+        self.longest = 1 + longest
+        idf = {w: math.log(1 + (count - n + 0.5) / (n + 0.5)) for w, n in found.items()}
         self.postings: dict[tuple, tuple[list[int], list[float], list[float]]] = {}
         for item, (bag, size) in enumerate(zip(bags, sizes)):
             impact = {w: idf[w] * n * (K1 + 1) / (n + K1 * (1 - B + B * size / mean)) for w, n in bag.items()}
@@ -182,7 +199,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     question_overlap, answer_overlap``, for the best passage (``start`` is its first word).
 
     Null and empty texts, and items of fewer than two words, match nothing. Items are read in blocks
-    of ``per_block``, and every document is searched with each block. Repeated documents
+    of ``per_block``, and every document is searched with each block; scores don't depend on
+    the blocks, as term frequencies and sizes are those of all items. Repeated documents
     repeat their rows; equal items are all found. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -191,11 +209,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     asked = items.where(F.col(item_text).isNotNull()).select(
         F.col(item).cast("long").alias("item"), F.col(item_text).alias("text")).distinct()
     blocks = max(1, math.ceil(asked.count() / per_block))
-    found = None
+    found = totals = None
+    number = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
+    if blocks > 1:
+        terms = keep(map_batches(asked.select(number.alias("block"), "text"), _item_terms,
+                                 "block long, size long, term binary"))
+        count, mean, longest = terms.agg(F.count("size"), F.avg("size"), F.max("size")).first()
+        frequencies = keep(terms.where("term IS NOT NULL").groupBy("term").agg(F.count("*").alias("n")))
     for block in range(blocks):
-        part = asked.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block) if blocks > 1 else asked
+        part = asked.where(number == block) if blocks > 1 else asked
+        if blocks > 1:
+            own = frequencies.join(terms.where(F.col("block") == block), "term", "left_semi")
+            totals = count, mean, longest or 0, {tuple(bytes(r["term"]).split(b" ")): r["n"] for r in own.collect()}
         index = spark.sparkContext.broadcast(ItemIndex(sorted(map(tuple, part.collect()),
-                                                              key=lambda x: (x[0] is None, x))))
+                                                              key=lambda x: (x[0] is None, x)), totals))
         hits = map_batches(rows, _searcher(index, threshold, overlap), SCHEMA)
         found = hits if found is None else found.unionByName(hits)
     return found.withColumnRenamed("key", key)

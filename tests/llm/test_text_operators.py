@@ -194,6 +194,16 @@ def test_leaks_are_found_across_blocks_and_clean_texts_left_alone(spark, docs):
     assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(100 + i, i) for i in range(9)]
 
 
+def test_scores_do_not_depend_on_the_blocks_of_items(spark):
+    asked = [(i, f"{prose(i, 10 + 5 * i, 60)}? {prose(50 + i, 8, 60)}.") for i in range(12)]
+    items = spark.createDataFrame(asked, "item_id long, text string")
+    held = spark.createDataFrame([(i, f"{prose(100 + i, 90)} {t[:-len(t) // 4]}") for i, t in asked], "doc_id long, text string")
+    one, many = ({(r["doc_id"], r["item_id"]): (r["start"], r["score"]) for r in decontaminate.find_leaks(
+        held, items, threshold=0.1, overlap=0.1, per_block=n).collect()} for n in (100, 3))
+    assert len(one) >= 12 and one.keys() == many.keys()
+    assert all(many[k] == pytest.approx(one[k]) for k in one)
+
+
 # Pieces
 
 @pytest.fixture(scope="module")
