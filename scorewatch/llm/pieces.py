@@ -139,7 +139,8 @@ class PieceModel:
 
         No piece has a space after another character, so all paths meet before each space
         that follows a word: each stretch of spaces and a word is one stream. Its ids are
-        remembered, as most words come again.
+        remembered, as most words come again. Long stretches are fed in slices, so that the
+        window stays short.
         """
         if not text:
             return np.zeros(0, np.int32)
@@ -150,9 +151,11 @@ class PieceModel:
         if len(known) + len(new) > KNOWN_WORDS:
             known.clear()
             new = set(stretches)
+        step = 4 * self.longest
         for word in new:
             characters = (SPACE + word).replace(" ", SPACE)
-            known[word] = np.array([i for part in self.stream([characters]) for i in part], np.int32).tobytes()
+            slices = (characters[i:i + step] for i in range(0, len(characters), step))
+            known[word] = np.array([i for part in self.stream(slices) for i in part], np.int32).tobytes()
         return np.frombuffer(b"".join(map(known.__getitem__, stretches)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:

@@ -228,6 +228,14 @@ def test_streaming_commits_the_same_ids_in_a_bounded_window(library):
         assert model.encode(odd).tolist() == library.encode(odd) and model.decode(model.encode(odd)) == odd
 
 
+def test_long_stretches_without_spaces_are_encoded_in_a_bounded_window(library, monkeypatch):
+    model, text, windows = pieces.PieceModel(pieces.read_model()), "thethe" * 4000 + "éa字" * 500, []
+    extend = model._extend
+    monkeypatch.setattr(model, "_extend", lambda window, last: (windows.append(len(window)), extend(window, last)))
+    assert model.encode(text).tolist() == library.encode(text)
+    assert max(windows) <= 8 * model.longest
+
+
 # Web archives
 
 def test_archives_come_back_whole(spark, tmp_path):
