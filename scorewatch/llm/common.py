@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorewatch.session import checkpoint_root, ship_package
+from scorewatch.session import checkpoint_root, ship_package, work_dir
 
 #: The ASCII white space that parts words, besides the space itself.
 OTHER_SPACE = "\t\n\x0b\x0c\r"
@@ -39,3 +39,10 @@ def keep(df: DataFrame) -> DataFrame:
     that several passes (and a lost executor's tasks) read it from there."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` from files in the shared checkpoint folder, whose size tells Spark how to join it."""
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
