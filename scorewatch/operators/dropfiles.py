@@ -162,7 +162,7 @@ def scored_line_count(content: Column) -> Column:
     return F.size(F.filter(data_lines(content), line_ok)).cast("int")
 
 
-def ingest_audit(files: DataFrame, ranges: int = 64) -> DataFrame:
+def ingest_audit(files: DataFrame, ranges: int | None = None) -> DataFrame:
     """One row per file version: consumed, arrival_seq (consumed files numbered by
     dropped_at then file_name), data_lines, scored and set_aside."""
     from scorewatch.operators.ordered import running_totals

@@ -16,6 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _numbers(values: Sequence[float]) -> Column:
+    """A constant array. One text is much lighter to plan than thousands of constants."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+
+
 def session_ranges(df: DataFrame) -> int:
     """As many ranges as the session shuffles into, so the ordered work spreads like any other."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -32,30 +37,27 @@ def cut_points(df: DataFrame, col: str, ranges: int | None = None,
     ranges = session_ranges(df) if ranges is None else ranges
     if ranges <= 1:
         return []
-    fracs = [i / ranges for i in range(1, ranges)]
-    row = df.select(F.percentile_approx(F.col(col), fracs, accuracy).alias("q")).first()
+    fractions = _numbers([i / ranges for i in range(1, ranges)])
+    row = df.select(F.percentile_approx(F.col(col), fractions, max(accuracy, 4 * ranges)).alias("q")).first()
     if row is None or row["q"] is None:
         return []
     return sorted({float(v) for v in row["q"] if v is not None and v == v})
 
 
 def range_index(col, cuts: Sequence[float]) -> Column:
-    """Number of cut points strictly below the value, as a balanced CASE tree.
+    """Number of cut points strictly below the value, by binary search: the steps grow with the
+    logarithm of their number.
 
     Equal values always get the same index and larger values never get a smaller
     one, so ordering by (index, value) is ordering by value.
     """
     c = F.col(col) if isinstance(col, str) else col
-    cuts = list(cuts)
-
-    def count_below(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(c > F.lit(cuts[mid]), count_below(mid + 1, hi)).otherwise(
-            count_below(lo, mid))
-
-    return count_below(0, len(cuts))
+    if not cuts:
+        return F.lit(0)
+    points = _numbers(cuts)
+    steps = [1 << b for b in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.array(*[F.lit(s) for s in steps]), F.lit(0), lambda found, step: found + F.when(
+        F.get(points, found + step - 1) < c, step).otherwise(0))
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order_col: str,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scorewatch import FEATURES, OBSERVATION_COLUMNS
 from scorewatch.models import frozen as Z
+from scorewatch.models.contributions import explain_scores
 from scorewatch.operators import binary as B
 from scorewatch.operators import clustering as C
 from scorewatch.operators import scoring as R
@@ -63,6 +64,16 @@ def score_readings_forest(spark: SparkSession, tables_dir: str, model: str = FOR
     return _classifier_output(spark, tables_dir, model)
 
 
+def explain_forest_scores(spark: SparkSession, tables_dir: str, model: str = FOREST) -> DataFrame:
+    """Why was a reading flagged? Every scorable reading with its score under a saved forest, split
+    into a base value and one contribution per feature."""
+    sh = shelf(spark, tables_dir)
+    forest = sh.get(model)
+    rows = spread(R.scorable_rows(readings(spark, tables_dir)).select(*OBSERVATION_COLUMNS))
+    nodes = sh.tables.forest_nodes.where(F.col("model") == model)
+    return explain_scores(rows, forest, nodes, forest.feature_cols, FEATURES)
+
+
 def score_readings_mlp(spark: SparkSession, tables_dir: str, model: str = MLP) -> DataFrame:
     """Every scorable reading with a saved network's output values, softmax
     probabilities and predicted class."""
@@ -350,6 +361,28 @@ SCORE_READINGS_FOREST_SQL = _with(_rows_sql(), _forest_sql(FOREST, "f")) + f"""
 SELECT {_OBS}, o.raw AS raw_prediction, o.prob AS probability, o.pred AS prediction
 FROM vrows v JOIN f_out o ON o.rid = v.rid"""
 
+def _explain_sql(model: str) -> str:
+    """Each step of the walk down every tree, with the change it brings."""
+    changes = ", ".join(
+        f"sum(CASE WHEN m.feature_cols[n.feature_index + 1] = '{c}' THEN {{q}} ELSE 0 END) / t.trees AS c{i}"
+        for i, c in enumerate(FEATURES)).replace("{q}", "k.q - n.q")
+    return _with(_rows_sql(), _forest_sql(model, "f"), f"""
+shares AS (SELECT *, impurity_stats[2] / (impurity_stats[1] + impurity_stats[2]) AS q FROM f_nodes),
+steps AS (
+  SELECT w.rid, {changes}
+  FROM f_walk w JOIN shares n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.left_child <> -1
+  JOIN f_walk d ON d.rid = w.rid AND d.tree_id = w.tree_id AND d.node_id IN (n.left_child, n.right_child)
+  JOIN shares k ON k.tree_id = d.tree_id AND k.node_id = d.node_id,
+  (SELECT feature_cols FROM saved_models WHERE model = '{model}') m,
+  (SELECT count(DISTINCT tree_id) AS trees FROM f_nodes) t
+  GROUP BY w.rid, t.trees)""") + f"""
+SELECT {_OBS}, o.score, (SELECT avg(q) FROM shares WHERE node_id = 0) AS base,
+       {", ".join(f"coalesce(s.c{i}, 0) AS contribution{i + 1}" for i in range(len(FEATURES)))}
+FROM vrows v JOIN f_out o ON o.rid = v.rid LEFT JOIN steps s ON s.rid = v.rid"""
+
+
+EXPLAIN_FOREST_SCORES_SQL = _explain_sql(FOREST)
+
 SCORE_READINGS_MLP_SQL = _with(_rows_sql(), _mlp_sql(MLP, "m")) + f"""
 SELECT {_OBS}, o.raw AS raw_prediction, o.prob AS probability, o.pred AS prediction
 FROM vrows v JOIN m_out o ON o.rid = v.rid"""

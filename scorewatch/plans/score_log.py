@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scorewatch.operators import binary as B
 from scorewatch.operators import score_log as L
+from scorewatch.operators.calibration import calibrated_steps
 from scorewatch.sources.tables import read_table
 
 LOG_COLUMNS = ("batch_id", "model", "id", "target", "probability", "prediction", "scored_at")
@@ -97,6 +98,12 @@ def prediction_metric_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.metric_rows(_summary(spark, tables_dir), ["model"])
 
 
+def calibrate_logged_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a score means: per model, the observed share of positives for each range of scores, by
+    the best non-decreasing fit. Scores of different models become comparable."""
+    return calibrated_steps(L.metric_pairs(_log(spark, tables_dir)), ["model"])
+
+
 def auroc_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUROC of each model within each micro-batch; null when a class is missing."""
     log = _log(spark, tables_dir)
@@ -208,6 +215,22 @@ rates AS (
 THRESHOLD_COUNTS_SQL = "WITH" + _COUNTS_CTES + """
 SELECT model, threshold, p, n, tp, fp, total_p, total_n FROM counts"""
 
+# At each score s, the largest over a <= s of the smallest over b >= s of the share of positives
+# from a to b.
+CALIBRATE_LOGGED_SCORES_SQL = "WITH" + _COUNTS_CTES + """,
+spans AS (
+  SELECT a.model, a.threshold AS a, b.threshold AS b, b.p, b.n,
+         (a.tp - b.tp + b.p) / (a.tp + a.fp - b.tp - b.fp + b.p + b.n) AS share
+  FROM counts a JOIN counts b ON b.model = a.model AND b.threshold >= a.threshold),
+least AS (
+  SELECT model, b AS s, p, n, min(share) OVER (
+    PARTITION BY model, a ORDER BY b ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS share
+  FROM spans),
+fit AS (SELECT model, s, any_value(p) AS p, any_value(n) AS n, round(max(share), 12) AS g FROM least GROUP BY model, s)
+SELECT model, min(s) AS score_from, max(s) AS score_to, CAST(sum(p + n) AS BIGINT) AS pairs,
+       CAST(sum(p) AS BIGINT) AS positives, sum(p) / sum(p + n) AS calibrated
+FROM fit GROUP BY model, g"""
+
 ROC_CURVE_SQL = "WITH" + _COUNTS_CTES + """
 SELECT model, point, threshold, fpr, tpr FROM rates
 UNION ALL SELECT model, 0, NULL, 0.0, 0.0 FROM rates WHERE point = 1

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("readings", "drop_files", "predictions", "saved_models", "forest_nodes",
-          "mlp_weights", "kmeans_centers", "embeddings", "lineitem", "events")
+          "served_observations", "served_scores", "mlp_weights", "kmeans_centers", "embeddings", "lineitem", "events")
 
 
 def duckdb_rows(tables_dir: str, sql: str):
