@@ -20,9 +20,9 @@ committed batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewatch import FEATURES
@@ -31,10 +31,17 @@ from scorewatch.operators import clustering as C
 from scorewatch.operators import dropfiles as D
 from scorewatch.operators import scoring as R
 from scorewatch.operators.ordered import cut_points
+from scorewatch.sources.files import exists
+from scorewatch.sources.observations import WRITE_OPTIONS as CSV_OPTIONS
 
 FILE_COLUMNS = ("file_name", "dropped_at")
 
 
+def _file_name(encoded: Column) -> Column:
+    """Spark gives names as parts of an address, with spaces and other signs encoded."""
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def watch_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1,
                  max_file_age: str = "36500d") -> DataFrame:
     """A stream of (file_name, dropped_at, content), one row per new file.
@@ -47,7 +54,7 @@ def watch_folder(spark: SparkSession, folder: str, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(folder).select(
-        F.col("_metadata.file_name").alias("file_name"),
+        _file_name(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("dropped_at"),
         F.col("value").alias("content"))
 
@@ -107,6 +114,46 @@ def write_batch_partition(result: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def consumed_files(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """(file_name, dropped_at) of the files in a micro-batch, from the source's own record of them
+    in the checkpoint. Files without a single byte are only found there: they give no rows."""
+    record = f"{checkpoint}/sources/0/{batch_id}"
+    if not exists(spark, record):
+        record += ".compact"
+    entry = F.from_json("value", "path string, timestamp long, batchId long")
+    return (spark.read.text(record).select(entry.alias("e")).where(F.col("e.batchId") == batch_id)
+            .select(_file_name(F.element_at(F.split("e.path", "/"), -1)).alias("file_name"), F.timestamp_millis("e.timestamp").alias("dropped_at")))
+
+
+def deliver(df: DataFrame, sinks: Mapping[str, str | None], checkpoint: str, trigger: dict | None = None,
+            wait: bool = True):
+    """Write every micro-batch of a stream to all ``sinks``: a folder for each file format, and
+    ``console`` (with None) to print its rows.
+
+    Each batch has its own ``batch_id`` folder in each sink. A batch that is run again, say after
+    a failure between two sinks, replaces what it had written, so files neither lose nor repeat
+    rows. The console may print them again.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for sink, path in sinks.items():
+                if sink == "console":
+                    print(f"batch {batch_id}", *batch.columns, sep="\t")
+                    for row in batch.toLocalIterator():
+                        print(*row, sep="\t")
+                else:
+                    (batch.write.format(sink).options(**(CSV_OPTIONS if sink == "csv" else {}))
+                     .mode("overwrite").save(f"{path}/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    q = _start(df, lambda w: w.foreachBatch(handle), checkpoint, trigger)
+    if wait:
+        q.awaitTermination()
+    return q
+
+
 def monitor(files: DataFrame, per_batch: Callable, path: str, checkpoint: str,
             models: Sequence = (), trigger: dict | None = None, wait: bool = True):
     """Run ``per_batch(files, scored, batch_id)`` for every micro-batch and keep its
@@ -122,7 +169,7 @@ def monitor(files: DataFrame, per_batch: Callable, path: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            names = batch.select(*FILE_COLUMNS).distinct()
+            names = consumed_files(batch.sparkSession, checkpoint, batch_id)
             scored = batch.where(F.col("_ok")).drop("_ok")
             write_batch_partition(per_batch(names, scored, batch_id), path, batch_id)
         finally:
@@ -174,29 +221,71 @@ def arrival_rank(files: DataFrame) -> DataFrame:
     return _names(files).withColumn("_j", F.row_number().over(w))
 
 
-def _read_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
-    empty = spark.createDataFrame([], "model string, score double, p long, n long")
-    if batch_id < 0 or not files_exist(spark, f"{state_path}/batch_id={batch_id}"):
-        return empty
-    return spark.read.parquet(f"{state_path}/batch_id={batch_id}").select(
-        "model", "score", "p", "n")
+#: Blocks of running counts that are merged into a larger one.
+MERGED = 8
+
+
+def _blocks(batches: int) -> list[tuple[int, int]]:
+    """The fewest (level, number) blocks that hold the first ``batches`` micro-batches. A block of
+    level k holds MERGED ** k of them."""
+    out, at = [], 0
+    while at < batches:
+        level = 0
+        while at % MERGED ** (level + 1) == 0 and at + MERGED ** (level + 1) <= batches:
+            level += 1
+        out.append((level, at // MERGED ** level))
+        at += MERGED ** level
+    return out
+
+
+class RunningCounts:
+    """Class counts per model and score over all micro-batches so far, kept in blocks.
+
+    Each micro-batch writes its own counts only. Every eighth one also merges the last eight
+    blocks into one of the next level. So what is stored grows with the input, and few blocks
+    give the counts up to any batch. A block depends on its batches alone: a replay writes the
+    same again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _read(self, blocks: list[tuple[int, int]]) -> DataFrame:
+        paths = [f"{self.path}/level={level}/block={number}" for level, number in blocks]
+        found = [p for p in paths if exists(self.spark, p)]
+        schema = "model string, score double, p long, n long"
+        return self.spark.read.schema(schema).parquet(*found) if found else self.spark.createDataFrame([], schema)
+
+    def before(self, batch_id: int) -> DataFrame:
+        """Counts of all earlier micro-batches; a score may stand in several rows."""
+        return self._read(_blocks(batch_id))
+
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        level, number = 0, batch_id
+        while True:
+            totals = counts.groupBy("model", "score").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
+            (totals.withColumns({"level": F.lit(level), "block": F.lit(number)}).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("level", "block").parquet(self.path))
+            if (number + 1) % MERGED:
+                break
+            counts = self._read([(level, number - i) for i in range(MERGED)])
+            level, number = level + 1, number // MERGED
 
 
 def running_auroc(classifiers: Sequence, state_path: str,
                   bins: int | None = None) -> Callable:
     """Per (file, model): AUROC over every pair consumed up to and including the file.
 
-    The state is a cumulative per-(model, score) count table written once per
-    batch to ``state_path``/batch_id=N (replaced on replay), built from batch N-1's
-    state plus this batch's counts, so a replay or restart recomputes the same
-    values. Within a batch, file j's value uses the earlier state plus files
-    1..j in arrival order. Areas come from the exact threshold counts of the
-    state (all scores, never an average of per-file areas). With ``bins`` scores
-    are binned first, bounding the state at ``bins`` rows per model.
+    The counts behind it are kept in ``state_path`` (see ``RunningCounts``), so a replay or a
+    restart gives the same values. Within a batch, a file's value uses the earlier batches and
+    the batch's files up to it, in arrival order. Areas come from the exact threshold counts of
+    all scores, never an average of per-file areas. With ``bins`` scores are binned first: no
+    block holds more than ``bins`` rows per model, and ``error_bound`` tells how far the area may
+    be from the exact one.
     """
 
     def run(files: DataFrame, scored: DataFrame, batch_id: int) -> DataFrame:
-        spark = files.sparkSession
+        state = RunningCounts(files.sparkSession, state_path)
         pairs = B.labelled_scores(_long_pairs(scored, classifiers), "score", "label",
                                   ["file_name", "model"])
         if bins:
@@ -206,19 +295,20 @@ def running_auroc(classifiers: Sequence, state_path: str,
         per_file = (pairs.join(ranked.select("file_name", "_j"), "file_name")
                     .groupBy("model", "_j", "score")
                     .agg(F.sum("pos").alias("p"), F.sum(1 - F.col("pos")).alias("n")))
-        prev = _read_state(spark, state_path, batch_id - 1)
-        state = (prev.unionByName(per_file.select("model", "score", "p", "n"))
-                 .groupBy("model", "score").agg(F.sum("p").alias("p"), F.sum("n").alias("n")))
-        write_batch_partition(state, state_path, batch_id)
-        prefix = prev.select("*", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_upto")) \
+        state.add(per_file, batch_id)
+        prefix = state.before(batch_id).select("*", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_upto")) \
             .unionByName(per_file.select("model", "score", "p", "n",
                                          F.explode(F.sequence(F.col("_j"), F.lit(k)))
                                          .alias("_upto")))
         per_score = prefix.groupBy("_upto", "model", "score").agg(
             F.sum("p").alias("p"), F.sum("n").alias("n"))
-        cuts = cut_points(per_score, "score")
-        per = B.auroc_from_counts(B.counts_from_totals(per_score, ["_upto", "model"], cuts=cuts),
-                                  ["_upto", "model"])
+        cuts = [] if bins else cut_points(per_score, "score")
+        counts = B.counts_from_totals(per_score, ["_upto", "model"], cuts=cuts)
+        per = B.auroc_from_counts(counts, ["_upto", "model"])
+        if bins:
+            bound = B.binned_error_bound(counts, ["_upto", "model"]).select("_upto", "model", "error_bound")
+            per = per.join(bound, ["_upto", "model"]).withColumn(
+                "error_bound", F.when(F.col("auroc").isNotNull(), F.col("error_bound")))
         keys = ranked.select("file_name", F.col("_j").alias("_upto"),
                              F.explode(F.array(*[F.lit(m.name) for m in classifiers]))
                              .alias("model"))
@@ -226,7 +316,7 @@ def running_auroc(classifiers: Sequence, state_path: str,
                 .select("file_name", "model",
                         F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
                         F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"),
-                        "auroc"))
+                        "auroc", *(["error_bound"] if bins else [])))
 
     return run
 
@@ -302,9 +392,3 @@ def batch_quality(forest, mlp, sentinel) -> Callable:
                         "forest_auroc", "mlp_auroc", "mean_forest_score", "silhouette"))
 
     return run
-
-
-def files_exist(spark: SparkSession, path: str) -> bool:
-    from scorewatch.sources.files import exists
-
-    return exists(spark, path)

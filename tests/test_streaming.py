@@ -2,8 +2,11 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from scorewatch.sources import observations as O
 from scorewatch.streaming import folder as S
 from scorewatch.streaming import jobs as J
 
@@ -58,3 +61,75 @@ def test_marker_rows_keep_header_only_files(spark):
     marked = S.marked_scored_rows(files, [])
     got = sorted((r["file_name"], r["line_no"], r["_ok"]) for r in marked.collect())
     assert got == [("h.csv", None, False), ("r.csv", 1, True), ("r.csv", 2, False)]
+
+
+def _counts(spark, rows):
+    return spark.createDataFrame(rows, "model string, score double, p long, n long")
+
+
+def test_running_counts_are_few_and_survive_replay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "MERGED", 2)
+    state = S.RunningCounts(spark, str(tmp_path / "state"))
+
+    def total(batch):
+        return state.before(batch).agg(F.sum("p"), F.sum("n")).first()
+    for batch in (0, 1, 2, 3, 3, 4):
+        assert (total(batch)[0] or 0) == 2 ** batch - 1
+        state.add(_counts(spark, [("m", 0.5, 2 ** batch, 1)]), batch)
+    assert tuple(total(5)) == (31, 5) and state.before(4).count() == 1
+    assert S._blocks(5) == [(2, 0), (0, 4)] and S._blocks(0) == []
+
+
+def test_files_without_a_byte_give_monitor_rows(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    _drop(str(folder), "a b+.csv", f"{HEADER}\nA,1,1,1,1,1,1\n", 1000)
+    _drop(str(folder), "empty.csv", "", 2000)
+    _drop(str(folder), "z.csv", f"{HEADER}\nB,0,1,1,1,1,1\nC,1,1,1,1,1,1\n", 3000)
+
+    def count(files, scored, batch_id):
+        return files.join(scored.groupBy("file_name").count(), "file_name", "left")
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    S.monitor(S.watch_folder(spark, str(folder)), count, out, checkpoint)
+    for i in range(12):  # enough micro-batches for the source to compact its records
+        _drop(str(folder), f"more{i}.csv", "" if i % 2 else f"{HEADER}\nD,0,1,1,1,1,1\n", 4000 + i)
+    S.monitor(S.watch_folder(spark, str(folder)), count, out, checkpoint)
+    got = {r["file_name"]: r["count"] for r in spark.read.parquet(out).collect()}
+    assert got == {"a b+.csv": 1, "empty.csv": None, "z.csv": 2} | {f"more{i}.csv": None if i % 2 else 1 for i in range(12)}
+
+
+def test_delivery_is_whole_after_a_failure_between_two_sinks(spark, tmp_path, capsys):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    _drop(str(folder), "a.csv", f"{HEADER}\n A1 ,1,0.1,2,3,4,5\n,,1,2,3,4,5\n", 1000)
+    rows = S.file_rows(S.watch_folder(spark, str(folder))).select("file_name", "line_no", "id", "target", F.col(
+        "feature1").alias("score"), F.lit(1.0).alias("prediction"))
+    places = {"csv": str(tmp_path / "csv"), "console": None, "json": str(tmp_path / "json")}
+    # The first run fails after the csv files are written.
+    with pytest.raises(StreamingQueryException):
+        S.deliver(rows, places | {"json": "nowhere://x"}, str(tmp_path / "ck"))
+    S.deliver(rows, places, str(tmp_path / "ck"))
+    _drop(str(folder), "b.csv", f"{HEADER}\nB,0,1e-300,2,3,4,5\n", 2000)
+    S.deliver(rows, places, str(tmp_path / "ck"))
+    expected = [("a.csv", 1, " A1 ", 1, 0.1, 1.0), ("a.csv", 2, None, None, 1.0, 1.0), ("b.csv", 1, "B", 0, 1e-300, 1.0)]
+    got = sorted(tuple(r)[:7] for r in J.read_delivered(spark, places).collect())
+    assert got == [(sink, *row) for sink in ("csv", "json") for row in expected]
+    assert "b.csv\t1\tB\t0\t1e-300\t1.0" in capsys.readouterr().out
+
+
+def test_large_files_are_split_and_read_once(spark, tmp_path):
+    rows = spark.range(0, 30000, 1, 1).select(
+        F.when(F.col("id") % 7 > 0, F.concat(F.lit(" V"), "id")).alias("id"), (F.col("id") % 2).cast("int").alias("target"),
+        *[(F.col("id") / (i + 3)).alias(f"feature{i}") for i in range(1, 6)])
+    folder, sink, checkpoint = (str(tmp_path / x) for x in ("in", "out", "ck"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        for part in (rows.where("feature1 < 5000"), rows.where("feature1 >= 5000")):
+            O.drop_observation_csv(part, folder, 25_000)
+            stream = O.watch_observation_csv(spark, folder).withColumn("task", F.spark_partition_id())
+            S.append_to_sink(stream, sink, checkpoint)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = spark.read.parquet(sink)
+    assert got.select("task").distinct().count() > 2
+    assert got.drop("task").exceptAll(rows).isEmpty() and got.count() == 30000
