@@ -1,12 +1,14 @@
 """Removing passages that earlier documents already hold, wherever they begin and end.
 
-A passage is a run of at least ``min_words`` words, across line ends or inside a line. To
-find the places where two texts may share one, short runs of words are compared. They are
-taken at positions that form a difference cover: however two texts are shifted against each
-other, any shared passage holds such a run at a position that is covered in both. Runs found
-in one place only rule out almost all text. Around the others, every window of ``min_words``
-words is compared, so that matches reach word by word over the whole shared passage. The
-first occurrence stays, later ones are deleted.
+A passage is a run of at least ``min_words`` words, across line ends or inside a line. It is
+found by winnowing: every window of that size names the place of its smallest word hash, and the
+words there are its fingerprint. Equal windows name the same place, so a shared passage is sure
+to have a fingerprint in both texts, though only one place in sixteen is chosen.
+
+Neighbouring windows that name one place stretch over a span. Equal spans are matched as a whole.
+Only where spans around one fingerprint differ, at the ends of shared passages, matches are
+extended window by window, so that they reach to the last shared word on both sides. The first
+occurrence stays, later ones are deleted.
 """
 
 from __future__ import annotations
@@ -14,63 +16,93 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.llm.common import read_table, words
-from scorewatch.session import work_dir
+from scorewatch.llm.common import read_table, words, written
 
 #: Words from which a repeated run counts as a passage.
 MIN_WORDS = 50
-#: Periods, and positions in each whose differences give every shift.
-COVERS = {1: (0,), 7: (1, 2, 4), 13: (0, 1, 3, 9), 31: (1, 5, 11, 24, 25, 27)}
+#: The low bits of a winnowed value hold the place of its word.
+PLACES = 2 ** 28 - 1
 
 _SPACE = r"[ \t\n\x0b\f\r]"
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` from files, whose size tells Spark how to join it."""
-    folder = work_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
-def _around(places: Column, before: int, after: int, last: Column) -> Column:
-    """All positions up to ``last`` that are at most so far from one of the sorted ``places``."""
-    def new(place: Column, i: Column) -> Column:
-        low = F.greatest(place - before, F.lit(0), F.when(i > 0, F.get(places, i - 1) + after + 1))
-        high = F.least(place + after, last)
-        return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
-    return F.flatten(F.transform(places, new))
-
-
-def _identity(doc: str = "doc") -> Column:
-    return F.xxhash64(f"{doc}.key", f"{doc}.hash")
-
-
-def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``at, starts``: for each document of ``docs`` (``doc, text``) with repeated passages, the
-    sorted positions from which ``min_words`` words stand earlier too. The order of ``doc``
-    says which occurrence is the first; ``at`` is its hash."""
-    period = max(p for p in COVERS if p == 1 or 2 * p <= min_words + 12)
-    length = min_words - period + 1
-    split = docs.select("doc", words(F.col("text")).alias("words")).where(F.size("words") >= min_words)
-    parts = split.select(_identity().alias("at"), "words", F.explode(F.sequence(
-        F.lit(0), F.size("words") - 1, F.lit(period))).alias("start"))
-    runs = parts.select("at", F.explode(F.array(*[F.struct(
-        (F.col("start") + d).alias("place"),
-        F.when(F.col("start") + d + length <= F.size("words"),
-               F.xxhash64(F.slice("words", F.col("start") + d + 1, length))).alias("run"))
-        for d in COVERS[period]])).alias("x")).select("at", "x.*").where("run IS NOT NULL")
-    shared = _written(runs.groupBy("run").count().where("count > 1").select("run"), "shared-runs")
-    places = _written(runs.join(shared, "run", "left_semi").groupBy("at").agg(
-        F.array_sort(F.collect_set("place")).alias("places")), "shared-places")
-    starts = _around(F.col("places"), period - 1, 0, F.size("words") - min_words)
-    windows = _written(
-        split.withColumn("at", _identity()).join(places, "at").select("doc", "words", F.explode(starts).alias("start"))
-        .select("doc", "start", F.xxhash64(F.slice("words", F.col("start") + 1, min_words)).alias("hash")), "windows")
-    place = F.struct("doc", "start")
-    first = (windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first != last").select("hash", "first"))
-    later = windows.join(first, "hash").where(place > F.col("first"))
-    return later.groupBy(_identity().alias("at")).agg(F.array_sort(F.collect_set("start")).alias("starts"))
+def _word_hashes() -> Column:
+    return F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
+
+
+def _bind(value: Column, of) -> Column:
+    """``of(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), of), F.lit(0))
+
+
+def _place(value: Column) -> Column:
+    return value.bitwiseAND(F.lit(PLACES)).cast("int")
+
+
+def _named(hashes: Column, steps: int) -> Column:
+    """For each window of ``2 ** steps`` words its smallest hash, with the place in the low bits."""
+    def with_next(gap: int):
+        return lambda values: F.transform(values, lambda x, i: F.least(x, F.get(values, i + gap)))
+    least = F.transform(hashes, lambda w, i: w.bitwiseAND(F.lit(~PLACES)).bitwiseOR(i.cast("long")))
+    for step in range(steps):
+        # The least of twice as many places, from two neighbouring halves.
+        least = _bind(least, with_next(2 ** step))
+    return least
+
+
+def spans(docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc, first, last, print, span``: for each place named in a text, the first and last of the
+    windows that name it, the hash of the words there, and that of all words of these windows."""
+    steps = (2 * (min_words + 1) // 3).bit_length() - 1
+    length = min_words - 2 ** steps + 1  # words in a fingerprint
+
+    def found(hashes: Column) -> Column:
+        last = F.size(hashes) - min_words
+        named = F.array_distinct(F.slice(_named(hashes, steps), F.lit(1), last + 1))
+
+        def first(named: Column, i: Column) -> Column:
+            """A window names the next place when its word enters and is smaller, or when the old one leaves."""
+            own, before = F.get(named, i), F.get(named, i - 1)
+            return F.when(own < before, _place(own) - (2 ** steps - 1)).when(own > before, _place(before) + 1)
+
+        def span(named: Column, x: Column, i: Column) -> Column:
+            ends = F.struct(F.coalesce(first(named, i), F.lit(0)).alias("first"),
+                            F.coalesce(first(named, i + 1) - 1, last).alias("last"))
+            return _bind(ends, lambda e: F.struct(
+                e["first"].alias("first"), e["last"].alias("last"),
+                F.xxhash64(F.slice(hashes, _place(x) + 1, length)).alias("print"),
+                F.xxhash64(F.slice(hashes, e["first"] + 1, e["last"] - e["first"] + min_words)).alias("span")))
+        return _bind(named, lambda named: F.transform(named, lambda x, i: span(named, x, i)))
+    enough = _bind(_word_hashes(), lambda hashes: F.when(F.size(hashes) >= min_words, found(hashes)))
+    return docs.select("doc", F.explode(enough).alias("x")).select("doc", "x.*")
+
+
+def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc, first, last``: runs of places in each document of ``docs`` (``doc, text``) from which
+    ``min_words`` words stand earlier too. The order of ``doc`` says what is earlier."""
+    found = written(spans(docs, min_words), "spans")
+    shared = written(found.groupBy("print").agg(F.count("*").alias("n"), (F.min("span") != F.max("span")).alias("differ"))
+                     .where("n > 1").select("print", "differ"), "shared-prints")
+    found = written(found.join(shared, "print"), "shared-spans")
+    place = F.struct("doc", "first", "last")
+    kinds = written(found.groupBy("print", "span", "differ").agg(F.min(place).alias("earliest"), F.count("*").alias("n")),
+                    "span-kinds")
+    again = found.join(kinds.where("n > 1").select("print", "span", "earliest"), ["print", "span"]).where(
+        place > F.col("earliest")).select("doc", "first", "last")
+
+    ends = kinds.where("differ").groupBy("earliest.doc").agg(F.collect_list(F.struct(
+        "earliest.first", "earliest.last")).alias("spans"))
+    windows = written(
+        docs.join(ends, "doc").select("doc", F.explode(_bind(_word_hashes(), lambda hashes: F.flatten(F.transform(
+            "spans", lambda s: F.transform(F.sequence(s["first"], s["last"]), lambda first: F.struct(
+                first.alias("first"), F.xxhash64(F.slice(hashes, first + 1, min_words)).alias("window"))))))).alias("x"))
+        .select("doc", "x.*"), "windows")
+    start = F.struct("doc", "first")
+    earliest = (windows.groupBy("window").agg(F.min(start).alias("earliest"), F.max(start).alias("latest"))
+                .where("earliest != latest").select("window", "earliest"))
+    single = windows.join(earliest, "window").where(start > F.col("earliest")).select(
+        "doc", "first", F.col("first").alias("last"))
+    return again.union(single)
 
 
 def _without(text: Column, gone: Column) -> Column:
@@ -97,10 +129,10 @@ def _without(text: Column, gone: Column) -> Column:
     return F.element_at(F.transform(F.array(parts), cut), 1)
 
 
-def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                          min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with the later copies of repeated passages cut from ``text``, and a new last
-    column ``n_deleted_words``.
+def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS,
+                          count: str = "n_deleted_words") -> DataFrame:
+    """``docs`` with the later copies of repeated passages cut from ``text``, and their number of
+    words in a last column called ``count`` (an old column of that name is left out).
 
     The smallest key holds the first occurrence, and within a text the earlier words. Under
     equal keys texts are ordered by hash; rows equal in key and text are one document and
@@ -109,14 +141,20 @@ def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     and empty texts stay as they are.
     """
     doc = F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("hash"))
+    known = repeated_windows(docs.select(doc.alias("doc"), F.col(text).alias("text")), min_words)
+    found = written(known.distinct().groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs")),
+                    "repeats")
+
+    def gone(run: Column, i: Column) -> Column:
+        low = F.greatest(run["first"], F.get("runs", i - 1)["last"] + min_words)
+        high = run["last"] + min_words - 1
+        return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+    places = found.select("doc", F.flatten(F.transform("runs", gone)).alias("gone"))
     rows = docs.select(F.struct("*").alias("row"), doc.alias("doc"), F.col(text).alias("text"))
-    found = _written(repeated_words(rows.select("doc", "text"), min_words), "repeats")
-    gone = _around(F.col("starts"), 0, min_words - 1, F.lit(2 ** 31 - 1))
-    joined = rows.withColumn("at", _identity()).join(found.select("at", gone.alias("gone")), "at", "left")
-    return joined.select(
+    return rows.join(places, "doc", "left").select(
         *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("gone"))).alias(c)
-          if c == text else F.col("row")[c].alias(c) for c in docs.columns],
-        F.coalesce(F.size("gone"), F.lit(0)).alias("n_deleted_words"))
+          if c == text else F.col("row")[c].alias(c) for c in docs.columns if c != count],
+        F.coalesce(F.size("gone"), F.lit(0)).alias(count))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

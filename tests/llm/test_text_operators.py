@@ -128,10 +128,22 @@ def test_passages_inside_lines_are_cut_and_line_ends_stay(spark):
     assert [got[i]["text"] for i in range(5)] == [rows[0][1], "  three four\nfive", "six", "seven \u2028\neight", rows[4][1]]
 
 
-@pytest.mark.parametrize("period", line_dedup.COVERS)
-def test_covers_give_every_shift(period):
-    cover = line_dedup.COVERS[period]
-    assert {(a - b) % period for a in cover for b in cover} == set(range(period))
+@pytest.mark.parametrize("min_words", [1, 2, 5, 12])
+def test_short_passages_match_brute_force(spark, min_words):
+    """Few different words, so that places tie and passages overlap in every way."""
+    r = random.Random(min_words)
+    texts = [" ".join(r.choice("abc" if min_words > 2 else "abcdefghijklmnop") for _ in range(r.randint(0, 40))) for _ in range(30)]
+    first, gone = {}, set()
+    for d, text in enumerate(texts):
+        words = text.split()
+        for i in range(len(words) - min_words + 1):
+            if first.setdefault(tuple(words[i:i + min_words]), (d, i)) < (d, i):
+                gone |= {(d, k) for k in range(i, i + min_words)}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("n_deleted_words", F.lit("old"))
+    got = by_id(line_dedup.delete_repeated_lines(df, min_words=min_words))
+    for d, text in enumerate(texts):
+        left = [w for i, w in enumerate(text.split()) if (d, i) not in gone]
+        assert (got[d]["text"].split(), got[d]["n_deleted_words"]) == (left, len(text.split()) - len(left)), d
 
 
 # Near duplicates
