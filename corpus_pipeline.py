@@ -3,14 +3,18 @@
 ``STAGES`` lists them in order. Each takes ``(spark, docs, tables_dir)`` and returns a
 DataFrame; :func:`run` writes each result as Parquet and gives it, reread, to the next.
 All but the last return the columns of ``documents``.
+
+Null, empty and blank texts have no words, so the quality rules reject them. Repeated rows are
+copies: of each group the row that comes first in the files stays. Rows without an id are
+treated like others. An empty table passes through all stages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorewatch.llm.common import read_table
+from scorewatch.llm.common import read_table, written
 from scorewatch.llm.decontaminate import find_leaks
 from scorewatch.llm.jaccard_join import near_duplicates
 from scorewatch.llm.line_dedup import delete_repeated_lines
@@ -19,13 +23,26 @@ from scorewatch.llm.quality import judge_documents
 from scorewatch.session import work_dir
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a number for each row, as ids may repeat or be missing. The numbers are
-    the same each time a stage's input files are read."""
-    name = "row"
+def _unused(docs: DataFrame, name: str) -> str:
     while name in docs.columns:
         name += "_"
-    return docs.withColumn(name, F.monotonically_increasing_id()), name
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, as ids may repeat or be missing.
+
+    The number is the row's place in its file, after a number for the file. However many tasks
+    read the files, and however often, each row keeps its number.
+    """
+    if not docs.inputFiles():
+        docs = written(docs, "documents")
+    path, row = F.col("_metadata.file_path"), _unused(docs, "row")
+    files = written(docs.select(path.alias("_path")).distinct().withColumn(
+        "_file", F.row_number().over(Window.orderBy("_path"))), "files")
+    placed = docs.select("*", path.alias("_path"), F.col("_metadata.row_index").alias("_index"))
+    return placed.join(files, "_path").withColumn(
+        row, F.shiftleft(F.col("_file").cast("long"), 36) + F.col("_index")).select(*docs.columns, row), row
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,10 +54,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Passages that earlier documents hold are cut; a document that held nothing else goes."""
-    cut = delete_repeated_lines(docs)
-    left = cut.where((F.col("n_deleted_words") == 0) | (F.trim("text") != ""))
+    gone = _unused(docs, "n_deleted_words")
+    cut = delete_repeated_lines(docs, count=gone)
+    left = cut.where((F.col(gone) == 0) | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(F.col("n_deleted_words") == 0, F.col("n_chars"))
+        left = left.withColumn("n_chars", F.when(F.col(gone) == 0, F.col("n_chars"))
                                .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)
 
