@@ -3,7 +3,7 @@
 A passage is a run of at least ``min_words`` words, across line ends or inside a line. It is
 found by winnowing: every window of that size names the place of its smallest word hash, and the
 words there are its fingerprint. Equal windows name the same place, so a shared passage is sure
-to have a fingerprint in both texts, though only one place in sixteen is chosen.
+to have a fingerprint in both texts, though only about one place in twenty is chosen.
 
 Neighbouring windows that name one place stretch over a span. Equal spans are matched as a whole.
 Only where spans around one fingerprint differ, at the ends of shared passages, matches are
@@ -39,31 +39,32 @@ def _place(value: Column) -> Column:
     return value.bitwiseAND(F.lit(PLACES)).cast("int")
 
 
-def _named(hashes: Column, steps: int) -> Column:
-    """For each window of ``2 ** steps`` words its smallest hash, with the place in the low bits."""
+def _named(hashes: Column, window: int) -> Column:
+    """For each ``window`` of words its smallest hash, with the place in the low bits."""
     def with_next(gap: int):
         return lambda values: F.transform(values, lambda x, i: F.least(x, F.get(values, i + gap)))
-    least = F.transform(hashes, lambda w, i: w.bitwiseAND(F.lit(~PLACES)).bitwiseOR(i.cast("long")))
-    for step in range(steps):
-        # The least of twice as many places, from two neighbouring halves.
-        least = _bind(least, with_next(2 ** step))
+    least, size = F.transform(hashes, lambda w, i: w.bitwiseAND(F.lit(~PLACES)).bitwiseOR(i.cast("long"))), 1
+    while size < window:
+        # The least of more places, from two windows that meet or overlap.
+        gap = min(size, window - size)
+        least, size = _bind(least, with_next(gap)), size + gap
     return least
 
 
 def spans(docs: DataFrame, min_words: int) -> DataFrame:
     """``doc, first, last, print, span``: for each place named in a text, the first and last of the
     windows that name it, the hash of the words there, and that of all words of these windows."""
-    steps = (2 * (min_words + 1) // 3).bit_length() - 1
-    length = min_words - 2 ** steps + 1  # words in a fingerprint
+    length = max(1, min_words // 6)  # words in a fingerprint
+    window = min_words - length + 1  # places where it may begin
 
     def found(hashes: Column) -> Column:
         last = F.size(hashes) - min_words
-        named = F.array_distinct(F.slice(_named(hashes, steps), F.lit(1), last + 1))
+        named = F.array_distinct(F.slice(_named(hashes, window), F.lit(1), last + 1))
 
         def first(named: Column, i: Column) -> Column:
             """A window names the next place when its word enters and is smaller, or when the old one leaves."""
             own, before = F.get(named, i), F.get(named, i - 1)
-            return F.when(own < before, _place(own) - (2 ** steps - 1)).when(own > before, _place(before) + 1)
+            return F.when(own < before, _place(own) - (window - 1)).when(own > before, _place(before) + 1)
 
         def span(named: Column, x: Column, i: Column) -> Column:
             ends = F.struct(F.coalesce(first(named, i), F.lit(0)).alias("first"),
