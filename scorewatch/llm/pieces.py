@@ -26,7 +26,7 @@ from scorewatch.llm.common import map_batches, read_table
 
 SPACE = "▁"
 _STRETCH = re.compile(" +[^ ]*")
-#: Words whose ids a worker remembers.
+#: Words after which a worker begins to forget those that don't come again.
 KNOWN_WORDS = 400_000
 
 
@@ -55,7 +55,9 @@ class PieceModel:
             if len(p) > 2:
                 ends.setdefault(p[-3:], {2} if p[-2:] in ends else set()).add(len(p))
         self.sizes = {k: sorted(v, reverse=True) for k, v in ends.items()}
+        # The ids of recent words, and of those before them.
         self._words: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _merge(self, text: str) -> list[str]:
         """The pieces of a short string, by merging the best pair again and again."""
@@ -147,12 +149,15 @@ class PieceModel:
         text, known = text.replace(SPACE, " "), self._words
         plain = "  " not in text and text[0] != " " != text[-1]
         stretches = text.split(" ") if plain else [x[1:] for x in _STRETCH.findall(" " + text)]
-        new = [w for w in set(stretches) if w not in known]
-        if len(known) + len(new) > KNOWN_WORDS:
-            known.clear()
-            new = set(stretches)
+        if len(known) > KNOWN_WORDS:
+            self._older, self._words = known, {}
+            known = self._words
         step = 4 * self.longest
-        for word in new:
+        for word in set(stretches).difference(known):
+            ids = self._older.get(word)
+            if ids is not None:
+                known[word] = ids
+                continue
             characters = (SPACE + word).replace(" ", SPACE)
             slices = (characters[i:i + step] for i in range(0, len(characters), step))
             known[word] = np.array([i for part in self.stream(slices) for i in part], np.int32).tobytes()
