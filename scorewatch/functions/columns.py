@@ -57,15 +57,16 @@ def feature_problem(cols: Sequence) -> Column:
             .when(any_inf, F.lit("infinite_feature")))
 
 
-def hash_split_bucket(id_col, seed: int) -> Column:
-    """Bucket 0..9999 from the first 8 hex digits of md5('<seed>:' || id).
-
-    A null id hashes as the empty text. The bucket depends only on the id, so all
-    rows of one id share a bucket whatever the partitioning.
-    """
+def id_hash(id_col, seed: int) -> Column:
+    """The first 8 hex digits of md5('<seed>:' || id) as a number. A null id hashes as the empty
+    text. It depends only on the id, whatever the partitioning."""
     text = F.concat(F.lit(f"{seed}:"), F.coalesce(_col(id_col), F.lit("")))
-    head = F.substring(F.md5(text), 1, 8)
-    return F.conv(head, 16, 10).cast("bigint") % 10000
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+
+
+def hash_split_bucket(id_col, seed: int) -> Column:
+    """Bucket 0..9999 of an id: all its rows share one."""
+    return id_hash(id_col, seed) % 10000
 
 
 def normalized_score(col) -> Column:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -30,7 +31,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorewatch.sources.files import exists, file_versions, remove_own
+from scorewatch.sources.files import exists, file_versions, remove_own, replace_file
 
 FOREST_CLASS = "org.apache.spark.ml.classification.RandomForestClassificationModel"
 TREE_CLASS = "org.apache.spark.ml.classification.DecisionTreeClassificationModel"
@@ -339,6 +340,23 @@ def export_model(spark: SparkSession, tables: ParameterTables, model: str, path:
     return entry
 
 
+def publish_model(spark: SparkSession, assembled: PipelineModel, folder: str) -> str:
+    """Make ``assembled`` the model that :func:`published_model` gives for ``folder``.
+
+    It is saved whole beside earlier ones first. Then one small file that names the model in force
+    is replaced in a single step, so readers get the old model or the new one, never a part.
+    """
+    version = uuid.uuid4().hex
+    assembled.write().save(f"{folder}/versions/{version}")
+    replace_file(spark, f"{folder}/current", version)
+    return version
+
+
+def published_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The model in force in ``folder``, with its feature order."""
+    return PipelineModel.load(f"{folder}/versions/{spark.read.text(f'{folder}/current').first()['value']}")
+
+
 def parameter_tables(spark: SparkSession, tables_dir: str) -> ParameterTables:
     from scorewatch.sources.tables import read_table
 

@@ -3,6 +3,8 @@ on local disks and on cluster file systems. Only metadata passes the driver."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -41,6 +43,21 @@ def move(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def replace_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one step: readers see the old content or the new one."""
+    fs, p = _fs(spark, f"{path}.new-{uuid.uuid4().hex}")
+    out = fs.create(p, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    kind = getattr(hadoop, "Options$Rename")
+    overwrite = sc._gateway.new_array(kind, 1)
+    overwrite[0] = kind.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration()).rename(
+        fs.makeQualified(p), fs.makeQualified(hadoop.Path(path)), overwrite)
+
+
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     fs, p = _fs(spark, path)
     fs.setTimes(p, int(millis), -1)
