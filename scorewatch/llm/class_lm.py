@@ -7,7 +7,8 @@ fit best. Only words too rare to have a context of their own, and unseen ones, b
 a class by their ending. A text's probability is the product of class transitions and of word emissions:
 ``P(word | before) = P(class | class before) * P(word | class)``. Transitions are
 smoothed with class frequencies, and emissions keep a discounted share for words that
-training never saw.
+training never saw. Those share it by their spelling, learnt from the words seen once, so that
+the probabilities of all words, however many, sum to one at most.
 
 Word counts, word bigrams and the classes of words cover the whole training corpus and stay
 distributed. Only tables of fixed size (the frequent words, the class bigrams) are held in memory.
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from scorewatch.llm.common import map_batches, read_table
 from scorewatch.session import work_dir
+from scorewatch.sources.files import remove_own
 
 #: Words that are clustered one by one, endings that stand for rare words, and classes.
 CLUSTERED, ENDINGS, CLASSES = 1500, 16, 48
@@ -205,6 +207,7 @@ def cluster(bigrams: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, np.nd
     start = exchange(table.reshape(size, size))
     classes = vocabulary.select("id", _values(start, kind("id")).cast("int").alias("class"))
     endings, best, rise = start[CLUSTERED:], None, 0.0
+    contexts_of = None
     for number in range(JOINT_PASSES + 1):
         def side(name: str, classes: DataFrame = classes, endings: np.ndarray = endings) -> tuple[DataFrame, Column]:
             ending = _ending(F.col(name))
@@ -219,7 +222,9 @@ def cluster(bigrams: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, np.nd
                      (F.col("a.class") + CLASSES).alias("side")))).alias("x")).select("x.*", "n")
         folder = work_dir(spark, "word-contexts")
         around.groupBy("id", "class", "side").agg(F.sum("n").alias("n")).write.parquet(folder)
-        around = spark.read.parquet(folder)
+        if contexts_of:
+            remove_own(spark, contexts_of)
+        around, contexts_of = spark.read.parquet(folder), folder
         pairs = np.zeros((CLASSES, CLASSES))
         for r in around.where(F.col("side") < CLASSES).groupBy("class", "side").agg(F.sum("n").alias("n")).collect():
             pairs[r["class"], r["side"]] = r["n"]
@@ -241,6 +246,43 @@ def cluster(bigrams: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, np.nd
     return best[1:]
 
 
+def _byte_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte follows another in the words; a space stands between them."""
+    found = np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        for start in range(0, batch.num_rows, 50_000):
+            text = np.frombuffer(b" " + b" ".join(batch.column(0).slice(start, 50_000).to_pylist()) + b" ", np.uint8)
+            found += np.bincount(text[:-1].astype(np.int64) * 256 + text[1:], minlength=1 << 16)
+    pair = np.flatnonzero(found)
+    yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(found[pair])], ["pair", "n"])
+
+
+def spelling(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(log10 chance of each byte after another, chance of each ending) of words that are spelt byte
+    by byte, from the counts of byte pairs. The chances of all words together are one at most."""
+    chance = (pairs + 0.01) / (pairs + 0.01).sum(1, keepdims=True)
+    space = END[0]
+    inner = chance.copy()
+    inner[space] = inner[:, space] = 0
+    first = chance[space].copy()
+    first[space] = 0
+    # How often a word passes each byte, on average, and how often it ends there.
+    passed = np.linalg.solve(np.eye(256) - inner.T, first)
+    last = passed * chance[:, space]
+    return np.log10(chance), np.bincount(np.arange(256) % ENDINGS, last, ENDINGS)
+
+
+def _spelt(word: Column, table: np.ndarray) -> Column:
+    """The log10 chance of a word's spelling."""
+    values = F.split(F.lit(",".join(f"{x:.6f}" for x in table.ravel())), ",").cast("array<double>")
+
+    def byte(i: Column) -> Column:
+        return F.conv(F.hex(F.substring(spaced, i, F.lit(1))), 16, 10).cast("int")
+    spaced = F.concat(F.lit(END), word, F.lit(END))
+    return F.aggregate(F.sequence(F.lit(1), F.octet_length(word) + 1), F.lit(0.0), lambda total, i: total + F.get(
+        values, byte(i) * 256 + byte(i + 1)))
+
+
 class Model:
     """What scoring needs besides the counts and classes of rare words; all tables are of fixed size."""
 
@@ -250,7 +292,7 @@ class Model:
         single = (into + 1) / (into.sum() + CLASSES)
         weight = np.where(out > 0, BIGRAM_WEIGHT, 0.0)[:, None]
         self.transition = np.log10(weight * pairs / np.maximum(out, 1)[:, None] + (1 - weight) * single)
-        # Each ending keeps room for one unseen word.
+        # Each ending keeps room for unseen words, which share it by their spelling.
         self.size = into + np.bincount(endings, minlength=CLASSES)
         self.unseen = (discount * rare_words + 1) / self.size[endings]
         self.place = {w: i for i, w in enumerate(known)}
@@ -305,10 +347,12 @@ def _scorer(shared):
 
 def fit_and_score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Learn from the documents that aren't ``held_out`` and score all: ``key, held_out, n_tokens,
-    n_known, train_tokens, base_score, score``.
+    n_known, train_tokens, base_score, score, unseen_score``.
 
     Scores are log10 probabilities of the whole text with its end. ``base_score`` is that of
-    single words with one added to each count. Null texts are empty: only their end is
+    single words with one added to each count. It gives every unseen word the room of one, while
+    ``score`` gives each only its share, by its spelling. ``unseen_score`` is the part of ``score``
+    for the unseen words within their classes: leave it out to compare known words alone. Null texts are empty: only their end is
     scored. Repeated rows are scored each, and count as often in training. A null
     ``held_out`` is false. Without training texts every word is unseen.
     """
@@ -334,6 +378,12 @@ def fit_and_score(docs: DataFrame, held_out: Column, key: str = "doc_id", text:
         rare_words[r.ending] = r.rare
     discount = once / (once + 2 * twice) if once and twice else 0.5
 
+    bytes_after = np.zeros(1 << 16)
+    for r in map_batches(counts.where("n = 1").select("word"), _byte_pairs, "pair long, n long").groupBy("pair").agg(
+            F.sum("n").alias("n")).collect():
+        bytes_after[r["pair"]] = r["n"]
+    letters, ends_in = spelling(bytes_after.reshape(256, 256))
+
     numbers = Numbers([w for w, n in known.items() if n >= MIN_COUNT])
     shared = spark.sparkContext.broadcast(numbers)
     folder = work_dir(spark, "word-bigrams")
@@ -353,12 +403,13 @@ def fit_and_score(docs: DataFrame, held_out: Column, key: str = "doc_id", text:
     own = F.coalesce("class", _values(endings, ending)).cast("int")
     joined = scored.join(classed, "word", "left")
     emission = F.when(n > 0, F.log10((n - F.when(n < MIN_COUNT, discount).otherwise(0.0)) / _values(model.size, own))
-                      ).otherwise(F.log10(_values(model.unseen, ending)))
+                      ).otherwise(F.log10(_values(model.unseen / ends_in, ending)) + _spelt(F.col("word"), letters))
     sums = joined.groupBy("row").agg(
         F.max("key").alias("key"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("known") + F.when(n > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + F.col("times") * F.log10((n + 1) / F.lit(float(total + distinct + 1)))).alias("base_score"),
         F.sum(F.col("score") + F.when(F.col("times") > 0, F.col("times") * emission).otherwise(0.0)).alias("score"),
+        F.sum(F.when((F.col("times") > 0) & (n == 0), F.col("times") * emission).otherwise(0.0)).alias("unseen_score"),
         F.max("open").alias("open"),
         F.array_sort(F.collect_list(F.when(F.col("times") > 0, F.struct("place", own.alias("class"))))).alias("rare"))
 
@@ -369,7 +420,7 @@ def fit_and_score(docs: DataFrame, held_out: Column, key: str = "doc_id", text:
         model.transition.ravel(), class_of(F.shiftright(x, 32)) * CLASSES + class_of(x.bitwiseAND(F.lit(2 ** 32 - 1)))))
     sums = sums.withColumn("score", F.col("score") + between)
     return sums.select(F.col("key").alias(key), "held_out", "n_tokens", "n_known",
-                       F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+                       F.lit(total).cast("long").alias("train_tokens"), "base_score", "score", "unseen_score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

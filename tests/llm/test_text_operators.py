@@ -6,6 +6,7 @@ All texts and dialogues here are made up for the tests.
 import base64
 import gzip
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -378,3 +379,28 @@ def test_words_beyond_the_most_frequent_are_clustered_by_their_neighbours(spark)
 def test_model_folder_is_a_parameter(tmp_path):
     source = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     assert pieces.read_model(source) == pieces.read_model()
+
+
+def test_spellings_of_all_words_sum_to_one():
+    """Words of three letters: all up to a length that hardly any exceeds."""
+    pairs = np.zeros((256, 256))
+    text = b" ab abb b ac cab a ba "
+    np.add.at(pairs, (np.frombuffer(text[:-1], np.uint8), np.frombuffer(text[1:], np.uint8)), 100)
+    log, ends = class_lm.spelling(pairs)
+    chance = {b: 10 ** log[ord(" "), b] for b in b"abc"}
+    total = 0.0
+    for _ in range(40):
+        total += sum(c * 10 ** log[b, ord(" ")] for b, c in chance.items())
+        chance = {b: sum(c * 10 ** log[a, b] for a, c in chance.items()) for b in b"abc"}
+    assert 0.95 < total <= 1 and ends.sum() == pytest.approx(1, abs=1e-2)
+
+
+def test_many_unseen_words_share_one_probability(spark):
+    """Texts that differ in one unseen word only: together they are no likelier than certain."""
+    seen = [(i, f"the cat{i % 7} sat on the mat{i} and slept", False) for i in range(60)]
+    new = ["the " + "".join(x) for x in itertools.product("abcdmst", repeat=4)]
+    df = spark.createDataFrame(seen + [(1000 + i, t, True) for i, t in enumerate(new)], "doc_id long, text string, held boolean")
+    got = class_lm.fit_and_score(df, F.col("held")).where("held_out").collect()
+    assert len(got) == len(new) and sum(10 ** r["score"] for r in got) < 0.5
+    likely = {r["doc_id"]: r["score"] for r in got}
+    assert likely[1000 + new.index("the matt")] > likely[1000 + new.index("the dddd")]
