@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.llm.common import map_batches, read_table
+from scorewatch.llm.common import map_batches, read_table, written
 from scorewatch.session import work_dir
 from scorewatch.sources.files import remove_own
 
@@ -36,6 +36,10 @@ CLUSTERED, ENDINGS, CLASSES = 1500, 16, 48
 MIN_COUNT = 3
 #: Words whose counts and classes every worker knows; all others are looked up by a join.
 KNOWN = 100_000
+#: Hashed words have numbers from here on.
+HASHED = 1 << 62
+#: Bits that tell, by their hash, which words have a class of their own (16 MB).
+SEATS = 1 << 27
 #: Passes over the frequent words, and at most over all words; moves become rare after a few.
 PASSES, JOINT_PASSES = 6, 3
 #: Another pass over all words must have raised the likelihood by this share of the last rise.
@@ -66,10 +70,30 @@ class Numbers:
             others[:] = [words[i] for i in rest.tolist()]
             ending = np.fromiter((w[-1] % ENDINGS for w in others), np.int64, len(rest))
             hashed = (pd.util.hash_array(others) >> np.uint64(2)).astype(np.int64)
-            found[rest] = hashed // ENDINGS * ENDINGS + ending + (1 << 62)
+            found[rest] = hashed // ENDINGS * ENDINGS + ending + HASHED
         return found
 
 
+def seats(vocabulary: DataFrame) -> np.ndarray:
+    """A bit for the hash of each word in ``vocabulary`` (``id``)."""
+    taken = vocabulary.where(F.col("id") >= HASHED).select(F.expr(f"shiftright(id, 4) & {SEATS - 1}").alias("seat"))
+    found = taken.groupBy(F.shiftright("seat", 6).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, int(seat & 63)))").alias("bits")).toArrow()
+    out = np.zeros(SEATS // 64, np.int64)
+    out[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return out
+
+
+def fold_rare(found: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """Word numbers in which words without a class of their own are nothing but their ending. Words
+    that share a taken seat stay as they are; the join with all classes tells them apart."""
+    rest = np.flatnonzero(found >= HASHED)
+    seat = found[rest] >> 4 & SEATS - 1
+    rest = rest[taken[seat >> 6] >> (seat & 63) & 1 == 0]
+    found[rest] = found[rest] % ENDINGS + HASHED
+    return found
+
+
 def exchange(bigrams: np.ndarray, classes: int = CLASSES, passes: int = PASSES) -> np.ndarray:
     """The class of each type, from the counts of neighbouring types (row: before).
 
@@ -140,13 +164,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield out()
 
 
-def _neighbours(shared):
+def _neighbours(shared, seated):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = shared.value
+        numbers, taken = shared.value, seated.value
         for batch in batches:
             for start in range(0, batch.num_rows, 2048):
                 words = [END, *chain.from_iterable(tokens(t.as_py()) for t in batch.column(0).slice(start, 2048))]
-                distinct, place = np.unique(numbers.of(words), return_inverse=True)
+                distinct, place = np.unique(fold_rare(numbers.of(words), taken), return_inverse=True)
                 pair, n = np.unique(place[:-1] * len(distinct) + place[1:], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(distinct[pair // len(distinct)]), pa.array(distinct[pair % len(distinct)]),
@@ -243,6 +267,7 @@ def cluster(bigrams: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, np.nd
         for r in chosen.where("id < 0").collect():
             endings[-1 - r["id"]] = r["class"]
         classes = chosen.where("id >= 0")
+    remove_own(spark, contexts_of)
     return best[1:]
 
 
@@ -386,11 +411,15 @@ def fit_and_score(docs: DataFrame, held_out: Column, key: str = "doc_id", text:
 
     numbers = Numbers([w for w, n in known.items() if n >= MIN_COUNT])
     shared = spark.sparkContext.broadcast(numbers)
+    numbered = written(map_batches(counts.where(F.col("n") >= MIN_COUNT), _numbered(shared),
+                                   "id long, word binary, n long"), "numbered-words")
+    # Pairs of rare words are counted by their endings from the start, or they'd be most of all pairs.
+    seated = spark.sparkContext.broadcast(seats(numbered))
     folder = work_dir(spark, "word-bigrams")
-    (map_batches(training, _neighbours(shared), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-     .write.parquet(folder))
-    numbered = map_batches(counts.where(F.col("n") >= MIN_COUNT), _numbered(shared), "id long, word binary, n long")
+    (map_batches(training, _neighbours(shared, seated), "a long, b long, n long").groupBy("a", "b")
+     .agg(F.sum("n").alias("n")).write.parquet(folder))
     classes, endings, pairs = cluster(spark.read.parquet(folder), numbered.select("id"))
+    remove_own(spark, folder)
     of = endings[np.fromiter((w[-1] % ENDINGS for w in known), np.int64, len(known))]
     ranked = classes.where(F.col("id") < KNOWN * ENDINGS).toArrow()
     of[ranked.column("id").to_numpy() // ENDINGS] = ranked.column("class").to_numpy()
