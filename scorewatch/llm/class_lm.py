@@ -2,8 +2,9 @@
 
 Exchange clustering moves words between classes until the likelihood of the class
 bigrams stops rising. The most frequent words are moved one by one and give the classes
-their start; then all words move at once, each to the class that its neighbours' classes
-fit best. Only words too rare to have a context of their own, and unseen ones, belong to
+their start; then all frequent words move at once, each to the class that its neighbours' classes
+fit best, until that no longer pays. With those classes settled, every other word takes the class
+that fits its neighbours. Only words too rare to have a context of their own, and unseen ones, belong to
 a class by their ending. A text's probability is the product of class transitions and of word emissions:
 ``P(word | before) = P(class | class before) * P(word | class)``. Transitions are
 smoothed with class frequencies, and emissions keep a discounted share for words that
@@ -30,20 +31,18 @@ from scorewatch.llm.common import map_batches, read_table, written
 from scorewatch.session import work_dir
 from scorewatch.sources.files import remove_own
 
-#: Words that are clustered one by one, endings that stand for rare words, and classes.
-CLUSTERED, ENDINGS, CLASSES = 1500, 16, 48
+#: Words that are clustered one by one, frequent words in all, endings that stand for other words, and classes.
+CLUSTERED, FREQUENT, ENDINGS, CLASSES = 1500, 8192, 16, 48
 #: Words from this count on get a class by their neighbours.
 MIN_COUNT = 3
 #: Words whose counts and classes every worker knows; all others are looked up by a join.
 KNOWN = 100_000
 #: Hashed words have numbers from here on.
 HASHED = 1 << 62
-#: Bits that tell, by their hash, which words have a class of their own (16 MB).
-SEATS = 1 << 27
-#: Passes over the frequent words, and at most over all words; moves become rare after a few.
-PASSES, JOINT_PASSES = 6, 3
-#: Another pass over all words must have raised the likelihood by this share of the last rise.
-WORTHWHILE = 0.1
+#: Passes over the words one by one, and at most over all frequent words; moves become rare after a few.
+PASSES, JOINT_PASSES = 6, 20
+#: Passes go on while one raises the likelihood by this share of the first rise.
+WORTHWHILE = 0.02
 #: The weight of the class bigram against the class frequency.
 BIGRAM_WEIGHT = 0.9
 #: The end of a text as a word: no word holds a space.
@@ -74,26 +73,6 @@ class Numbers:
         return found
 
 
-def seats(vocabulary: DataFrame) -> np.ndarray:
-    """A bit for the hash of each word in ``vocabulary`` (``id``)."""
-    taken = vocabulary.where(F.col("id") >= HASHED).select(F.expr(f"shiftright(id, 4) & {SEATS - 1}").alias("seat"))
-    found = taken.groupBy(F.shiftright("seat", 6).alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, int(seat & 63)))").alias("bits")).toArrow()
-    out = np.zeros(SEATS // 64, np.int64)
-    out[found.column("at").to_numpy()] = found.column("bits").to_numpy()
-    return out
-
-
-def fold_rare(found: np.ndarray, taken: np.ndarray) -> np.ndarray:
-    """Word numbers in which words without a class of their own are nothing but their ending. Words
-    that share a taken seat stay as they are; the join with all classes tells them apart."""
-    rest = np.flatnonzero(found >= HASHED)
-    seat = found[rest] >> 4 & SEATS - 1
-    rest = rest[taken[seat >> 6] >> (seat & 63) & 1 == 0]
-    found[rest] = found[rest] % ENDINGS + HASHED
-    return found
-
-
 def exchange(bigrams: np.ndarray, classes: int = CLASSES, passes: int = PASSES) -> np.ndarray:
     """The class of each type, from the counts of neighbouring types (row: before).
 
@@ -164,13 +143,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield out()
 
 
-def _neighbours(shared, seated):
+def _neighbours(shared):
+    """Counts pairs of neighbours. All but the frequent words are nothing but their ending."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, taken = shared.value, seated.value
+        numbers = shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, 2048):
                 words = [END, *chain.from_iterable(tokens(t.as_py()) for t in batch.column(0).slice(start, 2048))]
-                distinct, place = np.unique(fold_rare(numbers.of(words), taken), return_inverse=True)
+                found = numbers.of(words)
+                found = np.where(found < FREQUENT * ENDINGS, found, found % ENDINGS + HASHED)
+                distinct, place = np.unique(found, return_inverse=True)
                 pair, n = np.unique(place[:-1] * len(distinct) + place[1:], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(distinct[pair // len(distinct)]), pa.array(distinct[pair % len(distinct)]),
@@ -178,6 +160,26 @@ def _neighbours(shared, seated):
     return count
 
 
+def _surroundings(shared):
+    """Counts the classes before and after each word that isn't frequent (``id, around, n``)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, of, endings = shared.value
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2048):
+                words = [END, *chain.from_iterable(tokens(t.as_py()) for t in batch.column(0).slice(start, 2048)), END]
+                found = numbers.of(words)
+                frequent = found < FREQUENT * ENDINGS
+                kind = endings[found % ENDINGS]
+                kind[frequent] = of[found[frequent] // ENDINGS]
+                at = np.flatnonzero(~frequent[1:-1]) + 1
+                distinct, place = np.unique(found[at], return_inverse=True)
+                around, n = np.unique((place * CLASSES + kind[at - 1]) * CLASSES + kind[at + 1], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(distinct[around // CLASSES ** 2]), pa.array((around % CLASSES ** 2).astype(np.int32)),
+                     pa.array(n, pa.int64())], ["id", "around", "n"])
+    return count
+
+
 def _numbered(shared):
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,10 +201,15 @@ def _likelihood(pairs: np.ndarray) -> float:
                for sign, n in ((1, pairs), (-1, pairs.sum(0)), (-1, pairs.sum(1))))
 
 
+def _fit(pairs: np.ndarray) -> np.ndarray:
+    """How well each class (column) fits a neighbour's: those after it first, then those before it."""
+    log = np.log(pairs + 1)
+    return np.vstack([(log - np.log(pairs.sum(1) + CLASSES)[:, None]).T, log - np.log(pairs.sum(0) + CLASSES)])
+
+
 def _chooser(pairs: np.ndarray):
     """Gives each word the class in which its neighbours are likeliest."""
-    log = np.log(pairs + 1)
-    fit = np.vstack([(log - np.log(pairs.sum(1) + CLASSES)[:, None]).T, log - np.log(pairs.sum(0) + CLASSES)])
+    fit = _fit(pairs)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,6 +223,57 @@ def _chooser(pairs: np.ndarray):
     return choose
 
 
+def _settler(pairs: np.ndarray, endings: np.ndarray):
+    """Gives words that aren't frequent their class (``id, class``), and tells how that changes the
+    class bigrams, in which their endings stood for them (``pair, n``)."""
+    fit = _fit(pairs)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        change = np.zeros((CLASSES, CLASSES))
+        for batch in batches:
+            lists, items = batch.column(1), batch.column(1).flatten()
+            row = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
+            before, after = np.divmod(items.field("around").to_numpy(), CLASSES)
+            n, ids = items.field("n").to_numpy(), batch.column(0).to_numpy()
+            seen = np.bincount(np.concatenate([row * 2 * CLASSES + after, row * 2 * CLASSES + CLASSES + before]),
+                               np.concatenate([n, n]), batch.num_rows * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+            chosen = (seen @ fit).argmax(1)
+            for of, sign in ((chosen, 1), (endings[ids % ENDINGS], -1)):
+                np.add.at(change, (before, of[row]), sign * n)
+                np.add.at(change, (of[row], after), sign * n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(chosen.astype(np.int32)), pa.nulls(len(ids), pa.int32()),
+                 pa.nulls(len(ids), pa.float64())], ["id", "class", "pair", "n"])
+        pair = np.flatnonzero(change)
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(len(pair), pa.int64()), pa.nulls(len(pair), pa.int32()), pa.array(pair.astype(np.int32)),
+             pa.array(change.ravel()[pair])], ["id", "class", "pair", "n"])
+    return settle
+
+
+def settle_others(training: DataFrame, numbers: Numbers, frequent: DataFrame, endings: np.ndarray,
+                  pairs: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """``(id, class)`` of all words that occur ``MIN_COUNT`` times or more, and their class bigrams.
+
+    Where two words that aren't frequent meet, each is counted beside the other's ending.
+    """
+    spark, of = training.sparkSession, np.zeros(FREQUENT, np.int64)
+    settled = frequent.toArrow()
+    of[settled.column("id").to_numpy() // ENDINGS] = settled.column("class").to_numpy()
+    shared = spark.sparkContext.broadcast((numbers, of, endings))
+    # Dealt by word once: both groupings then stay where they are.
+    around = (map_batches(training, _surroundings(shared), "id long, around int, n long").repartition("id")
+              .groupBy("id", "around").agg(F.sum("n").alias("n"))
+              .groupBy("id").agg(F.collect_list(F.struct("around", "n")).alias("around"), F.sum("n").alias("n"))
+              .where(F.col("n") >= MIN_COUNT).select("id", "around"))
+    others = written(map_batches(around, _settler(pairs, endings), "id long, class int, pair int, n double"),
+                     "other-word-classes")
+    pairs = pairs.copy()
+    for r in others.where("pair IS NOT NULL").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[divmod(r["pair"], CLASSES)] += r["n"]
+    return frequent.unionByName(others.where("id IS NOT NULL").select("id", "class")), np.maximum(pairs, 0)
+
+
 def cluster(bigrams: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """``(id, class)`` of each word in ``vocabulary`` (``id``), the classes of the endings that
     stand for all others, and the class bigrams, from the counts of word bigrams (``a, b, n``)."""
@@ -230,7 +288,7 @@ def cluster(bigrams: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, np.nd
     table[frequent.column("pair").to_numpy()] = frequent.column("n").to_numpy()
     start = exchange(table.reshape(size, size))
     classes = vocabulary.select("id", _values(start, kind("id")).cast("int").alias("class"))
-    endings, best, rise = start[CLUSTERED:], None, 0.0
+    endings, best, first = start[CLUSTERED:], None, 0.0
     contexts_of = None
     for number in range(JOINT_PASSES + 1):
         def side(name: str, classes: DataFrame = classes, endings: np.ndarray = endings) -> tuple[DataFrame, Column]:
@@ -255,9 +313,10 @@ def cluster(bigrams: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, np.nd
         value = _likelihood(pairs)
         if best and value <= best[0]:
             break
-        last, rise = rise, value - best[0] if best else 0.0
+        rise = value - best[0] if best else 0.0
+        first = first or rise
         best = value, classes, endings, pairs
-        if number == JOINT_PASSES or rise < WORTHWHILE * last:
+        if number == JOINT_PASSES or rise < WORTHWHILE * first:
             break
         folder = work_dir(spark, "word-classes")
         contexts = around.groupBy("id").agg(F.collect_list(F.struct("side", "n")).alias("around"))
@@ -312,13 +371,13 @@ class Model:
     """What scoring needs besides the counts and classes of rare words; all tables are of fixed size."""
 
     def __init__(self, known: dict[bytes, int], of: np.ndarray, endings: np.ndarray, pairs: np.ndarray,
-                 rare_words: np.ndarray, discount: float, total: int, distinct: int):
-        into, out = pairs.sum(0), pairs.sum(1)
-        single = (into + 1) / (into.sum() + CLASSES)
+                 sizes: np.ndarray, rare_words: np.ndarray, discount: float, total: int, distinct: int):
+        out = pairs.sum(1)
+        single = (sizes + 1) / (sizes.sum() + CLASSES)
         weight = np.where(out > 0, BIGRAM_WEIGHT, 0.0)[:, None]
         self.transition = np.log10(weight * pairs / np.maximum(out, 1)[:, None] + (1 - weight) * single)
         # Each ending keeps room for unseen words, which share it by their spelling.
-        self.size = into + np.bincount(endings, minlength=CLASSES)
+        self.size = sizes + np.bincount(endings, minlength=CLASSES)
         self.unseen = (discount * rare_words + 1) / self.size[endings]
         self.place = {w: i for i, w in enumerate(known)}
         self.of = of
@@ -395,12 +454,13 @@ def fit_and_score(docs: DataFrame, held_out: Column, key: str = "doc_id", text:
     ending = F.conv(F.hex(F.substring("word", -1, 1)), 16, 10).cast("int") % ENDINGS
     summary = counts.groupBy(ending.alias("ending")).agg(
         F.count("*").alias("words"), F.sum("n").alias("n"), F.count_if(F.col("n") < MIN_COUNT).alias("rare"),
+        F.sum(F.when(F.col("n") < MIN_COUNT, F.col("n")).otherwise(0)).alias("rare_tokens"),
         F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
     total, distinct = sum(r.n for r in summary), sum(r.words for r in summary)
     once, twice = sum(r.once for r in summary), sum(r.twice for r in summary)
-    rare_words = np.zeros(ENDINGS)
+    rare_words, rare_tokens = np.zeros(ENDINGS), np.zeros(ENDINGS)
     for r in summary:
-        rare_words[r.ending] = r.rare
+        rare_words[r.ending], rare_tokens[r.ending] = r.rare, r.rare_tokens
     discount = once / (once + 2 * twice) if once and twice else 0.5
 
     bytes_after = np.zeros(1 << 16)
@@ -413,20 +473,25 @@ def fit_and_score(docs: DataFrame, held_out: Column, key: str = "doc_id", text:
     shared = spark.sparkContext.broadcast(numbers)
     numbered = written(map_batches(counts.where(F.col("n") >= MIN_COUNT), _numbered(shared),
                                    "id long, word binary, n long"), "numbered-words")
-    # Pairs of rare words are counted by their endings from the start, or they'd be most of all pairs.
-    seated = spark.sparkContext.broadcast(seats(numbered))
     folder = work_dir(spark, "word-bigrams")
-    (map_batches(training, _neighbours(shared, seated), "a long, b long, n long").groupBy("a", "b")
-     .agg(F.sum("n").alias("n")).write.parquet(folder))
-    classes, endings, pairs = cluster(spark.read.parquet(folder), numbered.select("id"))
+    (map_batches(training, _neighbours(shared), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+     .write.parquet(folder))
+    frequent, endings, pairs = cluster(spark.read.parquet(folder),
+                                       numbered.where(F.col("id") < FREQUENT * ENDINGS).select("id"))
     remove_own(spark, folder)
+    classes, pairs = settle_others(training, numbers, frequent, endings, pairs)
+    classed = written(numbered.join(classes, "id").select("id", "word", "n", "class"), "classed-words")
+    # The words of each class; those without a class of their own count by their ending.
+    sizes = np.bincount(endings, rare_tokens, CLASSES)
+    for r in classed.groupBy("class").agg(F.sum("n").alias("n")).collect():
+        sizes[r["class"]] += r["n"]
     of = endings[np.fromiter((w[-1] % ENDINGS for w in known), np.int64, len(known))]
-    ranked = classes.where(F.col("id") < KNOWN * ENDINGS).toArrow()
+    ranked = classed.where(F.col("id") < KNOWN * ENDINGS).select("id", "class").toArrow()
     of[ranked.column("id").to_numpy() // ENDINGS] = ranked.column("class").to_numpy()
-    model = Model(known, of, endings, pairs, rare_words, discount, total, distinct)
+    model = Model(known, of, endings, pairs, sizes, rare_words, discount, total, distinct)
     scored = map_batches(rows, _scorer(spark.sparkContext.broadcast(model)), SCORED)
 
-    classed = numbered.join(classes, "id").select("word", "n", "class").unionByName(
+    classed = classed.select("word", "n", "class").unionByName(
         counts.where(F.col("n") < MIN_COUNT).withColumn("class", F.lit(None).cast("int")))
     n = F.coalesce("n", F.lit(0))
     own = F.coalesce("class", _values(endings, ending)).cast("int")
