@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from scorewatch.llm.common import keep, read_table
 
 START, END = "<|im_start|>", "<|im_end|>"
-#: Dialogues with more turns are rendered in parts, each an example of its own.
-TURNS_PER_PART = 4096
 
 
 def _in_parts(said: DataFrame, narrator: str, turns_per_part: int) -> DataFrame:
@@ -45,7 +43,7 @@ def _in_parts(said: DataFrame, narrator: str, turns_per_part: int) -> DataFrame:
 
 def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order: str = "turn",
                         speaker: str = "role", text: str = "text", narrator: str = "system",
-                        turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+                        turns_per_part: int | None = None) -> DataFrame:
     """One row per conversation (part) and speaker: ``conversation, part, perspective,
     text, loss_spans, n_turns, n_loss_chars``.
 
@@ -55,8 +53,8 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
 
     A turn that arrives twice (equal in all four columns) is rendered once; several
     texts under one turn number follow each other by speaker and text. Turns without a
-    number come last. Long dialogues are cut after every ``turns_per_part`` turns; each part
-    begins with the narrator's earlier turns and is rendered for all speakers of the dialogue,
+    number come last. Dialogues stay whole, unless ``turns_per_part`` asks for a cut after every
+    so many turns. Each part then begins with the narrator's earlier turns and is rendered for all speakers of the dialogue,
     also for those silent in it. A null text is empty. A turn without a speaker is said by an
     unnamed user and gets no perspective; a dialogue with no named speaker gives no
     row. Turns without a conversation belong to one conversation per text. Markers
@@ -72,10 +70,12 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
         F.coalesce(F.translate(defused(speaker), "\n", " "), F.lit("")).alias("who"),
         F.coalesce(defused(text), F.lit("")).alias("said"))
     said = said.withColumn("alone", F.when(F.col("conv").isNull(), F.xxhash64("said")))
-    long = keep(said.groupBy(F.col("conv").alias("c"), F.col("alone").alias("a")).count()
-                .where(F.col("count") > turns_per_part))
     same = F.col("conv").eqNullSafe(F.col("c")) & F.col("alone").eqNullSafe(F.col("a"))
-    any_long = not long.isEmpty()
+    any_long = False
+    if turns_per_part:
+        long = keep(said.groupBy(F.col("conv").alias("c"), F.col("alone").alias("a")).count()
+                    .where(F.col("count") > turns_per_part))
+        any_long = not long.isEmpty()
     short = said.join(long, same, "left_anti") if any_long else said
     dialogues = short.groupBy("conv", "alone").agg(
         F.array_sort(F.collect_set(F.struct("last", "at", "who", "said"))).alias("turns")).select(

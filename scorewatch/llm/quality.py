@@ -26,8 +26,10 @@ FEATURES = {"word_length": 0.08, "symbols": 0.12, "punctuation": 0.12, "capitals
 SUPPORT = 0.75
 #: Concentration steps; each lowers the determinant, and they settle after a few.
 STEPS = 4
-#: Smaller groups are joined with the other small ones of their language.
+#: Sources (and languages) with fewer documents are judged by the estimates of their whole language (of all).
 LEAST_GROUP = 100
+#: Fewer documents than this in all allow no estimate.
+LEAST_TABLE = 50
 #: Squared distance beyond which a document is rejected: the chi-square law with five degrees
 #: of freedom passes it about once in 100,000.
 CUTOFF = 30.0
@@ -151,6 +153,23 @@ def robust_distances(rows: DataFrame, group: list[str], features: dict[str, floa
     return _distance(sized, names)
 
 
+def _pools(rows: DataFrame) -> DataFrame:
+    """``lang, source, pools, enough``: whose estimates judge a source's documents, followed by the
+    larger pools whose estimates they only add to, because smaller sources or languages need them."""
+    sizes = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    languages = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"), F.min("n").alias("least_source"))
+    whole = languages.agg(F.sum("n_lang").alias("n"), F.min("n_lang").alias("least")).first()
+    by_source = F.struct(F.lit("source").alias("of"), "lang", "source")
+    by_language = F.struct(F.lit("language").alias("of"), "lang", F.lit("").alias("source"))
+    by_all = F.struct(F.lit("all").alias("of"), F.lit("").alias("lang"), F.lit("").alias("source"))
+    large = F.col("n_lang") >= LEAST_GROUP
+    return sizes.join(languages, "lang").select(
+        "lang", "source", F.lit((whole["n"] or 0) >= LEAST_TABLE).alias("enough"),
+        F.filter(F.array(F.when(large & (F.col("n") >= LEAST_GROUP), by_source),
+                         F.when(large & (F.col("least_source") < LEAST_GROUP), by_language),
+                         F.when(F.lit((whole["least"] or 0) < LEAST_GROUP), by_all)), lambda x: x.isNotNull()).alias("pools"))
+
+
 def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
                     source: str = "source", cutoff: float = CUTOFF) -> DataFrame:
     """One row per document: ``key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -159,9 +178,11 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     ``base_failed``: under ten words, or more than a fifth of the words in repeated
     five-word windows. ``kept``: passed that and lies within ``cutoff`` of its group.
 
-    A null text has no words (and fails). Null languages and sources are groups of their
-    own. Groups under 100 documents are pooled per language; a pool that is still smaller
-    rejects nothing more than the base rule. Repeated rows count as often as they occur.
+    A null text has no words (and fails). Null languages and sources count as empty ones.
+    Documents of a source with under 100 in their language are judged by the estimates of the
+    whole language, and those of a smaller language by the estimates of all documents. A table
+    with under 50 documents is too small for any estimate: only the base rule applies.
+    Repeated rows count as often as they occur.
     """
     stats = text_statistics(F.col(text))
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(language), F.lit("")).alias("lang"),
@@ -171,12 +192,10 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", la
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
     rows = keep(rows)
     passed = rows.where(~F.col("base_failed"))
-    sizes = passed.groupBy("lang", "source").count()
-    pooled = sizes.select("lang", "source", F.when(F.col("count") >= LEAST_GROUP, F.concat(F.lit("="), "source"))
-                          .otherwise("").alias("pool"))
-    vectors = keep(passed.join(pooled, ["lang", "source"]).withColumns(_vector()))
-    judged = robust_distances(vectors, ["lang", "pool"])
-    judged = judged.withColumn("kept", (F.col("distance") <= cutoff) | (F.col("n") < SUPPORT * LEAST_GROUP / 2))
+    vectors = keep(passed.join(_pools(passed), ["lang", "source"]).withColumns(_vector()))
+    spread = vectors.select("*", F.posexplode("pools").alias("level", "pool"))
+    judged = robust_distances(spread, ["pool"]).where(F.col("level") == 0)
+    judged = judged.withColumn("kept", (F.col("distance") <= cutoff) | ~F.col("enough"))
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     failed = rows.where("base_failed").withColumns({"kept": F.lit(False), "distance": F.lit(None).cast("double")})
     return judged.select(F.col("key").alias(key), *columns, "kept", "distance").unionByName(

@@ -93,6 +93,32 @@ def test_quality_rejects_outliers_and_keeps_prose(spark):
     assert {i for i, x in got.items() if not x["kept"] and not x["base_failed"]} == set(range(1000, 1030))
 
 
+def test_quality_judges_small_sources_and_languages(spark):
+    """Junk in a source or language of its own, too small for estimates of its own."""
+    r = random.Random(2)
+    def text(n, after=" "):
+        return after.join(f"word{r.randrange(10 ** r.randint(1, 6))}" for _ in range(n))
+    rows = [(i, text(r.randint(20, 300)), "en", "large") for i in range(400)]
+    rows += [(1000 + i, text(100, "## | "), "en", "small") for i in range(20)]
+    rows += [(2000 + i, text(100, "## | "), "xx", "small") for i in range(20)]
+    rows += [(3000 + i, text(100), "yy" if i % 2 else None, None) for i in range(20)]
+    got = by_id(quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert len(got) == len(rows)
+    assert {i for i, x in got.items() if not x["kept"]} == {*range(1000, 1020), *range(2000, 2020)}
+
+
+def test_distances_match_a_plain_computation(spark):
+    """With all rows as support the estimates are the plain mean and covariance."""
+    draw = np.random.default_rng(4)
+    values = draw.normal(size=(300, 2)) @ np.array([[1.0, 0.6], [0.0, 0.5]])
+    rows = spark.createDataFrame([(i, "g", *map(float, v)) for i, v in enumerate(values)], "i int, g string, x double, y double")
+    least = {"x": 0.1, "y": 0.1}
+    got = {r["i"]: r["distance"] for r in quality.robust_distances(rows, ["g"], least, support=1.0).collect()}
+    off = values - values.mean(0)
+    inverse = np.linalg.inv(np.cov(values.T, bias=True) + np.diag([0.01, 0.01]))
+    assert [got[i] for i in range(300)] == pytest.approx(list(np.einsum("ij,jk,ik->i", off, inverse, off)))
+
+
 def test_quality_gives_one_verdict_per_row(docs):
     got = quality.judge_documents(docs).collect()
     assert len(got) == docs.count()
@@ -340,6 +366,12 @@ def test_long_dialogues_are_cut_by_rank_and_keep_system_turns_and_speakers(spark
     assert (got[1, "ann"]["n_turns"], got[1, "ann"]["n_loss_chars"]) == (5, 0)
 
 
+def test_dialogues_of_any_length_stay_whole(spark):
+    frame = spark.range(5000).selectExpr("1L AS conv_id", "id AS turn", "if(id % 2 = 0, 'ann', 'bob') AS role", "'hi' AS text")
+    got = chat.rotate_perspectives(frame).collect()
+    assert [(r["part"], r["n_turns"], len(r["loss_spans"])) for r in got] == [(0, 5000, 2500)] * 2
+
+
 # Language model
 
 def test_exchange_finds_the_classes_and_scores_unseen_texts_better(spark):
