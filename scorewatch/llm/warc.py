@@ -135,7 +135,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     shared = (rows.where(F.length("payload") >= min_revisit_bytes)
               .groupBy("sha").agg(F.min("page").alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    # Only pages of shared payloads look up their response; the page texts don't move.
+    # Spark sends the shared digests to the pages if they are few, else both meet by digest.
     known = rows.join(shared, "sha", "left").select("page", "url", "payload", "first")
     map_batches(known, _writer(f"{folder}/archives"), INDEX).write.parquet(f"{folder}/index")
     return pages.sparkSession.read.parquet(f"{folder}/index")
@@ -172,15 +172,20 @@ def _reader(gap: int):
     return read
 
 
-def read_records(selected: DataFrame, gap: int = GAP_BYTES, most: int = READ_BYTES) -> DataFrame:
+def read_records(selected: DataFrame, gap: int = GAP_BYTES, most: int = READ_BYTES,
+                 tasks: int | None = None) -> DataFrame:
     """The records of the selected index rows: ``page_id, url, payload_bytes, payload_digest,
     record_type, refers_to, payload`` (null payload for revisits).
 
     Rows are grouped by stretches of ``most`` bytes of a file; inside one, ranges at most
-    ``gap`` bytes apart are read together. A row selected twice is read twice.
+    ``gap`` bytes apart are read together. A row selected twice is read twice. ``tasks`` (the
+    session's number of shuffle partitions, unless given) share the stretches: the index is small,
+    so Spark would give all of it, and with it all archives, to one.
     """
-    stretches = selected.groupBy("file", F.floor(F.col("offset") / most).alias("stretch")).agg(
-        F.array_sort(F.collect_list(F.struct("offset", "length"))).alias("spans"))
+    tasks = tasks or int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = (selected.withColumn("stretch", F.floor(F.col("offset") / most))
+                 .repartition(tasks, "file", "stretch").groupBy("file", "stretch")
+                 .agg(F.array_sort(F.collect_list(F.struct("offset", "length"))).alias("spans")))
     return map_batches(stretches.select("file", "spans"), _reader(gap), RECORD)
 
 
