@@ -20,7 +20,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from scorewatch.llm.common import map_batches, read_table
 
@@ -215,6 +215,33 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep: list[s
     return map_batches(rows, _encoder(model), schema)
 
 
+def _decoder(content: bytes):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load_model(content)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                texts = [None if not i.is_valid else model.decode(i.values.drop_null().to_numpy(zero_copy_only=False))
+                         for i in part.column("_ids")]
+                kept = [part.column(i) for i in range(part.num_columns - 1)]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())],
+                                                 names=[*part.schema.names[:-1], "text"])
+    return decode
+
+
+def decode_texts(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
+    """The columns of ``encoded`` but ``ids``, and the ``text`` that the ids stand for.
+
+    Null ids give a null text, no ids an empty one. Ids of control pieces and null elements give
+    nothing; bytes that are no UTF-8 give replacement characters. An id that the model doesn't
+    have is an error. An old column called ``text`` is left out.
+    """
+    rows = encoded.select(*[c for c in encoded.columns if c not in (ids, "_ids", "text")],
+                          F.col(ids).cast("array<int>").alias("_ids"))
+    schema = StructType([*rows.schema.fields[:-1], StructField("text", StringType())])
+    return map_batches(rows, _decoder(model), schema)
+
+
 def read_model(path: str | None = None) -> bytes:
     """A model file's content: ``path``, or the 32,000 pieces in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
