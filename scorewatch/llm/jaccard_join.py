@@ -3,14 +3,15 @@
 Each document is its set of five-word shingles. A run splits the sets recursively:
 at every level a set follows those of its shingles that a shared random function
 selects, about ``1 / threshold`` of them whatever its size, so similar sets tend to
-take the same path. Where paths end, all sets of a bucket are compared exactly. One
-run finds a pair at the threshold about every other time; runs are repeated until
-almost none is missed. Equal sets are joined first and count as one.
+take the same path. A bucket with many sets is split on, unless most of them are much
+alike. Where paths end, all sets of a bucket are compared exactly. One run finds a pair at
+the threshold about every other time; runs are repeated until almost none is missed.
+Equal sets are joined first and count as one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -18,11 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.llm.common import keep, map_batches, read_table
+from scorewatch.llm.common import keep, map_batches, read_table, written
 
 SHINGLE, THRESHOLD = 5, 0.8
-#: Levels of a path, and runs: a pair at the threshold is found with probability 0.9995.
+#: Levels of every path, and runs: a pair at the threshold is found with probability 0.9995.
 LEVELS, RUNS = 2, 12
+#: Buckets with more sets are split on, up to this level. A set then follows a few more of its
+#: shingles, so a pair at the threshold that only meets there is still found with probability 0.99.
+LARGE, MOST_LEVELS, MORE = 1024, 6, 1.25
+#: Buckets whose sets overlap by this much on average are compared, as splitting wouldn't part them.
+ALIKE = 0.5
 #: Buckets with more sets are compared block by block, in several tasks.
 BLOCK = 1024
 
@@ -50,25 +56,34 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(_mix(out))
 
 
-def paths(sets: list[np.ndarray], threshold: float = THRESHOLD, levels: int = LEVELS,
-          runs: int = RUNS) -> list[np.ndarray]:
-    """The ends of the paths that each set takes, over all runs."""
+def _follower(sets: list[np.ndarray], threshold: float, more: float = 1.0):
+    """A function that takes paths, and the set that each belongs to, one level on."""
     sizes = np.array([len(s) for s in sets])
     first = np.cumsum(sizes) - sizes
     tokens = np.concatenate([np.zeros(0, np.uint64), *sets])
-    chance = np.minimum(1.0, 1 / (threshold * np.maximum(sizes, 1)))
+    chance = np.minimum(1.0, more / (threshold * np.maximum(sizes, 1)))
     limit = np.minimum(chance * 2.0 ** 64, 2.0 ** 64 - 2048).astype(np.uint64)
-    owners, ends = [], []
+
+    def follow(path: np.ndarray, at: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The new paths, their sets, and the places of the paths that they go on from."""
+        n = sizes[at]
+        place = np.arange(n.sum()) + np.repeat(first[at] - (np.cumsum(n) - n), n)
+        seen = _mix(tokens[place] ^ np.repeat(path, n))
+        chosen = np.flatnonzero(seen <= np.repeat(limit[at], n))
+        came = np.repeat(np.arange(len(at)), n)[chosen]
+        return _mix(seen[chosen] + np.uint64(run)), at[came], came
+    return follow
+
+
+def paths(sets: list[np.ndarray], threshold: float = THRESHOLD, levels: int = LEVELS,
+          runs: int = RUNS) -> list[np.ndarray]:
+    """The ends of the paths that each set takes, over all runs."""
+    follow, owners, ends = _follower(sets, threshold), [], []
     for run in range(1, runs + 1):
-        at = np.flatnonzero(sizes)  # the set that each path belongs to
+        at = np.flatnonzero([len(s) for s in sets])
         path = _mix(np.full(len(at), run, np.uint64))
         for _ in range(levels):
-            n = sizes[at]
-            place = np.arange(n.sum()) + np.repeat(first[at] - (np.cumsum(n) - n), n)
-            seen = _mix(tokens[place] ^ np.repeat(path, n))
-            chosen = np.flatnonzero(seen <= np.repeat(limit[at], n))
-            path, at = seen[chosen], np.repeat(at, n)[chosen]
-            path = _mix(path + np.uint64(run))
+            path, at, _ = follow(path, at, run)
         owners.append(at)
         ends.append(path)
     owner, end = np.concatenate(owners), np.concatenate(ends)
@@ -98,6 +113,31 @@ def _shingler(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.binary())], ["set", "shingles"])
 
 
+def sample(tokens: np.ndarray) -> list[int]:
+    """The smallest of a set's tokens in each of eight classes. Two sets agree on as many of
+    them, on average, as they overlap."""
+    _, first = np.unique(tokens & np.uint64(7), return_index=True)
+    return tokens[first].view(np.int64).tolist()
+
+
+def _splitter(threshold: float):
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 128):
+                rows = batch.slice(start, 128).to_pylist()
+                sets = [np.frombuffer(r["shingles"], np.uint64) for r in rows]
+                samples = [sample(s) for s in sets]
+                at = np.repeat(np.arange(len(rows)), [len(r["ends"]) for r in rows])
+                ends = np.array([e for r in rows for e in r["ends"]], np.int64)
+                path, _, came = _follower(sets, threshold, MORE)(ends.view(np.uint64), at, 0)
+                onward = np.split(path.view(np.int64), np.searchsorted(came, np.arange(1, len(ends))))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([rows[i]["set"] for i in at], pa.int64()), pa.array(ends),
+                     pa.array([samples[i] for i in at], _SIGNED), pa.array(onward, _SIGNED)],
+                    ["set", "end", "sample", "onward"])
+    return split
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles each two of the sets share."""
     if len(sets) == 2:
@@ -166,6 +206,39 @@ def _comparer(threshold: float):
     return compare
 
 
+def _count_buckets(members: DataFrame) -> DataFrame:
+    """``end, n, x, y`` for buckets of several sets: their number and two digests of them."""
+    return written(members.groupBy("end").agg(
+        F.count("*").alias("n"), F.bit_xor("set").alias("x"), F.bit_xor(F.xxhash64("set")).alias("y"))
+        .where("n > 1"), "buckets")
+
+
+def split_large_buckets(members: DataFrame, shingled: Callable[[DataFrame], DataFrame],
+                        threshold: float) -> tuple[DataFrame, DataFrame]:
+    """``members`` (``set, end``) and their buckets after all that are large, and whose sets
+    are not much alike, have been split on. ``shingled`` gives the shingles of sets."""
+    buckets, sets = _count_buckets(members), None
+    placed, counted, newest = members, buckets, members
+    for _ in range(LEVELS, MOST_LEVELS):
+        large = written(buckets.where(F.col("n") > LARGE).select("end"), "large-buckets")
+        if large.isEmpty():
+            break
+        inside = written(newest.join(large, "end").groupBy("set").agg(F.collect_list("end").alias("ends")), "inside")
+        sets = sets or written(shingled(inside.select("set")), "large-sets")
+        onward = written(map_batches(sets.join(inside, "set"), _splitter(threshold),
+                                     "set long, end long, sample array<long>, onward array<long>"), "onward")
+        agreeing = (onward.select("end", F.posexplode("sample").alias("place", "token"))
+                    .groupBy("end", "place", "token").agg(F.count("*").cast("double").alias("n"))
+                    .groupBy("end", "place").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n") ** 2).alias("share"))
+                    .groupBy("end").agg(F.avg("share").alias("share")))
+        split = written(agreeing.where(F.col("share") < ALIKE).select("end"), "split")
+        newest = written(onward.join(split, "end").select("set", F.explode("onward").alias("end")).distinct(), "members")
+        buckets = _count_buckets(newest)
+        placed = placed.join(split, "end", "left_anti").select("set", "end").union(newest)
+        counted = counted.join(split, "end", "left_anti").union(buckets)
+    return placed, counted
+
+
 def connect(edges: DataFrame) -> DataFrame:
     """``node, label`` for every node of ``edges`` (``a, b``): the smallest node that it is
     connected with. Labels spread along the edges and then jump to their own label's label,
@@ -204,16 +277,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     held = signed.where("set IS NOT NULL")
     texts = held.groupBy("set").agg(F.count("*").alias("copies"), F.min("key").alias("least"),
                                     F.min(F.struct("key", "hash")).alias("one"))
+
+    def shingled(some: DataFrame) -> DataFrame:
+        wanted = some.select("set", F.col("one.key").alias("key"), F.col("one.hash").alias("hash"))
+        found = rows.join(wanted, rows["hash"].eqNullSafe(wanted["hash"]) & rows["key"].eqNullSafe(wanted["key"]))
+        return map_batches(found.select("set", "text"), _shingler, "set long, shingles binary")
+    members, buckets = split_large_buckets(held.select("set", F.explode("ends").alias("end")).distinct(),
+                                           lambda some: shingled(some.join(texts, "set")), threshold)
     # Buckets with the same sets say the same: one of them is compared.
-    members = held.select("set", F.explode("ends").alias("end")).distinct()
-    buckets = (members.groupBy("end").agg(F.count("*").alias("n"), F.bit_xor("set").alias("x"),
-                                          F.bit_xor(F.xxhash64("set")).alias("y"))
-               .where("n > 1").groupBy("n", "x", "y").agg(F.min("end").alias("end")).select("end", "n"))
+    buckets = buckets.groupBy("n", "x", "y").agg(F.min("end").alias("end")).select("end", "n")
     placed = keep(members.join(buckets, "end").groupBy("set").agg(
         F.collect_list(F.struct("end", "n")).alias("buckets")).join(texts, "set"))
-    wanted = placed.select("set", F.col("one.key").alias("key"), F.col("one.hash").alias("hash"))
-    found = rows.join(wanted, rows["hash"].eqNullSafe(wanted["hash"]) & rows["key"].eqNullSafe(wanted["key"]))
-    sets = map_batches(found.select("set", "text"), _shingler, "set long, shingles binary")
+    sets = shingled(placed)
     blocks = F.ceil(F.col("b.n") / BLOCK).cast("long")
     spread = (placed.select("set", "copies", F.transform("buckets", lambda b: b["end"]).alias("ends"),
                             F.explode("buckets").alias("b"))

@@ -203,6 +203,36 @@ def test_near_duplicates_match_brute_force(docs, monkeypatch, block):
     assert got == brute_classes(rows)
 
 
+def test_near_duplicates_in_split_buckets_match_brute_force(docs, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LARGE", 2)
+    rows = [(r["doc_id"], r["text"]) for r in docs.collect()]
+    got = sorted(((r["doc_id"], r["class_id"], r["n_links"]) for r in jaccard_join.near_duplicates(docs).collect()), key=str)
+    assert got == brute_classes(rows)
+
+
+def test_buckets_of_unrelated_documents_with_one_notice_are_split(spark, monkeypatch):
+    notice, found = prose(1, 60, 10 ** 6), []
+    texts = [prose(100 + i, 90, 10 ** 6) + " " + notice for i in range(150)]
+    texts += [t + " more" for t in texts[:20]] + [prose(99, 80) + f" {i}" for i in range(60)]
+    rows = list(enumerate(texts))
+    split = jaccard_join.split_large_buckets
+
+    def watched(members, *rest):
+        found.append(members.groupBy("end").count())
+        placed, buckets = split(members, *rest)
+        found.append(buckets.withColumnRenamed("n", "count"))
+        assert {r["end"]: r["count"] for r in placed.groupBy("end").count().where("count > 1").collect()} == {
+            r["end"]: r["count"] for r in found[1].collect()}
+        return placed, buckets
+    monkeypatch.setattr(jaccard_join, "split_large_buckets", watched)
+    monkeypatch.setattr(jaccard_join, "LARGE", 50)
+    got = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted(((r["doc_id"], r["class_id"], r["n_links"]) for r in got), key=str) == brute_classes(rows)
+    before, after = ([r["count"] for r in b.where("count > 50").collect()] for b in found)
+    # The notice's buckets are gone; those of near copies stay whole.
+    assert max(before) >= 150 and after and max(after) <= 60
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r["node"]: r["label"] for r in jaccard_join.connect(edges).collect()} == {
@@ -258,6 +288,18 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, library):
         assert r["exact"] in (None, True)
 
 
+def test_tables_of_ids_decode_to_their_texts(spark, docs):
+    model = pieces.read_model()
+    encoded = pieces.encode_texts(docs.select("doc_id", "text", F.col("text").alias("copy")), model)
+    rows = pieces.decode_texts(encoded, model).collect()
+    assert len(rows) == docs.count() and all(r["text"] == r["copy"] for r in rows)
+    odd = spark.createDataFrame([(1, None, "old"), (2, [], "old"), (3, [None], "old"), (4, [1, 2], "old")],
+                                "id int, given array<long>, text string")
+    assert {r["id"]: r["text"] for r in pieces.decode_texts(odd, model, ids="given").collect()} == {
+        1: None, 2: "", 3: "", 4: ""}
+    assert pieces.decode_texts(odd.limit(0), model, ids="given").collect() == []
+
+
 def test_streaming_commits_the_same_ids_in_a_bounded_window(library):
     model, text = pieces.load_model(pieces.read_model()), "thethe" * 400 + "=" * 500 + "éa　字\U0001f600" * 50
     parts = list(model.stream(pieces.SPACE + text))
@@ -290,6 +332,8 @@ def test_archives_come_back_whole(spark, tmp_path):
         assert r["payload_digest"] == base64.b32encode(hashlib.sha1(payloads[page]).digest()).decode()
         assert (r["record_type"], r["refers_to"]) == (("response", None) if first == page else ("revisit", first))
         assert r["payload"] == (bytearray(payloads[page]) if first == page else None)
+    shared = warc.read_records(index, most=100, tasks=5)
+    assert shared.rdd.getNumPartitions() == 5 and shared.count() == len(html)
     one = warc.read_records(index.where("page_id = 5")).collect()
     assert [bytes(r["payload"]) for r in one] == [b"x" * 200_000]
     files = [p for p in (tmp_path / "w" / "archives").iterdir() if p.name.endswith(".gz")]
