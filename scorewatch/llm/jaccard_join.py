@@ -16,7 +16,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewatch.llm.common import keep, map_batches, read_table, written
@@ -113,11 +113,20 @@ def _shingler(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.binary())], ["set", "shingles"])
 
 
-def sample(tokens: np.ndarray) -> list[int]:
-    """The smallest of a set's tokens in each of eight classes. Two sets agree on as many of
-    them, on average, as they overlap."""
-    _, first = np.unique(tokens & np.uint64(7), return_index=True)
-    return tokens[first].view(np.int64).tolist()
+def signs(tokens: np.ndarray) -> int:
+    """64 random bits, eight from the smallest of a set's tokens in each of eight classes. Two sets
+    have the same smallest token as often, on average, as they overlap; other bits agree by chance."""
+    kind, first = np.unique(tokens & np.uint64(7), return_index=True)
+    least = np.zeros(8, np.uint8)
+    least[kind.astype(np.int64)] = _mix(tokens[first]) >> np.uint64(56)
+    return int(least.view(np.int64)[0])
+
+
+def likeness() -> Column:
+    """How much the sets of a group overlap on average, by their ``signs``: bits that agree by
+    chance cancel out in the mean, those of shared tokens add up."""
+    means = [F.avg(F.shiftright("signs", bit).bitwiseAND(F.lit(1)) * 2 - 1) for bit in range(64)]
+    return sum((m * m for m in means[1:]), means[0] * means[0]) / 64
 
 
 def _splitter(threshold: float):
@@ -126,15 +135,15 @@ def _splitter(threshold: float):
             for start in range(0, batch.num_rows, 128):
                 rows = batch.slice(start, 128).to_pylist()
                 sets = [np.frombuffer(r["shingles"], np.uint64) for r in rows]
-                samples = [sample(s) for s in sets]
+                bits = [signs(s) for s in sets]
                 at = np.repeat(np.arange(len(rows)), [len(r["ends"]) for r in rows])
                 ends = np.array([e for r in rows for e in r["ends"]], np.int64)
                 path, _, came = _follower(sets, threshold, MORE)(ends.view(np.uint64), at, 0)
                 onward = np.split(path.view(np.int64), np.searchsorted(came, np.arange(1, len(ends))))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([rows[i]["set"] for i in at], pa.int64()), pa.array(ends),
-                     pa.array([samples[i] for i in at], _SIGNED), pa.array(onward, _SIGNED)],
-                    ["set", "end", "sample", "onward"])
+                     pa.array([bits[i] for i in at], pa.int64()), pa.array(onward, _SIGNED)],
+                    ["set", "end", "signs", "onward"])
     return split
 
 
@@ -226,12 +235,9 @@ def split_large_buckets(members: DataFrame, shingled: Callable[[DataFrame], Data
         inside = written(newest.join(large, "end").groupBy("set").agg(F.collect_list("end").alias("ends")), "inside")
         sets = sets or written(shingled(inside.select("set")), "large-sets")
         onward = written(map_batches(sets.join(inside, "set"), _splitter(threshold),
-                                     "set long, end long, sample array<long>, onward array<long>"), "onward")
-        agreeing = (onward.select("end", F.posexplode("sample").alias("place", "token"))
-                    .groupBy("end", "place", "token").agg(F.count("*").cast("double").alias("n"))
-                    .groupBy("end", "place").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n") ** 2).alias("share"))
-                    .groupBy("end").agg(F.avg("share").alias("share")))
-        split = written(agreeing.where(F.col("share") < ALIKE).select("end"), "split")
+                                     "set long, end long, signs long, onward array<long>"), "onward")
+        split = written(onward.groupBy("end").agg(likeness().alias("likeness"))
+                        .where(F.col("likeness") < ALIKE).select("end"), "split")
         newest = written(onward.join(split, "end").select("set", F.explode("onward").alias("end")).distinct(), "members")
         buckets = _count_buckets(newest)
         placed = placed.join(split, "end", "left_anti").select("set", "end").union(newest)

@@ -210,6 +210,15 @@ def test_near_duplicates_in_split_buckets_match_brute_force(docs, monkeypatch):
     assert got == brute_classes(rows)
 
 
+def test_likeness_of_a_group_is_its_mean_overlap(spark):
+    r = np.random.default_rng(5)
+    shared = r.integers(0, 2 ** 63, 300).astype(np.uint64)
+    for own, overlap in ((0, 1.0), (100, 0.6), (300, 1 / 3), (3000, 0.05)):
+        sets = [np.unique(np.concatenate([shared, r.integers(0, 2 ** 63, own).astype(np.uint64)])) for _ in range(400)]
+        rows = spark.createDataFrame([(jaccard_join.signs(s),) for s in sets], "signs long")
+        assert abs(rows.agg(jaccard_join.likeness()).first()[0] - overlap) < 0.2
+
+
 def test_buckets_of_unrelated_documents_with_one_notice_are_split(spark, monkeypatch):
     notice, found = prose(1, 60, 10 ** 6), []
     texts = [prose(100 + i, 90, 10 ** 6) + " " + notice for i in range(150)]
