@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from scorewatch.sources import observations as O
+from scorewatch.sources.files import drop_files
 from scorewatch.streaming import folder as S
 from scorewatch.streaming import jobs as J
 
@@ -133,3 +134,12 @@ def test_large_files_are_split_and_read_once(spark, tmp_path):
     got = spark.read.parquet(sink)
     assert got.select("task").distinct().count() > 2
     assert got.drop("task").exceptAll(rows).isEmpty() and got.count() == 30000
+
+
+def test_dropped_files_keep_their_times_and_replace_older_ones(spark, tmp_path):
+    folder = tmp_path / "in"
+    for text in ("old", "new\r\n"):
+        files = spark.createDataFrame([("a b.csv", text, 1000), ("c.csv", "", 2000)], "file_name string, content string, t long")
+        drop_files(files.select("file_name", "content", F.timestamp_seconds("t").alias("dropped_at")), f"file://{folder}")
+    assert {p.name: (p.read_bytes(), p.stat().st_mtime) for p in folder.iterdir()} == {
+        "a b.csv": (b"new\r\n", 1000), "c.csv": (b"", 2000)}
