@@ -99,6 +99,23 @@ def test_files_without_a_byte_give_monitor_rows(spark, tmp_path):
     assert got == {"a b+.csv": 1, "empty.csv": None, "z.csv": 2} | {f"more{i}.csv": None if i % 2 else 1 for i in range(12)}
 
 
+def test_a_monitor_can_run_as_several_streams(spark, tmp_path):
+    results, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    for lane in range(3):  # the last one stays empty
+        (tmp_path / "in" / str(lane)).mkdir(parents=True)
+
+    def count(files, scored, batch_id):
+        return files.join(scored.groupBy("file_name").count(), "file_name", "left")
+    for wave in range(2):
+        for i in range(2 * wave, 2 * wave + 2):
+            _drop(str(tmp_path / "in" / str(i % 2)), f"f{i}.csv", f"{HEADER}\n" + "A,1,1,1,1,1,1\n" * i, 1000 + i)
+        J.run_monitor(spark, str(tmp_path / "in"), count, [], results, checkpoint, 1, lanes=3)
+    got = J.read_results(spark, results).collect()
+    assert sorted((r["file_name"], r["count"], r["lane"]) for r in got) == [
+        ("f0.csv", None, 0), ("f1.csv", 1, 1), ("f2.csv", 2, 0), ("f3.csv", 3, 1)]
+    assert {r["batch_id"] for r in got} == {0, 1}  # each took one file at a time
+
+
 def test_delivery_is_whole_after_a_failure_between_two_sinks(spark, tmp_path, capsys):
     folder = tmp_path / "in"
     folder.mkdir()
