@@ -1,8 +1,11 @@
 """Folder streams: parsing, restart, rewrites and replay-safe monitor writes."""
 
 import os
+import random
+from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -160,3 +163,51 @@ def test_dropped_files_keep_their_times_and_replace_older_ones(spark, tmp_path):
         drop_files(files.select("file_name", "content", F.timestamp_seconds("t").alias("dropped_at")), f"file://{folder}")
     assert {p.name: (p.read_bytes(), p.stat().st_mtime) for p in folder.iterdir()} == {
         "a b.csv": (b"new\r\n", 1000), "c.csv": (b"", 2000)}
+
+
+def _scoring_by_feature1(name):
+    def transform(df):
+        both = array_to_vector(F.array(1 - F.col("feature1"), F.col("feature1")))
+        return df.withColumns({f"{name}_raw": both, f"{name}_probability": both, f"{name}_prediction": F.lit(0.0)})
+    return SimpleNamespace(name=name, kind="forest", assembled=SimpleNamespace(transform=transform))
+
+
+def _areas_after_each_file(arrived):
+    """By brute force: (positives, negatives, area, share of ties) after each file."""
+    out, pos, neg = {}, [], []
+    for name, rows in arrived:
+        for score, target in rows:
+            (pos if target else neg).append(score)
+        pairs = len(pos) * len(neg)
+        ties = sum(x == y for x in pos for y in neg) / 2
+        out[name] = (len(pos), len(neg), *([(sum(x > y for x in pos for y in neg) + ties) / pairs, ties / pairs]
+                                           if pairs else [None, None]))
+    return out
+
+
+@pytest.fixture
+def running(spark, tmp_path, monkeypatch):
+    """Runs the running AUROC over two waves of made-up files: the expected values and the rows found."""
+    monkeypatch.setattr(J, "load_scorers", lambda paths: [_scoring_by_feature1("m")])
+
+    def run(bins, digits):
+        rnd, folder, arrived = random.Random(5), tmp_path / "in", []
+        folder.mkdir()
+        results = str(tmp_path / "out")
+        for wave in range(2):
+            for i in range(9):
+                rows = [(round(rnd.random(), digits), rnd.randint(0, 1)) for _ in range(rnd.choice([0, 1, 4]))]
+                name = f"{9 - i}-{wave}.csv"  # names don't follow the times of arrival
+                _drop(str(folder), name, "\n".join([HEADER, *[f"A,{t},{s},1,1,1,1" for s, t in rows]]), 1000 * wave + i)
+                arrived.append((name, rows))
+            J.auroc_running(spark, str(folder), {}, results, str(tmp_path / "state"), str(tmp_path / "ck"), bins)
+        return arrived, J.read_results(spark, results).collect()
+    return run
+
+
+def test_running_auroc_takes_all_new_files_at_once(running):
+    arrived, got = running(None, 1)
+    assert {r["batch_id"] for r in got} == {0, 1} and len(got) == 18
+    for name, expected in _areas_after_each_file(arrived).items():
+        (r,) = [r for r in got if r["file_name"] == name]
+        assert (r["positives"], r["negatives"], r["auroc"]) == pytest.approx(expected[:3])
