@@ -211,3 +211,12 @@ def test_running_auroc_takes_all_new_files_at_once(running):
     for name, expected in _areas_after_each_file(arrived).items():
         (r,) = [r for r in got if r["file_name"] == name]
         assert (r["positives"], r["negatives"], r["auroc"]) == pytest.approx(expected[:3])
+
+
+def test_binned_running_auroc_takes_all_new_files_at_once(running):
+    arrived, got = running(5, 2)
+    assert {r["batch_id"] for r in got} == {0, 1} and len(got) == 18
+    binned = [(name, [(min(int(score * 5), 4), target) for score, target in rows]) for name, rows in arrived]
+    for name, expected in _areas_after_each_file(binned).items():
+        (r,) = [r for r in got if r["file_name"] == name]
+        assert (r["positives"], r["negatives"], r["auroc"], r["error_bound"]) == pytest.approx(expected)
