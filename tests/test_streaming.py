@@ -220,3 +220,20 @@ def test_binned_running_auroc_takes_all_new_files_at_once(running):
     for name, expected in _areas_after_each_file(binned).items():
         (r,) = [r for r in got if r["file_name"] == name]
         assert (r["positives"], r["negatives"], r["auroc"], r["error_bound"]) == pytest.approx(expected)
+
+
+def _tasks(spark, query):
+    """How many tasks each stage of a stream had."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    return [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+
+
+def test_many_small_files_are_listed_by_few_tasks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(40):
+        _drop(str(tmp_path / "in"), f"{i}.csv", f"{HEADER}\nA,1,1,1,1,1,1\n", 1000 + i)
+    rows = S.file_rows(S.watch_folder(spark, str(tmp_path / "in"), None))
+    query = S.append_to_sink(rows, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 40
+    assert 0 < max(_tasks(spark, query)) <= 2 * spark.sparkContext.defaultParallelism
