@@ -237,3 +237,11 @@ def test_many_small_files_are_listed_by_few_tasks(spark, tmp_path):
     query = S.append_to_sink(rows, str(tmp_path / "out"), str(tmp_path / "ck"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 40
     assert 0 < max(_tasks(spark, query)) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_rows_for_the_console_are_worked_out_by_several_tasks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(12):
+        _drop(str(tmp_path / "in"), f"{i}.csv", f"{HEADER}\nA,1,1,1,1,1,1\n", 1000 + i)
+    query = S.deliver(S.file_rows(S.watch_folder(spark, str(tmp_path / "in"), None)), {"console": None}, str(tmp_path / "ck"))
+    assert max(_tasks(spark, query)) > 1
