@@ -37,8 +37,10 @@ def auroc_gains(rows: DataFrame, by: Sequence[str], unit: str, label: str, refer
     behind = F.try_divide(
         F.when(F.col("pos"), F.col("total_n") - F.col("fp") + F.col("n") / 2).otherwise(F.col("tp") - F.col("p") / 2),
         F.when(F.col("pos"), F.col("total_n")).otherwise(F.col("total_p")))
+    # Brought together by observation first: where the join leaves them, hardly two belong together,
+    # so summing up there would only hold every row in memory.
     placed = long.join(counts.withColumnRenamed("threshold", "score"), [*group, "score"]).select(
-        *by, "unit", "pos", "scorer", behind.alias("share"))
+        *by, "unit", "pos", "scorer", behind.alias("share")).repartition(*by, "unit", "pos")
 
     def of(scorer: int) -> Column:
         return F.max(F.when(F.col("scorer") == scorer, F.col("share")))

@@ -1,6 +1,7 @@
 """Explaining scores, calibrating them, and comparing models on the same observations."""
 
 import random
+import re
 from fractions import Fraction
 from statistics import variance
 
@@ -98,6 +99,14 @@ def test_gains_and_errors_match_all_pairs(spark):
         assert x["std_error"] == pytest.approx((variance(v) / len(v) + variance(w) / len(w)) ** .5, abs=1e-12)
 
 
+def test_observations_meet_before_their_places_are_summed_up(spark, capsys):
+    """A sum where no two rows belong together would hold each of them in a task's memory."""
+    df = spark.createDataFrame([("a", 1, 1, .5, .6), ("a", 2, 0, .4, .7)], "g string, unit int, label int, served double, x double")
+    auroc_gains(df, ["g"], "unit", "label", "served", ["x"]).explain(extended=True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
+    assert re.search(r"Aggregate \[g#\d+, unit#\d+, pos#\d+\].*\n.*RepartitionByExpression \[g#\d+, unit#\d+, pos#\d+\]", plan)
+
+
 def test_backtest_matches_reference_sql(spark, small_tables):
     """Trees are summed in another order there, so that equal forest scores may differ in the last
     digit and no longer tie."""
