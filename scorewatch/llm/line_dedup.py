@@ -30,6 +30,18 @@ def _word_hashes() -> Column:
     return F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
 
 
+def _run_hash(first: Column, length: Column) -> Column:
+    """The hash of ``length`` words from ``first`` on, in a row with the ``hashes`` of its words. Spark
+    compiles this for rows of places; within functions of arrays it takes several times as long."""
+    return F.xxhash64(F.slice("hashes", first + 1, length))
+
+
+def _each(rows: DataFrame, places: str) -> DataFrame:
+    """A row ``doc, hashes, x`` for each of the ``places``. For a bare column Spark would add a filter
+    on it, and work out the places twice."""
+    return rows.select("doc", "hashes", F.explode(F.coalesce(places, F.array())).alias("x"))
+
+
 def _bind(value: Column, of) -> Column:
     """``of(value)``, with the value worked out once however often it is used."""
     return F.get(F.transform(F.array(value), of), F.lit(0))
@@ -66,16 +78,15 @@ def spans(docs: DataFrame, min_words: int) -> DataFrame:
             own, before = F.get(named, i), F.get(named, i - 1)
             return F.when(own < before, _place(own) - (window - 1)).when(own > before, _place(before) + 1)
 
-        def span(named: Column, x: Column, i: Column) -> Column:
-            ends = F.struct(F.coalesce(first(named, i), F.lit(0)).alias("first"),
-                            F.coalesce(first(named, i + 1) - 1, last).alias("last"))
-            return _bind(ends, lambda e: F.struct(
-                e["first"].alias("first"), e["last"].alias("last"),
-                F.xxhash64(F.slice(hashes, _place(x) + 1, length)).alias("print"),
-                F.xxhash64(F.slice(hashes, e["first"] + 1, e["last"] - e["first"] + min_words)).alias("span")))
-        return _bind(named, lambda named: F.transform(named, lambda x, i: span(named, x, i)))
-    enough = _bind(_word_hashes(), lambda hashes: F.when(F.size(hashes) >= min_words, found(hashes)))
-    return docs.select("doc", F.explode(enough).alias("x")).select("doc", "x.*")
+        def ends(named: Column, x: Column, i: Column) -> Column:
+            return F.struct(F.coalesce(first(named, i), F.lit(0)).alias("first"),
+                            F.coalesce(first(named, i + 1) - 1, last).alias("last"), _place(x).alias("place"))
+        return _bind(named, lambda named: F.transform(named, lambda x, i: ends(named, x, i)))
+    hashed = docs.select("doc", _word_hashes().alias("hashes"))
+    named = hashed.select("doc", "hashes", F.when(F.size("hashes") >= min_words, found(F.col("hashes"))).alias("places"))
+    places = _each(named, "places").select("doc", "hashes", "x.*")
+    return places.select("doc", "first", "last", _run_hash(F.col("place"), F.lit(length)).alias("print"),
+                         _run_hash(F.col("first"), F.col("last") - F.col("first") + min_words).alias("span"))
 
 
 def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -93,11 +104,10 @@ def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     ends = kinds.where("differ").groupBy("earliest.doc").agg(F.collect_list(F.struct(
         "earliest.first", "earliest.last")).alias("spans"))
-    windows = written(
-        docs.join(ends, "doc").select("doc", F.explode(_bind(_word_hashes(), lambda hashes: F.flatten(F.transform(
-            "spans", lambda s: F.transform(F.sequence(s["first"], s["last"]), lambda first: F.struct(
-                first.alias("first"), F.xxhash64(F.slice(hashes, first + 1, min_words)).alias("window"))))))).alias("x"))
-        .select("doc", "x.*"), "windows")
+    hashed = docs.join(ends, "doc").select("doc", _word_hashes().alias("hashes"), F.flatten(F.transform(
+        "spans", lambda s: F.sequence(s["first"], s["last"]))).alias("places"))
+    windows = written(_each(hashed, "places").select(
+        "doc", F.col("x").alias("first"), _run_hash(F.col("x"), F.lit(min_words)).alias("window")), "windows")
     start = F.struct("doc", "first")
     earliest = (windows.groupBy("window").agg(F.min(start).alias("earliest"), F.max(start).alias("latest"))
                 .where("earliest != latest").select("window", "earliest"))

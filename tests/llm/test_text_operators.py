@@ -127,6 +127,13 @@ def test_quality_gives_one_verdict_per_row(docs):
 
 # Line dedup
 
+def test_places_are_hashed_in_compiled_steps(spark, capsys):
+    """Functions of arrays are not compiled, nor is a step that holds one: it would copy a text's hashes for each place."""
+    line_dedup.spans(spark.createDataFrame([(1, "a b c")], "doc long, text string"), 50).explain()
+    steps = [x for x in capsys.readouterr().out.splitlines() if "Generate" in x or "xxhash64(slice" in x]
+    assert len(steps) == 2 and not any("lambda" in x for x in steps)
+
+
 def test_line_dedup_matches_brute_force(docs):
     texts = {-1 if r["doc_id"] is None else r["doc_id"]: r["text"] or "" for r in docs.collect()}
     first, places = {}, []
